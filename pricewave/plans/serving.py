@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from pricewave.operators.clean import clean_history, fitted_index
 from pricewave.operators.forecaster import LinearForecaster
 from pricewave.operators.report import enrich_snapshot, forecast_report, pick_horizons
-from pricewave.operators.scaling import (
-    Ranges,
-    collect_ranges,
-    scale_steps,
-    unscale_global,
-    unscale_targets,
-)
+from pricewave.operators.scaling import Ranges, collect_ranges, scale_steps
 from pricewave.operators.windows import latest_steps, latest_windows, series_positions
 from pricewave.schemas import FEATURES, N_IN
 from pricewave.sources.snapshots import latest_snapshot, message_assets
@@ -83,13 +77,13 @@ def forecast_assets(
     ``feature_ranges`` and unscales each horizon with ``target_ranges``.
     """
     inputs = serving_inputs(recent, index, index_rows)
-    scaled = scaled_latest_windows(inputs, feature_ranges)
-    yhat_scaled = model.predict_scaled("x")
+    windows = latest_windows(inputs.positioned)
+    ranges = feature_ranges or inputs.feature_ranges
     if target_ranges is not None:
-        yhat = unscale_targets(yhat_scaled, target_ranges)
+        yhat = model.score("x", ranges, target_ranges.lo, target_ranges.hi)
     else:
-        yhat = unscale_global(yhat_scaled, inputs.price_lo, inputs.price_hi)
-    forecasts = scaled.select("crypto", yhat.alias("yhat"))
+        yhat = model.score("x", ranges, inputs.price_lo, inputs.price_hi)
+    forecasts = windows.select("crypto", yhat.alias("yhat"))
     return pick_horizons(forecasts), inputs
 
 

@@ -31,12 +31,10 @@ from pricewave.operators.scaling import (
     collect_ranges,
     input_rows_of_samples,
     ranges_frame,
-    scale_steps,
     scale_targets,
     step_ranges_frame,
     target_ranges,
     target_ranges_frame,
-    unscale_targets,
 )
 from pricewave.operators.windows import cut_samples, hash_split, series_positions, time_split
 from pricewave.schemas import FEATURES, N_IN, N_OUT
@@ -161,12 +159,6 @@ def load_forecaster(spark: SparkSession, path: str) -> tuple[TrainedState, DataF
     return state, spark.read.parquet(f"{path}/asset_index")
 
 
-def _scaled_samples(samples: DataFrame, state_feat: Ranges, state_targ: Ranges) -> DataFrame:
-    return samples.withColumn("xs", F.flatten(scale_steps("x", state_feat))).withColumn(
-        "ys", scale_targets("y", state_targ)
-    )
-
-
 def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
     return split_feature_ranges(series, "train"), split_target_ranges(series, "train")
 
@@ -175,7 +167,7 @@ def fit_on_train(series: SplitSeries, reg: float = 1e-4, version: int = 1) -> Tr
     """Closed-form ridge fit on every train sample, scaled with train ranges."""
     feat, targ = train_ranges(series)
     train = cut_samples(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS)
-    stats = normal_statistics(_scaled_samples(train, feat, targ))
+    stats = normal_statistics(train, feat, targ)
     if "all" not in stats:
         raise ValueError("no train samples to fit")
     return TrainedState(fit_ridge(stats["all"], reg, version), feat, targ)
@@ -187,7 +179,7 @@ def fit_with_validation(
     """Rounds of refinement on non-held-out train samples, judged on the validation tail."""
     feat, targ = train_ranges(series)
     flagged = train_samples_with_tail(series)
-    stats = normal_statistics(_scaled_samples(flagged, feat, targ), group=F.col("is_val"))
+    stats = normal_statistics(flagged, feat, targ, group=F.col("is_val"))
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
     model, log, best = fit_in_rounds(stats["false"], stats["true"], max_rounds, patience, version=version)
@@ -196,10 +188,8 @@ def fit_with_validation(
 
 def score(samples: DataFrame, state: TrainedState) -> DataFrame:
     """Add yhat in price units: scale with training ranges, predict, unscale per horizon."""
-    xs = scale_steps("x", state.feature_ranges)
-    return samples.withColumn(
-        "yhat", unscale_targets(state.model.predict_scaled(xs), state.target_ranges)
-    )
+    yhat = state.model.score("x", state.feature_ranges, state.target_ranges.lo, state.target_ranges.hi)
+    return samples.withColumn("yhat", yhat)
 
 
 def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
@@ -223,9 +213,7 @@ def reference_scored(series: SplitSeries, model: LinearForecaster, splits: list[
         feat = split_feature_ranges(series, s)
         samples = cut_samples(series.positioned.where(F.col("split") == s), SAMPLE_KEYS)
         parts.append(
-            samples.withColumn(
-                "yhat", unscale_targets(model.predict_scaled(scale_steps("x", feat)), test_targets)
-            )
+            samples.withColumn("yhat", model.score("x", feat, test_targets.lo, test_targets.hi))
         )
     out = parts[0]
     for p in parts[1:]:
@@ -239,7 +227,7 @@ def scaled_mse_of(series: SplitSeries, model: LinearForecaster) -> DataFrame:
     flagged = train_samples_with_tail(series)
     scored = flagged.select(
         "is_val",
-        sample_mse(scale_targets("y", targ), model.predict_scaled(scale_steps("x", feat))).alias("mse"),
+        sample_mse(scale_targets("y", targ), model.score("x", feat)).alias("mse"),
     )
     return scored.groupBy("is_val").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("mse").alias("mse")
