@@ -5,8 +5,9 @@ count rows, not calendar days. Positions come from ``number_rows``, which
 stays balanced when one asset holds a large share of all rows.
 
 Windows are then cut inside fixed-size position chunks: every row belongs to
-chunk ``pos // chunk_rows`` and the first ``span - 1`` rows of a chunk are
-also copied to the chunk before it. A window partitioned by (asset, chunk)
+chunk ``pos // chunk_rows`` and is also copied to each earlier chunk whose
+frames reach it (the first ``span - 1`` rows of a chunk go to the chunk
+before it). A window partitioned by (asset, chunk)
 therefore sees every frame whole while no task holds more than
 ``chunk_rows + span - 1`` rows of one asset.
 """
@@ -78,9 +79,10 @@ def _frames(positioned: DataFrame, group_cols: list[str], span: int, chunk_rows:
     """Each row with ``frame``: the steps of rows pos .. pos+span-1 of its series."""
     halo = span - 1
     chunk = F.floor(F.col("pos") / F.lit(chunk_rows)).cast("long")
-    in_halo = (F.col("pos") % F.lit(chunk_rows) < F.lit(halo)) & (chunk > 0)
-    copies = F.when(in_halo, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
-    placed = positioned.withColumn("_home", chunk).withColumn("_chunk", F.explode(copies))
+    # Every chunk whose frames reach this row: usually just its own and, for the
+    # first span - 1 rows of a chunk, the one before.
+    first = F.greatest(F.floor((F.col("pos") - F.lit(halo)) / F.lit(chunk_rows)).cast("long"), F.lit(0).cast("long"))
+    placed = positioned.withColumn("_home", chunk).withColumn("_chunk", F.explode(F.sequence(first, chunk)))
     w = Window.partitionBy(*group_cols, "_chunk").orderBy("pos").rowsBetween(0, halo)
     framed = placed.withColumn("frame", F.collect_list(step_column()).over(w))
     return framed.where(F.col("_home") == F.col("_chunk")).drop("_home", "_chunk")
@@ -100,8 +102,9 @@ def cut_samples(
     sample is left out unless ``keep_last``; short series give none.
     """
     last_start = F.col("n") - F.lit(n_in + n_out) - F.lit(0 if keep_last else 1)
+    long_enough = positioned.where(last_start >= 0)
     # Rows past last_start are still needed inside frames, so filter after framing.
-    framed = _frames(positioned, group_cols, n_in + n_out, chunk_rows)
+    framed = _frames(long_enough, group_cols, n_in + n_out, chunk_rows)
     framed = framed.where(F.col("pos") <= last_start)
     return framed.select(
         *group_cols,
@@ -115,7 +118,7 @@ def input_windows(
     positioned: DataFrame, group_cols: list[str], n_in: int = N_IN, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Sliding input windows with stride 1: window i holds steps i..i+n_in-1."""
-    framed = _frames(positioned, group_cols, n_in, chunk_rows)
+    framed = _frames(positioned.where(F.col("n") >= n_in), group_cols, n_in, chunk_rows)
     framed = framed.where(F.col("pos") <= F.col("n") - F.lit(n_in))
     return framed.select(
         *group_cols, F.col("pos").cast("int").alias("window_idx"), F.col("frame").alias("x")
