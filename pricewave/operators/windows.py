@@ -125,6 +125,31 @@ def input_windows(
     )
 
 
+def newest_rows(clean: DataFrame, n_in: int = N_IN) -> DataFrame:
+    """Each asset's newest n_in clean rows (by date, then price), without numbering whole series.
+
+    ``row_number() <= n_in`` is planned as a per-group top-k that runs partially
+    before the shuffle, so even a hot asset sends at most n_in rows per input
+    partition across the network.
+    """
+    newest_first = Window.partitionBy("crypto").orderBy(F.col("date").desc(), F.col("priceUsd").desc())
+    return clean.withColumn("_rn", F.row_number().over(newest_first)).where(F.col("_rn") <= n_in).drop("_rn")
+
+
+def serving_windows(clean: DataFrame, n_in: int = N_IN) -> DataFrame:
+    """Each asset's last n_in steps, oldest first, for assets with at least n_in clean rows.
+
+    An asset has n_in or more clean rows exactly when all n_in of its newest
+    rows exist, so no separate count is needed.
+    """
+    rows = newest_rows(clean, n_in).select(
+        "crypto", F.struct("date", "priceUsd", step_column().alias("step")).alias("s")
+    )
+    grouped = rows.groupBy("crypto").agg(F.array_sort(F.collect_list("s")).alias("s"))
+    full = grouped.where(F.size("s") == n_in)
+    return full.select("crypto", F.transform("s", lambda e: e["step"]).alias("x"))
+
+
 def latest_steps(positioned: DataFrame, n_in: int = N_IN) -> DataFrame:
     """The rows of each asset's serving window: its last n_in rows, if it has n_in or more."""
     return positioned.where((F.col("n") >= n_in) & (F.col("pos") >= F.col("n") - F.lit(n_in)))

@@ -23,7 +23,7 @@ from pricewave.operators.windows import (
     cut_samples,
     hash_split,
     input_windows as cut_input_windows,
-    latest_windows as take_latest_windows,
+    serving_windows,
     series_positions as number_series,
 )
 from pricewave.plans import ingest, serving, training
@@ -237,7 +237,7 @@ def validation_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each asset's last 30 clean steps of the 31-day table."""
-    return take_latest_windows(_indexed_positions(_t(spark, tables_dir, "recent_prices")))
+    return serving_windows(C.clean_history(_t(spark, tables_dir, "recent_prices")))
 
 
 def feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

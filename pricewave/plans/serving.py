@@ -11,17 +11,17 @@ from pricewave.operators.clean import clean_history, fitted_index
 from pricewave.operators.forecaster import LinearForecaster
 from pricewave.operators.report import enrich_snapshot, forecast_report, pick_horizons
 from pricewave.operators.scaling import Ranges, collect_ranges, scale_steps
-from pricewave.operators.windows import latest_steps, latest_windows, series_positions
-from pricewave.schemas import FEATURES, N_IN
+from pricewave.operators.windows import serving_windows
+from pricewave.schemas import FEATURES
 from pricewave.sources.snapshots import latest_snapshot, message_assets
 
 
 @dataclass
 class ServingInputs:
-    """Cleaned, indexed and positioned recent rows with the scaling ranges fitted on them."""
+    """Cleaned, indexed recent rows, their serving windows and the ranges fitted on them."""
 
     clean: DataFrame
-    positioned: DataFrame
+    windows: DataFrame
     index: DataFrame
     n_assets: int
     feature_ranges: Ranges
@@ -29,36 +29,42 @@ class ServingInputs:
     price_hi: float
 
 
+def _feature_of(k: int):
+    return lambda step: step[k]
+
+
 def serving_inputs(recent: DataFrame, index: DataFrame | None = None, index_rows: int | None = None) -> ServingInputs:
-    """Clean and position the recent rows and fit the serving ranges in one aggregation.
+    """Clean the recent rows, cut serving windows and fit the serving ranges.
 
     Feature ranges cover only the steps of serving windows; the price range
-    covers every clean price, short assets included.
+    covers every clean price, short assets included. Both are global
+    aggregates whose few numbers are brought to the driver.
     """
     if index is None:
         index, index_rows = fitted_index(recent)
     clean = clean_history(recent, index, index_rows)
-    positioned = series_positions(clean, n_groups=index_rows)
-    in_window = (F.col("n") >= N_IN) & (F.col("pos") >= F.col("n") - F.lit(N_IN))
+    windows = serving_windows(clean)
     aggs = []
-    for f in FEATURES:
-        v = F.when(in_window, F.col(f).cast("double"))
-        aggs += [F.min(v).alias(f"{f}__lo"), F.max(v).alias(f"{f}__hi")]
+    for f_pos, f in enumerate(FEATURES):
+        values = F.transform("x", _feature_of(f_pos))
+        aggs += [F.min(F.array_min(values)).alias(f"{f}__lo"), F.max(F.array_max(values)).alias(f"{f}__hi")]
+    feat = windows.agg(*aggs).first()
     price = F.col("priceUsd").cast("double")
-    row = positioned.agg(*aggs, F.min(price).alias("p_lo"), F.max(price).alias("p_hi")).first()
+    prices = clean.agg(F.min(price).alias("p_lo"), F.max(price).alias("p_hi")).first()
 
-    def val(name: str) -> float:
+    def val(row, name: str) -> float:
         return float(row[name]) if row[name] is not None else 0.0
 
     ranges = Ranges(
-        tuple(val(f"{f}__lo") for f in FEATURES), tuple(val(f"{f}__hi") for f in FEATURES)
+        tuple(val(feat, f"{f}__lo") for f in FEATURES), tuple(val(feat, f"{f}__hi") for f in FEATURES)
+    )
+    return ServingInputs(
+        clean, windows, index, index_rows or 0, ranges, val(prices, "p_lo"), val(prices, "p_hi")
     )
-    return ServingInputs(clean, positioned, index, index_rows or 0, ranges, val("p_lo"), val("p_hi"))
 
 
 def scaled_latest_windows(inputs: ServingInputs, ranges: Ranges | None = None) -> DataFrame:
-    windows = latest_windows(inputs.positioned)
-    return windows.select("crypto", scale_steps("x", ranges or inputs.feature_ranges).alias("x"))
+    return inputs.windows.select("crypto", scale_steps("x", ranges or inputs.feature_ranges).alias("x"))
 
 
 def forecast_assets(
@@ -77,7 +83,7 @@ def forecast_assets(
     ``feature_ranges`` and unscales each horizon with ``target_ranges``.
     """
     inputs = serving_inputs(recent, index, index_rows)
-    windows = latest_windows(inputs.positioned)
+    windows = inputs.windows
     ranges = feature_ranges or inputs.feature_ranges
     if target_ranges is not None:
         yhat = model.score("x", ranges, target_ranges.lo, target_ranges.hi)
@@ -115,10 +121,6 @@ def feature_ranges_frame(inputs: ServingInputs) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, lo double, hi double")
 
 
-def serving_steps(inputs: ServingInputs) -> DataFrame:
-    return latest_steps(inputs.positioned)
-
-
 __all__ = [
     "ServingInputs",
     "serving_inputs",
