@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import epoch_seconds, instant_is_valid, price_is_readable, price_value
@@ -13,6 +13,9 @@ from pricewave.operators.ordering import dense_index
 
 DEFAULT_AS_OF = "2026-12-01T00:00:00Z"
 
+# Asset tables up to this size are numbered in a single task (a proven small sort).
+SMALL_INDEX_ROWS = 1_000_000
+
 
 def _epoch_ms(instant: str | datetime) -> int:
     if isinstance(instant, str):
@@ -68,26 +71,37 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _asset_counts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("crypto").isNotNull()).groupBy("crypto").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def index_assets(rows: DataFrame) -> DataFrame:
     """Code every asset by its row count as read, most rows first, ties by id.
 
     Counts include repeated and dirty rows. The ordering is numbered with a
-    range-partitioned index, never a single-partition window.
+    range-partitioned index, never a single-partition window over an
+    unbounded table.
     """
-    counts = rows.where(F.col("crypto").isNotNull()).groupBy("crypto").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    return index_assets_from_counts(counts)
+    return index_assets_from_counts(_asset_counts(rows))
+
 
+def index_assets_from_counts(counts: DataFrame, n_assets: int | None = None) -> DataFrame:
+    """Code assets from a (crypto, n_rows) table: most rows first, ties by id.
 
-def index_assets_from_counts(counts: DataFrame) -> DataFrame:
-    """Code assets from a (crypto, n_rows) table: most rows first, ties by id."""
-    return dense_index(counts, [F.col("n_rows").desc(), F.col("crypto").asc()], "crypto_index")
+    When the table is known to hold at most ``SMALL_INDEX_ROWS`` assets, one
+    task numbers it with a window; otherwise the numbering is distributed.
+    """
+    order = [F.col("n_rows").desc(), F.col("crypto").asc()]
+    if n_assets is not None and n_assets <= SMALL_INDEX_ROWS:
+        coded = F.row_number().over(Window.orderBy(*order)) - 1
+        return counts.select("crypto", "n_rows", coded.cast("double").alias("crypto_index"))
+    return dense_index(counts, order, "crypto_index")
 
 
 def fitted_index(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The asset index written to the shared folder, with its row count."""
-    return materialize(index_assets(rows))
+    """The asset index, its counts staged in the shared folder, with its row count."""
+    counts, n_assets = materialize(_asset_counts(rows), "asset_counts")
+    return index_assets_from_counts(counts, n_assets), n_assets
 
 
 def clean_history(rows: DataFrame, index: DataFrame | None = None, index_rows: int | None = None) -> DataFrame:

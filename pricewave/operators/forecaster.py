@@ -95,26 +95,26 @@ class LinearForecaster:
 def newest_forecaster(weights: DataFrame) -> LinearForecaster:
     """The highest model_version of a weights table, one row per horizon.
 
-    Only that version's rows reach the driver; their number is fixed by the
-    model's horizons, and the shape is checked before use.
+    One aggregation keeps, per horizon, its newest row; only those rows (as
+    many as the model has horizons) reach the driver. The newest version
+    must hold every horizon, which is checked before use.
     """
-    top = weights.agg(F.max("model_version").alias("v")).collect()[0]["v"]
-    if top is None:
-        raise ValueError("the weights table holds no model")
-    rows = (
-        weights.where(F.col("model_version") == F.lit(top))
-        .dropDuplicates(["model_version", "horizon"])
-        .orderBy("horizon")
-        .limit(N_OUT + 1)
-        .collect()
+    newest = weights.groupBy("horizon").agg(
+        F.max_by(F.struct("model_version", "trained_at", "bias", "weights"), "model_version").alias("m")
     )
-    if len(rows) != N_OUT or [r["horizon"] for r in rows] != list(range(1, N_OUT + 1)):
+    rows = sorted(newest.limit(N_OUT + 1).collect(), key=lambda r: r["horizon"])
+    if not rows:
+        raise ValueError("the weights table holds no model")
+    top = max(r["m"]["model_version"] for r in rows)
+    if [r["horizon"] for r in rows] != list(range(1, N_OUT + 1)) or any(
+        r["m"]["model_version"] != top for r in rows
+    ):
         raise ValueError(f"model version {top} does not have exactly horizons 1..{N_OUT}")
-    bias = np.array([r["bias"] for r in rows], dtype=float)
-    w = np.array([r["weights"] for r in rows], dtype=float)
+    bias = np.array([r["m"]["bias"] for r in rows], dtype=float)
+    w = np.array([r["m"]["weights"] for r in rows], dtype=float)
     if w.shape != (N_OUT, N_INPUTS):
         raise ValueError(f"model version {top} has weights of shape {w.shape}")
-    return LinearForecaster(bias, w, int(top), rows[0]["trained_at"])
+    return LinearForecaster(bias, w, int(top), rows[0]["m"]["trained_at"])
 
 
 # ---------------------------------------------------------------- fitting

@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewave.config import shared_dir
+from pricewave.config import run_dir
 
 # Per-asset tables up to this many rows are shipped whole to every task.
 BROADCAST_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write a small derived table to the shared checkpoint folder and count it.
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table as Parquet under the shared folder and read it back.
 
-    The checkpoint cuts the lineage, so later joins neither recompute the
-    aggregate nor lose it with an executor; the count is the size proof used
-    to choose between a broadcast and a shuffle join.
+    This cuts the lineage like a checkpoint, so later stages neither recompute
+    it nor lose it with an executor, but it is computed once (a checkpoint
+    computes its input a second time to write it) and read back columnar,
+    with column pruning and filter pushdown.
     """
-    shared_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    path = f"{run_dir(df.sparkSession, 'stage')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "table") -> tuple[DataFrame, int]:
+    """Stage a small derived table and count it; the count is the size proof
+    used to choose between a broadcast and a shuffle join."""
+    saved = stage(df, name)
     return saved, saved.count()
 
 

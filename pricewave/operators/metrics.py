@@ -51,3 +51,25 @@ def residuals_long(scored: DataFrame) -> DataFrame:
         F.col("yy.y").alias("actual"),
         F.col("yy.yhat").alias("predicted"),
     )
+
+
+def accuracy_by_horizon(scored: DataFrame, x: str = "x") -> DataFrame:
+    """Per horizon 1..30: sample count, MAE and RMSE of the model and of repeating the last price.
+
+    Shows at which horizons the forecaster stops beating the naive bar. The
+    samples are exploded to one row per horizon and aggregated map-side
+    into 30 groups.
+    """
+    last = F.element_at(F.col(x), -1)[2]
+    exploded = scored.select(
+        last.alias("last"), F.posexplode(F.arrays_zip("y", "yhat")).alias("p", "yy")
+    )
+    err = F.col("yy.yhat") - F.col("yy.y")
+    base = F.col("last") - F.col("yy.y")
+    return exploded.groupBy((F.col("p") + 1).cast("int").alias("horizon")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_samples"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(base)).alias("baseline_mae"),
+        F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
+    )

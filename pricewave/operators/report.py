@@ -37,8 +37,8 @@ def enrich_snapshot(snapshot: DataFrame, forecasts: DataFrame, forecast_rows: in
 def forecast_report(enriched: DataFrame, mode: str = "add", keep_pos: bool = False) -> DataFrame:
     """The 16-column report: twelve snapshot fields and four predictions.
 
-    ``add`` states each prediction as live price plus forecast, as the
-    original report does; ``level`` gives the forecast price itself.
+    ``add`` states each prediction as live price plus forecast, the
+    report's classic form; ``level`` gives the forecast price itself.
     """
     live = F.col("priceUsd").try_cast("double")
     preds = []

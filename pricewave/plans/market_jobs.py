@@ -17,7 +17,7 @@ from pricewave.operators import clean as C
 from pricewave.operators import metrics as M
 from pricewave.operators import report as R
 from pricewave.operators.forecaster import newest_forecaster
-from pricewave.operators.joins import lookup_join
+from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.ordering import number_rows
 from pricewave.operators.windows import (
     cut_samples,
@@ -156,7 +156,7 @@ def sort_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-asset series of the clean long history with position and length."""
-    typed = C.typed_rows(_t(spark, tables_dir, "price_history")).select("crypto", "date", "priceUsd")
+    typed = stage(C.typed_rows(_t(spark, tables_dir, "price_history")).select("crypto", "date", "priceUsd"), "typed")
     numbered = number_series(typed)
     return numbered.select(
         "crypto", "date", "priceUsd", F.col("pos").cast("int").alias("pos"), F.col("n").cast("int").alias("n")
@@ -189,7 +189,7 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _indexed_positions(rows: DataFrame, group_cols=None) -> DataFrame:
     index, n = C.fitted_index(rows)
-    clean = C.clean_history(rows, index, n)
+    clean = stage(C.clean_history(rows, index, n), "clean_rows")
     return number_series(clean, group_cols, n_groups=n * (2 if group_cols else 1))
 
 
@@ -426,29 +426,34 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_loss double, is_best boolean")
 
 
-def _reference_scores(spark, tables_dir, splits):
+def _split_refit_scores(spark, tables_dir, splits):
     series = training.split_series(_t(spark, tables_dir, "price_history"))
-    return training.reference_scored(series, _weights_model(spark, tables_dir), splits)
+    return training.split_refit_scores(series, _weights_model(spark, tables_dir), splits)
 
 
 def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test samples scored by the newest saved model, in price units."""
-    return _reference_scores(spark, tables_dir, ["test"]).select("crypto", "window_idx", "y", "yhat")
+    return _split_refit_scores(spark, tables_dir, ["test"]).select("crypto", "window_idx", "y", "yhat")
 
 
 def window_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of each scored test sample."""
-    return M.window_rmse(_reference_scores(spark, tables_dir, ["test"]))
+    return M.window_rmse(_split_refit_scores(spark, tables_dir, ["test"]))
 
 
 def residuals_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored test samples flattened to one actual and predicted value per row."""
-    return M.residuals_long(_reference_scores(spark, tables_dir, ["test"]))
+    return M.residuals_long(_split_refit_scores(spark, tables_dir, ["test"]))
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-horizon error of the newest saved model on test samples, next to the persistence bar."""
+    return M.accuracy_by_horizon(_split_refit_scores(spark, tables_dir, ["test"]))
 
 
 def evaluate_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean per-sample RMSE of the newest saved model per split."""
-    return M.mean_rmse(_reference_scores(spark, tables_dir, ["train", "test"]), "split")
+    return M.mean_rmse(_split_refit_scores(spark, tables_dir, ["train", "test"]), "split")
 
 
 def scaled_mse(spark: SparkSession, tables_dir: str) -> DataFrame:

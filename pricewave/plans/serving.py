@@ -29,6 +29,12 @@ class ServingInputs:
     price_hi: float
 
 
+def _named(one_row: DataFrame) -> DataFrame:
+    """A one-row aggregate turned into (name, v) rows."""
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in one_row.columns)
+    return one_row.select(F.expr(f"stack({len(one_row.columns)}, {pairs}) as (name, v)"))
+
+
 def _feature_of(k: int):
     return lambda step: step[k]
 
@@ -48,19 +54,20 @@ def serving_inputs(recent: DataFrame, index: DataFrame | None = None, index_rows
     for f_pos, f in enumerate(FEATURES):
         values = F.transform("x", _feature_of(f_pos))
         aggs += [F.min(F.array_min(values)).alias(f"{f}__lo"), F.max(F.array_max(values)).alias(f"{f}__hi")]
-    feat = windows.agg(*aggs).first()
     price = F.col("priceUsd").cast("double")
-    prices = clean.agg(F.min(price).alias("p_lo"), F.max(price).alias("p_hi")).first()
+    # Both aggregates come back in one action: each is one row of named values.
+    found = {
+        r["name"]: r["v"]
+        for r in _named(windows.agg(*aggs)).unionByName(
+            _named(clean.agg(F.min(price).alias("p_lo"), F.max(price).alias("p_hi")))
+        ).collect()
+    }
 
-    def val(row, name: str) -> float:
-        return float(row[name]) if row[name] is not None else 0.0
+    def val(name: str) -> float:
+        return float(found[name]) if found.get(name) is not None else 0.0
 
-    ranges = Ranges(
-        tuple(val(feat, f"{f}__lo") for f in FEATURES), tuple(val(feat, f"{f}__hi") for f in FEATURES)
-    )
-    return ServingInputs(
-        clean, windows, index, index_rows or 0, ranges, val(prices, "p_lo"), val(prices, "p_hi")
-    )
+    ranges = Ranges(tuple(val(f"{f}__lo") for f in FEATURES), tuple(val(f"{f}__hi") for f in FEATURES))
+    return ServingInputs(clean, windows, index, index_rows or 0, ranges, val("p_lo"), val("p_hi"))
 
 
 def scaled_latest_windows(inputs: ServingInputs, ranges: Ranges | None = None) -> DataFrame:
@@ -78,8 +85,8 @@ def forecast_assets(
     """The next 30 prices of every asset with a full window in the recent table.
 
     By default the index and ranges are refitted on the recent rows and the
-    outputs are unscaled with one global price range, as the original
-    service does. Passing the ranges saved at training scales inputs with
+    outputs are unscaled with one global price range: the classic serving
+    behaviour. Passing the ranges saved at training scales inputs with
     ``feature_ranges`` and unscales each horizon with ``target_ranges``.
     """
     inputs = serving_inputs(recent, index, index_rows)

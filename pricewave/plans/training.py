@@ -2,7 +2,7 @@
 
 The positioned, split series is the one large intermediate every step reuses
 (ranges, validation tail, sufficient statistics, scoring), so it is written
-once to the shared checkpoint folder; sample arrays are only ever built
+once as Parquet to the shared folder; sample arrays are only ever built
 inside the stage that consumes them.
 """
 
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewave.config import shared_dir
 from pricewave.operators.clean import clean_history, fitted_index
 from pricewave.operators.forecaster import (
     LinearForecaster,
@@ -23,7 +22,7 @@ from pricewave.operators.forecaster import (
     newest_forecaster,
     normal_statistics,
 )
-from pricewave.operators.joins import lookup_join
+from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.metrics import mean_rmse, sample_mse
 from pricewave.operators.ordering import running_total
 from pricewave.operators.scaling import (
@@ -54,7 +53,9 @@ class SplitSeries:
 def split_series(history: DataFrame, by: str = "hash", checkpoint: bool = True, cutoff: str | None = None) -> SplitSeries:
     """Clean, index and split the long history, then number each (split, asset) series."""
     index, n_assets = fitted_index(history)
-    clean = clean_history(history, index, n_assets)
+    # Parsed once and read back columnar: numbering samples its input before
+    # shuffling it, which would otherwise parse every row twice more.
+    clean = stage(clean_history(history, index, n_assets), "clean_rows")
     if by == "hash":
         split = hash_split(clean)
     elif by == "time":
@@ -63,8 +64,7 @@ def split_series(history: DataFrame, by: str = "hash", checkpoint: bool = True,
         raise ValueError("by must be 'hash' or 'time'")
     positioned = series_positions(split, SAMPLE_KEYS, n_groups=2 * n_assets)
     if checkpoint:
-        shared_dir(history.sparkSession)
-        positioned = positioned.checkpoint(eager=True)
+        positioned = stage(positioned, "split_series")
     return SplitSeries(positioned, index, n_assets)
 
 
@@ -108,7 +108,7 @@ def validation_offsets(series: SplitSeries, fraction: float = 0.2) -> tuple[Data
         .where(F.col("m") > 0)
     )
     before = running_total(per_asset, [F.col("crypto").asc()], "m", "before")
-    before = before.checkpoint(eager=True)
+    before = stage(before, "validation_offsets")
     stats = before.agg(F.sum("m").alias("total"), F.count(F.lit(1)).alias("assets")).first()
     total = int(stats["total"] or 0)
     threshold = math.floor((1.0 - fraction) * total)
@@ -197,11 +197,11 @@ def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
     return mean_rmse(score(split_samples(series), state), "split")
 
 
-# --------------------------------------------- the original evaluation protocol
+# --------------------------------------------- per-split refitted scaling
 
 
-def reference_scored(series: SplitSeries, model: LinearForecaster, splits: list[str] | None = None) -> DataFrame:
-    """Scores as the original evaluation computes them.
+def split_refit_scores(series: SplitSeries, model: LinearForecaster, splits: list[str] | None = None) -> DataFrame:
+    """Scores with scaling refitted on each split, as the classic evaluation computes them.
 
     Inputs are scaled with ranges refitted on each split's own samples and
     outputs unscaled with the test split's target ranges, for both splits.

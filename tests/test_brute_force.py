@@ -76,3 +76,25 @@ def test_report_csv_round_trip_equals_report(spark, data_dir):
     back = {tuple(r) for r in J.write_report_csv(spark, folder).collect()}
     normalized = {tuple(None if v == "" else v for v in r) for r in report}
     assert back == normalized
+
+
+def test_accuracy_by_horizon_matches_python(spark, data_dir):
+    import math
+
+    from pricewave.operators.forecaster import newest_forecaster
+    from pricewave.plans import training
+    from pricewave.sources.tables import read_table
+
+    folder = str(data_dir / "sf0.01")
+    series = training.split_series(read_table(spark, folder, "price_history"))
+    model = newest_forecaster(read_table(spark, folder, "forecaster_weights"))
+    scored = training.split_refit_scores(series, model, ["test"]).select("x", "y", "yhat").collect()
+    got = {r["horizon"]: r for r in J.forecast_accuracy_by_horizon(spark, folder).collect()}
+    assert sorted(got) == list(range(1, 31))
+    for h in (1, 7, 30):
+        errs = [r["yhat"][h - 1] - r["y"][h - 1] for r in scored]
+        base = [r["x"][-1][2] - r["y"][h - 1] for r in scored]
+        assert got[h]["n_samples"] == len(scored)
+        assert got[h]["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs))
+        assert got[h]["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)))
+        assert got[h]["baseline_rmse"] == pytest.approx(math.sqrt(sum(b * b for b in base) / len(base)))
