@@ -54,19 +54,22 @@ def _split_expr(crypto: str = "crypto", date: str = "date") -> str:
     )
 
 
-def _positioned(table: str, keys: str) -> str:
+_TIME_SPLIT = "CASE WHEN timestamp < 1764547200 THEN 'train' ELSE 'test' END"
+
+
+def _positioned(table: str, keys: str, split: str | None = None) -> str:
     """Clean indexed rows with pos and n within ``keys``."""
     return f"""
     SELECT *, CAST(row_number() OVER (PARTITION BY {keys} ORDER BY date, priceUsd) - 1 AS BIGINT) AS pos,
            count(*) OVER (PARTITION BY {keys}) AS n
-    FROM (SELECT *, {_split_expr()} AS split FROM ({_clean(table)}))
+    FROM (SELECT *, {split or _split_expr()} AS split FROM ({_clean(table)}))
     """
 
 
-def _samples(table: str, keys: str, last_offset: int) -> str:
+def _samples(table: str, keys: str, last_offset: int, split: str | None = None) -> str:
     """Supervised samples over ``keys``; sample i runs to n - 60 - last_offset."""
     return f"""
-    WITH p AS ({_positioned(table, keys)}),
+    WITH p AS ({_positioned(table, keys, split)}),
     framed AS (
       SELECT *, list([crypto_index, timestamp, CAST(priceUsd AS DOUBLE)]) OVER (
                PARTITION BY {keys} ORDER BY pos ROWS BETWEEN CURRENT ROW AND 59 FOLLOWING) AS frame
@@ -394,6 +397,124 @@ WITH r AS (SELECT * FROM ({FORECAST_REPORT_ROWS}) WHERE TRY_CAST(rank AS INTEGER
 {' UNION ALL '.join(f"SELECT symbol, '{m}' AS metric, sum({e}) AS total FROM r GROUP BY symbol" for m, e in _METRICS + [(p, p) for p in ['pred_1_day', 'pred_3_days', 'pred_1_week', 'pred_1_month']])}
 """
 
+LONG_TIME_SPLIT_SAMPLES = _samples("price_history", "split, crypto", 1, _TIME_SPLIT)
+
+PERSISTENCE_RMSE_BY_SPLIT = f"""
+SELECT split, count(*) AS n_samples,
+       avg(sqrt(list_avg([(x[30][3] - v) * (x[30][3] - v) FOR v IN y]))) AS mean_rmse
+FROM ({LONG_SPLIT_SAMPLES}) GROUP BY split
+"""
+
+RECENT_ASSETS_WITH_FORECASTS = f"""
+SELECT c.crypto, f.day_1, f.days_3, f.week_1, f.month_1
+FROM (SELECT DISTINCT crypto FROM ({_typed('recent_prices')})) c LEFT JOIN ({RECENT_FORECASTS}) f USING (crypto)
+"""
+
+RECENT_FORECAST_ARRAYS = f"SELECT crypto, yhat FROM ({RECENT_FORECASTS})"
+
+_CHART = [("volumeUsd24Hr", "TRY_CAST(volumeUsd24Hr AS DOUBLE)"), ("marketCapUsd", "TRY_CAST(marketCapUsd AS DOUBLE)"),
+          ("priceUsd", "TRY_CAST(priceUsd AS DOUBLE)"), ("1_day prediction", "pred_1_day"),
+          ("3_days prediction", "pred_3_days"), ("1_week prediction", "pred_1_week"),
+          ("1_month prediction", "pred_1_month")]
+
+REPORT_METRICS_LONG = f"""
+WITH r AS ({FORECAST_REPORT_ROWS})
+{' UNION ALL '.join(f"SELECT id, symbol, rank, '{m}' AS metric, {e} AS value FROM r" for m, e in _CHART)}
+"""
+
+REPORT_CSV_READ_BACK = f"""
+SELECT {', '.join(f"NULLIF({f}, '') AS {f}" for f in _FIELDS)}, pred_1_day, pred_3_days, pred_1_week, pred_1_month
+FROM ({FORECAST_REPORT_ROWS})
+"""
+
+
+def _split_ranges(split: str) -> str:
+    """Feature lo/hi over every input step of the split's samples, as one row."""
+    return f"""
+    SELECT min(crypto_index) AS l0, max(crypto_index) AS h0, min(timestamp) AS l1, max(timestamp) AS h1,
+           CAST(min(priceUsd) AS DOUBLE) AS l2, CAST(max(priceUsd) AS DOUBLE) AS h2
+    FROM ({_positioned('price_history', 'split, crypto')})
+    WHERE split = '{split}' AND n >= 61 AND pos <= n - 32
+    """
+
+
+def _target_ranges(split: str) -> str:
+    return f"""
+    SELECT CAST(generate_subscripts(y, 1) AS INTEGER) AS pos, unnest(y) AS v
+    FROM ({LONG_SPLIT_SAMPLES}) WHERE split = '{split}'
+    """
+
+
+def _scaled_window(r: str) -> str:
+    return (
+        "flatten([["
+        f"{_scale('st[1]', r + '.l0', r + '.h0')}, {_scale('st[2]', r + '.l1', r + '.h1')}, "
+        f"{_scale('st[3]', r + '.l2', r + '.h2')}] FOR st IN x])"
+    )
+
+
+def _scored(split: str) -> str:
+    """The split's samples scored by the newest model: inputs scaled with that split's ranges,
+    outputs unscaled with the test split's target ranges."""
+    return f"""
+    WITH s AS (SELECT * FROM ({LONG_SPLIT_SAMPLES}) WHERE split = '{split}'),
+    r AS ({_split_ranges(split)}),
+    t AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM ({_target_ranges('test')}) GROUP BY pos),
+    w AS (SELECT s.split, s.crypto, s.window_idx, s.y, {_scaled_window('r')} AS fx FROM s, r),
+    f AS (SELECT w.split, w.crypto, w.window_idx, m.horizon,
+                 (m.bias + list_dot_product(w.fx, m.weights)) * (t.hi - t.lo) + t.lo AS v
+          FROM w, ({_NEWEST_MODEL}) m JOIN t ON t.pos = m.horizon)
+    SELECT w.split, w.crypto, w.window_idx, w.y, list(f.v ORDER BY f.horizon) AS yhat
+    FROM w JOIN f USING (split, crypto, window_idx) GROUP BY w.split, w.crypto, w.window_idx, w.y
+    """
+
+
+SCORED_TEST_SAMPLES = f"SELECT crypto, window_idx, y, yhat FROM ({_scored('test')})"
+
+_RMSE = "sqrt(list_avg([(yhat[i] - y[i]) * (yhat[i] - y[i]) FOR i IN range(1, len(y) + 1)]))"
+
+TEST_SAMPLE_RMSE = f"SELECT crypto, window_idx, {_RMSE} AS rmse FROM ({_scored('test')})"
+
+TEST_RESIDUALS = f"""
+SELECT crypto, window_idx, CAST(generate_subscripts(y, 1) AS INTEGER) AS pos, unnest(y) AS actual,
+       unnest(yhat) AS predicted
+FROM ({_scored('test')})
+"""
+
+MEAN_RMSE_BY_SPLIT = f"""
+SELECT split, count(*) AS n_samples, avg({_RMSE}) AS mean_rmse
+FROM (SELECT * FROM ({_scored('train')}) UNION ALL SELECT * FROM ({_scored('test')})) GROUP BY split
+"""
+
+SCALED_TRAIN_LOSS = f"""
+WITH s AS (SELECT * FROM ({LONG_SPLIT_SAMPLES}) WHERE split = 'train'),
+o AS (SELECT *, row_number() OVER (ORDER BY crypto, window_idx) - 1 AS k, count(*) OVER () AS total FROM s),
+r AS ({_split_ranges('train')}),
+t AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM ({_target_ranges('train')}) GROUP BY pos),
+w AS (SELECT o.crypto, o.window_idx, o.k >= floor(0.8 * o.total) AS is_val, o.y, {_scaled_window('r')} AS fx
+      FROM o, r),
+e AS (SELECT w.crypto, w.window_idx, w.is_val,
+             avg(pow(m.bias + list_dot_product(w.fx, m.weights)
+                     - {_scale('w.y[m.horizon]', 't.lo', 't.hi')}, 2)) AS mse
+      FROM w, ({_NEWEST_MODEL}) m JOIN t ON t.pos = m.horizon
+      GROUP BY w.crypto, w.window_idx, w.is_val)
+SELECT is_val, count(*) AS n, avg(mse) AS mse FROM e GROUP BY is_val
+"""
+
+TRAINING_RANGE_FORECASTS = f"""
+WITH p AS ({_positioned('recent_prices', 'crypto')}),
+s AS (SELECT * FROM p WHERE n >= 30 AND pos >= n - 30),
+r AS ({_split_ranges('train')}),
+t AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM ({_target_ranges('train')}) GROUP BY pos),
+w AS (SELECT s.crypto, flatten(list([{_scale('s.crypto_index', 'r.l0', 'r.h0')},
+                                     {_scale('s.timestamp', 'r.l1', 'r.h1')},
+                                     {_scale('CAST(s.priceUsd AS DOUBLE)', 'r.l2', 'r.h2')}] ORDER BY s.pos)) AS fx
+      FROM s, r GROUP BY s.crypto),
+f AS (SELECT w.crypto, m.horizon, (m.bias + list_dot_product(w.fx, m.weights)) * (t.hi - t.lo) + t.lo AS v
+      FROM w, ({_NEWEST_MODEL}) m JOIN t ON t.pos = m.horizon)
+SELECT crypto, list(v ORDER BY horizon) AS yhat FROM f GROUP BY crypto
+"""
+
 ORACLES = {
     "lookback_long": LOOKBACK_3650_DAYS,
     "lookback_recent": LOOKBACK_31_DAYS,
@@ -444,5 +565,17 @@ ORACLES = {
     "report_page": FIRST_REPORT_PAGE,
     "metric_by_symbol": PRICE_TOTAL_BY_SYMBOL,
     "dashboard_symbol_totals": SYMBOL_METRIC_TOTALS,
+    "time_split_samples": LONG_TIME_SPLIT_SAMPLES,
+    "persistence_baseline_rmse": PERSISTENCE_RMSE_BY_SPLIT,
+    "attach_forecasts": RECENT_ASSETS_WITH_FORECASTS,
+    "persist_forecaster": RECENT_FORECAST_ARRAYS,
+    "select_metric": REPORT_METRICS_LONG,
+    "write_report_csv": REPORT_CSV_READ_BACK,
+    "score_samples": SCORED_TEST_SAMPLES,
+    "window_rmse": TEST_SAMPLE_RMSE,
+    "residuals_long": TEST_RESIDUALS,
+    "evaluate_forecaster": MEAN_RMSE_BY_SPLIT,
+    "scaled_mse": SCALED_TRAIN_LOSS,
+    "forecast_with_training_ranges": TRAINING_RANGE_FORECASTS,
     "stream_symbol_totals": SYMBOL_METRIC_TOTALS,
 }
