@@ -209,17 +209,49 @@ def scaled_loss(stats: NormalStats, beta: np.ndarray) -> float:
     return float(max(sse, 0.0) / (stats.n * beta.shape[1]))
 
 
-def fit_ridge(stats: NormalStats, reg: float = 1e-4, version: int = 1) -> LinearForecaster:
-    """Closed-form multi-output ridge fit; the bias is not penalised.
-
-    A small ``reg`` is needed: the asset index repeats in every step and the
-    timestamps are evenly spaced, so X'X is rank deficient.
+def persistence_prior(feature_ranges, target_ranges, n_out: int = N_OUT) -> np.ndarray:
+    """Coefficients (bias row first) of "repeat the last input price" in scaled units.
+
+    With the last price scaled by the price feature's range and each target
+    by its own range, the repeated price is linear in the scaled window:
+    ``s_h = a_h * x[3*29 + 2] + b_h``. Shrinking a fit toward these
+    coefficients instead of toward zero makes a strongly regularised model
+    fall back to the naive forecast rather than to a constant.
     """
+    d = N_INPUTS + 1
+    prior = np.zeros((d, n_out))
+    f_lo, f_hi = float(feature_ranges.lo[2]), float(feature_ranges.hi[2])
+    last = 1 + 3 * (N_IN - 1) + 2
+    for h in range(n_out):
+        t_lo, t_hi = float(target_ranges.lo[h]), float(target_ranges.hi[h])
+        span = t_hi - t_lo
+        if span == 0:
+            continue
+        prior[0, h] = (f_lo - t_lo) / span
+        prior[last, h] = (f_hi - f_lo) / span
+    return prior
+
+
+def _ridge_toward(stats: NormalStats, prior: np.ndarray, reg: float) -> np.ndarray:
+    """argmin ||Y - X b||^2 + reg * n * ||b - prior||^2 (bias unpenalised), from X'X and X'Y."""
     d = stats.xtx.shape[0]
     penalty = np.eye(d) * reg * max(stats.n, 1.0)
     penalty[0, 0] = 0.0
-    beta = np.linalg.solve(stats.xtx + penalty, stats.xty)
-    return _as_model(beta, version)
+    rhs = stats.xty - stats.xtx @ prior
+    return prior + np.linalg.lstsq(stats.xtx + penalty, rhs, rcond=None)[0]
+
+
+def fit_ridge(
+    stats: NormalStats, reg: float = 1e-4, version: int = 1, prior: np.ndarray | None = None
+) -> LinearForecaster:
+    """Closed-form multi-output ridge fit, shrunk toward ``prior`` (zero by default).
+
+    Some regularisation is needed: the asset index repeats in every step and
+    the timestamps are evenly spaced, so X'X is rank deficient.
+    """
+    if prior is None:
+        prior = np.zeros(stats.xty.shape)
+    return _as_model(_ridge_toward(stats, prior, reg), version)
 
 
 @dataclass
@@ -231,43 +263,32 @@ class RoundLog:
 def fit_in_rounds(
     fit: NormalStats,
     val: NormalStats,
+    prior: np.ndarray | None = None,
     max_rounds: int = 100,
     patience: int = 10,
-    reg: float = 1e-6,
+    start_reg: float = 10.0,
+    decay: float = 0.6,
     version: int = 1,
 ) -> tuple[LinearForecaster, list[RoundLog], int]:
-    """Conjugate-gradient rounds on the normal equations with early stopping.
-
-    Each round refines every output's weights by one conjugate-gradient step
-    and records the validation loss. Training stops after ``patience`` rounds
-    without a lower validation loss, or after ``max_rounds``; the best round's
-    weights are returned.
+    """Rounds along a shrinking-regularisation path, with early stopping.
+
+    Round k solves the ridge problem with strength ``start_reg * decay**(k-1)``
+    toward ``prior``, so each round trusts the data a little more than the
+    last, and records the validation loss. Training stops after ``patience``
+    rounds without a lower validation loss, or after ``max_rounds``; the best
+    round's weights are returned. All rounds work on the summed statistics, so
+    no round rereads the data.
     """
-    d = fit.xtx.shape[0]
-    n = max(fit.n, 1.0)
-    a = fit.xtx / n + np.eye(d) * reg
-    a[0, 0] -= reg
-    b = fit.xty / n
-    beta = np.zeros((d, b.shape[1]))
-    r = b - a @ beta
-    p = r.copy()
-    rs = (r * r).sum(axis=0)
-    best_beta, best_loss, best_round = beta.copy(), float("inf"), 0
+    if prior is None:
+        prior = np.zeros(fit.xty.shape)
+    best_beta, best_loss, best_round = prior.copy(), float("inf"), 0
     log: list[RoundLog] = []
     for k in range(1, max_rounds + 1):
-        ap = a @ p
-        denom = (p * ap).sum(axis=0)
-        alpha = np.divide(rs, denom, out=np.zeros_like(rs), where=denom > 1e-300)
-        beta = beta + p * alpha
-        r = r - ap * alpha
-        rs_new = (r * r).sum(axis=0)
-        ratio = np.divide(rs_new, rs, out=np.zeros_like(rs), where=rs > 1e-300)
-        p = r + p * ratio
-        rs = rs_new
+        beta = _ridge_toward(fit, prior, start_reg * decay ** (k - 1))
         loss = scaled_loss(val, beta)
         log.append(RoundLog(k, loss))
         if loss < best_loss:
-            best_beta, best_loss, best_round = beta.copy(), loss, k
+            best_beta, best_loss, best_round = beta, loss, k
         elif k - best_round >= patience:
             break
     return _as_model(best_beta, version), log, best_round

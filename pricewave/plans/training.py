@@ -21,6 +21,7 @@ from pricewave.operators.forecaster import (
     fit_ridge,
     newest_forecaster,
     normal_statistics,
+    persistence_prior,
 )
 from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.metrics import mean_rmse, sample_mse
@@ -163,14 +164,16 @@ def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
     return split_feature_ranges(series, "train"), split_target_ranges(series, "train")
 
 
-def fit_on_train(series: SplitSeries, reg: float = 1e-4, version: int = 1) -> TrainedState:
-    """Closed-form ridge fit on every train sample, scaled with train ranges."""
+def fit_on_train(series: SplitSeries, reg: float = 1e-2, version: int = 1) -> TrainedState:
+    """Closed-form ridge fit on every train sample, scaled with train ranges and
+    shrunk toward repeating the last input price."""
     feat, targ = train_ranges(series)
     train = cut_samples(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS)
     stats = normal_statistics(train, feat, targ)
     if "all" not in stats:
         raise ValueError("no train samples to fit")
-    return TrainedState(fit_ridge(stats["all"], reg, version), feat, targ)
+    prior = persistence_prior(feat, targ)
+    return TrainedState(fit_ridge(stats["all"], reg, version, prior), feat, targ)
 
 
 def fit_with_validation(
@@ -182,7 +185,8 @@ def fit_with_validation(
     stats = normal_statistics(flagged, feat, targ, group=F.col("is_val"))
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
-    model, log, best = fit_in_rounds(stats["false"], stats["true"], max_rounds, patience, version=version)
+    prior = persistence_prior(feat, targ)
+    model, log, best = fit_in_rounds(stats["false"], stats["true"], prior, max_rounds, patience, version=version)
     return TrainedState(model, feat, targ), log, best
 
 

@@ -98,3 +98,12 @@ def test_accuracy_by_horizon_matches_python(spark, data_dir):
         assert got[h]["mae"] == pytest.approx(sum(abs(e) for e in errs) / len(errs))
         assert got[h]["rmse"] == pytest.approx(math.sqrt(sum(e * e for e in errs) / len(errs)))
         assert got[h]["baseline_rmse"] == pytest.approx(math.sqrt(sum(b * b for b in base) / len(base)))
+
+
+def test_trained_model_holds_up_against_the_naive_bar(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    trained = {r["split"]: r for r in J.train_forecaster(spark, folder).collect()}
+    naive = {r["split"]: r for r in J.persistence_baseline_rmse(spark, folder).collect()}
+    assert trained["test"]["n_samples"] == naive["test"]["n_samples"]
+    assert trained["train"]["n_samples"] == naive["train"]["n_samples"]
+    assert trained["test"]["mean_rmse"] <= 1.25 * naive["test"]["mean_rmse"]
