@@ -333,8 +333,9 @@ def _scale(v: str, lo: str, hi: str) -> str:
     return f"CASE WHEN {hi} = {lo} THEN 0.0 ELSE ({v} - {lo}) / ({hi} - {lo}) END"
 
 
-RECENT_FORECASTS = f"""
-WITH p AS ({_positioned('recent_prices', 'crypto')}),
+def _recent_forecasts(recent: str) -> str:
+    return f"""
+WITH p AS ({_positioned(recent, 'crypto')}),
 s AS (SELECT * FROM p WHERE n >= 30 AND pos >= n - 30),
 r AS (SELECT min(crypto_index) AS l0, max(crypto_index) AS h0, min(timestamp) AS l1, max(timestamp) AS h1,
              CAST(min(priceUsd) AS DOUBLE) AS l2, CAST(max(priceUsd) AS DOUBLE) AS h2 FROM s),
@@ -352,20 +353,32 @@ SELECT crypto, list(v ORDER BY horizon) AS yhat,
 FROM f GROUP BY crypto
 """
 
-_SNAPSHOT_WITH_FORECASTS = f"""
+
+RECENT_FORECASTS = _recent_forecasts("recent_prices")
+
+
+def _snapshot_with_forecasts(recent: str) -> str:
+    return f"""
 SELECT a.*, f.day_1, f.days_3, f.week_1, f.month_1
-FROM ({NEWEST_PARTITION0_ASSETS}) a LEFT JOIN ({RECENT_FORECASTS}) f ON a.id = f.crypto
+FROM ({NEWEST_PARTITION0_ASSETS}) a LEFT JOIN ({_recent_forecasts(recent)}) f ON a.id = f.crypto
 """
 
-SNAPSHOT_WITH_FORECASTS = f"SELECT asset_pos, {ASSET_FIELDS_SQL}, day_1, days_3, week_1, month_1 FROM ({_SNAPSHOT_WITH_FORECASTS})"
 
-FORECAST_REPORT_ROWS = f"""
+def _report_rows(recent: str) -> str:
+    return f"""
 SELECT {ASSET_FIELDS_SQL},
        TRY_CAST(priceUsd AS DOUBLE) + day_1 AS pred_1_day, TRY_CAST(priceUsd AS DOUBLE) + days_3 AS pred_3_days,
        TRY_CAST(priceUsd AS DOUBLE) + week_1 AS pred_1_week, TRY_CAST(priceUsd AS DOUBLE) + month_1 AS pred_1_month
-FROM ({_SNAPSHOT_WITH_FORECASTS})
+FROM ({_snapshot_with_forecasts(recent)})
 """
 
+
+_SNAPSHOT_WITH_FORECASTS = _snapshot_with_forecasts("recent_prices")
+
+SNAPSHOT_WITH_FORECASTS = f"SELECT asset_pos, {ASSET_FIELDS_SQL}, day_1, days_3, week_1, month_1 FROM ({_SNAPSHOT_WITH_FORECASTS})"
+
+FORECAST_REPORT_ROWS = _report_rows("recent_prices")
+
 FORECAST_LEVEL_REPORT_ROWS = f"""
 SELECT {ASSET_FIELDS_SQL}, day_1 AS pred_1_day, days_3 AS pred_3_days, week_1 AS pred_1_week,
        month_1 AS pred_1_month
@@ -515,6 +528,8 @@ f AS (SELECT w.crypto, m.horizon, (m.bias + list_dot_product(w.fx, m.weights)) *
 SELECT crypto, list(v ORDER BY horizon) AS yhat FROM f GROUP BY crypto
 """
 
+DAILY_REFRESHED_REPORT_ROWS = _report_rows(f"({REFRESHED_RECENT_TABLE})")
+
 ORACLES = {
     "lookback_long": LOOKBACK_3650_DAYS,
     "lookback_recent": LOOKBACK_31_DAYS,
@@ -577,5 +592,6 @@ ORACLES = {
     "evaluate_forecaster": MEAN_RMSE_BY_SPLIT,
     "scaled_mse": SCALED_TRAIN_LOSS,
     "forecast_with_training_ranges": TRAINING_RANGE_FORECASTS,
+    "daily_refresh_and_forecast": DAILY_REFRESHED_REPORT_ROWS,
     "stream_symbol_totals": SYMBOL_METRIC_TOTALS,
 }

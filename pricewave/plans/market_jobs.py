@@ -369,9 +369,9 @@ def daily_refresh_and_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     """Rebuild the 31-day table from the responses, then write and return the report."""
     out = run_dir(spark, "daily_refresh_and_forecast")
     recent = ingest.refresh_history(_t(spark, tables_dir, "history_responses"), f"{out}/recent", "skip")
-    report = _report(spark, tables_dir, recent=recent)
+    report = stage(_report(spark, tables_dir, recent=recent), "daily_report")
     sinks.write_report_csv(report, f"{out}/report")
-    return sinks.read_report_csv(spark, f"{out}/report")
+    return report
 
 
 # ------------------------------------------------------------ training
@@ -472,8 +472,12 @@ def persistence_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def valid_snapshot_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable snapshot messages, unchanged."""
-    return snapshots.usable_messages(_t(spark, tables_dir, "snapshot_log"))
+    """Usable snapshot messages, unchanged; the unusable ones are quarantined beside them."""
+    log = _t(spark, tables_dir, "snapshot_log")
+    snapshots.unusable_messages(log).write.mode("errorifexists").parquet(
+        f"{run_dir(spark, 'valid_snapshot_messages')}/quarantine"
+    )
+    return snapshots.usable_messages(log)
 
 
 def decode_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,3 +107,15 @@ def test_trained_model_holds_up_against_the_naive_bar(spark, data_dir):
     assert trained["test"]["n_samples"] == naive["test"]["n_samples"]
     assert trained["train"]["n_samples"] == naive["train"]["n_samples"]
     assert trained["test"]["mean_rmse"] <= 1.25 * naive["test"]["mean_rmse"]
+
+
+def test_merging_twice_gives_the_same_table(spark, data_dir):
+    from pricewave.sources import sinks
+    from pricewave.sources.tables import read_table
+
+    folder = str(data_dir / "odd")
+    history = read_table(spark, folder, "price_history")
+    recent = read_table(spark, folder, "recent_prices")
+    once = sinks.merge_recent(history, recent)
+    twice = sinks.merge_recent(once, recent)
+    assert collections.Counter(map(tuple, once.collect())) == collections.Counter(map(tuple, twice.collect()))
