@@ -122,3 +122,44 @@ def publish_snapshots(messages: DataFrame, log_dir: str, max_bytes: int = MAX_ME
     ok = messages.where(fits)
     ok.write.mode("append").parquet(f"{log_dir}/messages")
     return messages.sparkSession.read.parquet(f"{log_dir}/messages").count()
+
+
+def kafka_log(
+    spark,
+    bootstrap_servers: str,
+    topic: str,
+    streaming: bool = True,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """The snapshot log read from a Kafka topic, in the file log's four columns.
+
+    Needs Spark's Kafka connector on the classpath. The result feeds every
+    function here and the ``start_*`` streams unchanged.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, max_bytes: int = MAX_MESSAGE_BYTES) -> None:
+    """Append unkeyed messages under the size cap to a Kafka topic (batch write)."""
+    (
+        messages.where(message_fits("value", max_bytes))
+        .select(F.col("value").cast("string").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("kafka.max.request.size", str(max_bytes))
+        .option("topic", topic)
+        .save()
+    )
