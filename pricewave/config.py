@@ -46,3 +46,21 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+# Target bytes per partition when a job picks its own partition count.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def partitions_for(df) -> int:
+    """A partition count for an explicit repartition of ``df``, sized from its estimated bytes.
+
+    Explicit counts are not re-split by adaptive execution, so a fixed
+    setting would leave huge partitions on large inputs. Catalyst's size
+    estimate (files read, before filters) gives at least one partition per
+    TARGET_PARTITION_BYTES, and never fewer than spark.sql.shuffle.partitions.
+    """
+    floor = shuffle_partitions(df.sparkSession)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(floor, min(MAX_PARTITIONS, -(-size // TARGET_PARTITION_BYTES)))

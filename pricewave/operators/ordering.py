@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewave.config import shuffle_partitions
+from pricewave.config import partitions_for
 
 # Spans at or below this many rows are broadcast to every task.
 BROADCAST_SPAN_ROWS = 2_000_000
@@ -64,8 +64,7 @@ def number_rows(
     """
     group_cols = list(group_cols or [])
     order_cols = [_sort_col(c) for c in order]
-    spark = df.sparkSession
-    n_parts = num_partitions or shuffle_partitions(spark)
+    n_parts = num_partitions or partitions_for(df)
 
     laid_out = _ordered_layout(df, group_cols, order_cols, n_parts)
     spans = laid_out.groupBy("_pid", *group_cols).agg(
@@ -120,7 +119,7 @@ def running_total(
     partition, and partition totals (one row per partition) turned into offsets.
     """
     order_cols = [_sort_col(c) for c in order]
-    n_parts = num_partitions or shuffle_partitions(df.sparkSession)
+    n_parts = num_partitions or partitions_for(df)
     laid_out = _ordered_layout(df, [], order_cols, n_parts)
     inside = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
     local = laid_out.withColumn("_run", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
