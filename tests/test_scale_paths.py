@@ -42,3 +42,20 @@ def test_large_input_paths_match_sql(spark, data_dir, large_paths, name):
     expected = duck_connection(folder).execute(expected_sql.ORACLES[name]).fetchall()
     problem = diff(got, expected)
     assert not problem, problem
+
+
+def test_a_hot_asset_spreads_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # One made-up asset holds a third of all rows.
+    rows = [("hot", f"d{i:06d}", float(i % 97)) for i in range(3000)]
+    rows += [(f"a{i % 100:03d}", f"d{i:06d}", float(i % 89)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "crypto string, date string, priceUsd double")
+    laid_out = ordering_ops._ordered_layout(df, ["crypto"], [F.col("date").asc(), F.col("priceUsd").asc()], 8)
+    sizes = [r["count"] for r in laid_out.groupBy("_pid").count().collect()]
+    assert max(sizes) <= 2 * (len(rows) / 8)
+    hot_parts = laid_out.where(F.col("crypto") == "hot").select("_pid").distinct().count()
+    assert hot_parts >= 2
+    numbered = ordering_ops.number_rows(df, ["date", "priceUsd"], ["crypto"], size_col="n", num_partitions=8)
+    hot = sorted(r["pos"] for r in numbered.where(F.col("crypto") == "hot").collect())
+    assert hot == list(range(3000))
