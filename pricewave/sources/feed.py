@@ -150,7 +150,7 @@ def infer_feed_schema(responses: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- fetching
 
-Transport = Callable[[str, int, int], tuple[int, str | None]]
+Transport = Callable[..., tuple[int, str | None]]
 
 
 def fetch_history(
@@ -160,23 +160,29 @@ def fetch_history(
     transport: Transport,
     concurrency: int = 8,
     retry_wait_s: float = 30.0,
+    context_col: str | None = None,
 ) -> DataFrame:
     """Fetch one daily-history response per listed asset, retrying once after HTTP 429.
 
     ``assets`` has asset_pos and crypto. ``transport(crypto, start_ms, end_ms)``
     performs one request and returns (status, body); it is injected so the
-    job can run against any feed client. Requests are spread over
-    ``concurrency`` tasks; every attempt becomes a row, and a rerun of a
-    failed task repeats its requests, so write the result once before use.
+    job can run against any feed client. With ``context_col``, that column's
+    value for the asset is passed as ``context=`` (an endpoint or credentials
+    per asset, for example). Requests are spread over ``concurrency`` tasks;
+    every attempt becomes a row, and a rerun of a failed task repeats its
+    requests, so write the result once before use.
     """
+    extra = [context_col] if context_col else []
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for pos, crypto in zip(pdf["asset_pos"], pdf["crypto"]):
+            contexts = pdf[context_col] if context_col else [None] * len(pdf)
+            for pos, crypto, ctx in zip(pdf["asset_pos"], pdf["crypto"], contexts):
+                kwargs = {"context": ctx} if context_col else {}
                 for attempt in (1, 2):
                     sent = pd.Timestamp.now(tz="UTC")
-                    status, body = transport(crypto, start_ms, end_ms)
+                    status, body = transport(crypto, start_ms, end_ms, **kwargs)
                     rows.append((int(pos), crypto, attempt, int(status), sent, start_ms, end_ms, body))
                     if status != 429:
                         break
@@ -191,4 +197,5 @@ def fetch_history(
         "asset_pos bigint, crypto string, attempt int, status int, requested_at timestamp, "
         "start_ms bigint, end_ms bigint, body string"
     )
-    return assets.select("asset_pos", "crypto").repartition(concurrency, "asset_pos").mapInPandas(fetch, schema)
+    spread = assets.select("asset_pos", "crypto", *extra).repartition(concurrency, "asset_pos")
+    return spread.mapInPandas(fetch, schema)
