@@ -237,11 +237,3 @@ def scaled_mse_of(series: SplitSeries, model: LinearForecaster) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("mse").alias("mse")
     )
 
-
-__all__ = [
-    "SplitSeries",
-    "split_series",
-    "split_samples",
-    "newest_forecaster",
-    "time_split",
-]
