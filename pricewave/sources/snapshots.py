@@ -6,7 +6,7 @@ The newest usable message replaces every earlier one entirely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import quote_json_numbers
@@ -61,21 +61,52 @@ def decode_snapshots(log: DataFrame) -> DataFrame:
     return _explode_assets(usable_messages(log), ["partition", "offset"])
 
 
-def newest_usable(log: DataFrame, partition: int | None = 0) -> DataFrame:
-    """The newest usable message of one partition, or of every partition when None.
+def _pick_newest(messages: DataFrame) -> DataFrame:
+    """Per partition, the usable message with the highest offset.
 
-    A max_by aggregation keeps a single candidate per task before any shuffle,
-    so the choice costs one small exchange however long the log is.
+    A max_by aggregation keeps a single candidate per task before any shuffle.
     """
-    usable = usable_messages(log)
-    if partition is not None:
-        usable = usable.where(F.col("partition") == F.lit(partition))
-    newest = usable.groupBy("partition").agg(
+    newest = usable_messages(messages).groupBy("partition").agg(
         F.max_by(F.struct("offset", "value"), "offset").alias("m")
     )
     return newest.select("partition", F.col("m.offset").alias("offset"), F.col("m.value").alias("value"))
 
 
+def newest_usable(log: DataFrame, partition: int | None = 0, candidates: int = 16) -> DataFrame:
+    """The newest usable message of one partition, or of every partition when None.
+
+    Messages are large and the log only grows, so the whole log is not parsed:
+    only the ``candidates`` newest offsets of each partition are looked up
+    (reading the offset column alone), their bound is pushed into the scan
+    so older row groups are skipped, and those few messages are validated.
+    A partition none of whose newest candidates is usable is searched in
+    full, so the result is the same as scanning everything.
+    """
+    scoped = log if partition is None else log.where(F.col("partition") == F.lit(partition))
+    newest_first = Window.partitionBy("partition").orderBy(F.col("offset").desc())
+    # One row per log partition (a topic has few), so the bounds come to the driver.
+    bounds = (
+        scoped.select("partition", "offset")
+        .withColumn("_rk", F.row_number().over(newest_first))
+        .where(F.col("_rk") <= candidates)
+        .groupBy("partition")
+        .agg(F.min("offset").alias("lo"))
+        .collect()
+    )
+    if not bounds:
+        return _pick_newest(scoped)
+    recent_cond = None
+    for b in bounds:
+        c = (F.col("partition") == F.lit(b["partition"])) & (F.col("offset") >= F.lit(b["lo"]))
+        recent_cond = c if recent_cond is None else (recent_cond | c)
+    picked = _pick_newest(scoped.where(recent_cond))
+    found = {r["partition"] for r in picked.select("partition").collect()}
+    missing = [b["partition"] for b in bounds if b["partition"] not in found]
+    if missing:
+        picked = picked.unionByName(_pick_newest(scoped.where(F.col("partition").isin(missing))))
+    return picked
+
+
 def latest_snapshot(log: DataFrame, partition: int = 0) -> DataFrame:
     """The whole newest usable snapshot of a partition, one row per listed asset."""
     return _explode_assets(newest_usable(log, partition), ["partition", "offset"])

@@ -368,3 +368,12 @@ def test_serving_forecast_by_key(spark):
     scaled_a = (40.0 - 11.0) / (84.0 - 11.0)
     assert got["a"] == pytest.approx(scaled_a * (84.0 - 1.0) + 1.0)
     assert got["c"] == pytest.approx(84.0)
+
+
+def test_newest_usable_falls_back_past_broken_candidates(spark):
+    log = _log(spark, [(0, 0, _msg("a")), (0, 1, _msg("b", "c")), (0, 2, None), (0, 3, '{"data":[]}'),
+                       (0, 4, '{"data":[{"id":"x"'), (1, 0, _msg("p")), (1, 1, _msg("q"))])
+    picked = {r["partition"]: r["offset"] for r in snapshots.newest_usable(log, None, candidates=2).collect()}
+    assert picked == {0: 1, 1: 1}
+    assert [r["offset"] for r in snapshots.newest_usable(log, 0, candidates=3).collect()] == [1]
+    assert [r["id"] for r in snapshots.latest_snapshot(log).collect()] == ["b", "c"]
