@@ -167,6 +167,7 @@ def price_range(typed: DataFrame) -> DataFrame:
 
 
 def clean_row_counts(typed: DataFrame) -> DataFrame:
+    """Clean rows per asset."""
     return typed.groupBy("crypto").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

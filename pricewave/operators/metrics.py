@@ -17,11 +17,13 @@ def sample_rmse(y: Column | str, yhat: Column | str) -> Column:
 
 
 def sample_mse(y: Column | str, yhat: Column | str) -> Column:
+    """Mean squared error of one sample over its positions."""
     sq = F.zip_with(_c(y), _c(yhat), lambda a, b: (b - a) * (b - a))
     return F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v) / F.size(_c(y))
 
 
 def window_rmse(scored: DataFrame) -> DataFrame:
+    """Per scored sample: crypto, window_idx and its RMSE."""
     return scored.select("crypto", "window_idx", sample_rmse("y", "yhat").alias("rmse"))
 
 

@@ -45,6 +45,7 @@ def collect_ranges(frame: DataFrame, key: str, keys: list) -> Ranges:
 
 
 def feature_ranges(rows: DataFrame) -> Ranges:
+    """Feature ranges over the given step rows, brought to the driver."""
     return collect_ranges(step_ranges_frame(rows), "feature", FEATURES)
 
 
@@ -76,6 +77,7 @@ def target_ranges_frame(positioned: DataFrame, n_in: int = N_IN, n_out: int = N_
 
 
 def target_ranges(positioned: DataFrame, n_out: int = N_OUT) -> Ranges:
+    """Per-position target ranges over all samples, brought to the driver."""
     return collect_ranges(target_ranges_frame(positioned), "pos", list(range(1, n_out + 1)))
 
 
@@ -121,4 +123,5 @@ def unscale_global(s: Column | str, lo: float, hi: float) -> Column:
 
 
 def ranges_frame(spark, ranges: Ranges, kind: str) -> DataFrame:
+    """Ranges as a (kind, pos, lo, hi) table, for saving with a model."""
     return spark.createDataFrame(ranges.to_rows(kind), "kind string, pos int, lo double, hi double")

@@ -71,6 +71,7 @@ def serving_inputs(recent: DataFrame, index: DataFrame | None = None, index_rows
 
 
 def scaled_latest_windows(inputs: ServingInputs, ranges: Ranges | None = None) -> DataFrame:
+    """Serving windows scaled feature by feature with the given or fitted ranges."""
     return inputs.windows.select("crypto", scale_steps("x", ranges or inputs.feature_ranges).alias("x"))
 
 
@@ -123,6 +124,7 @@ def report_for_messages(
 
 
 def feature_ranges_frame(inputs: ServingInputs) -> DataFrame:
+    """The fitted serving feature ranges as a (feature, lo, hi) table."""
     spark = inputs.clean.sparkSession
     rows = [(f, lo, hi) for f, lo, hi in zip(FEATURES, inputs.feature_ranges.lo, inputs.feature_ranges.hi)]
     return spark.createDataFrame(rows, "feature string, lo double, hi double")

@@ -75,20 +75,24 @@ def split_samples(series: SplitSeries, keep_last: bool = False) -> DataFrame:
 
 
 def split_feature_ranges(series: SplitSeries, split: str) -> Ranges:
+    """Feature ranges over every input step of one split's samples."""
     rows = input_rows_of_samples(series.positioned.where(F.col("split") == split))
     return collect_ranges(step_ranges_frame(rows), "feature", FEATURES)
 
 
 def split_target_ranges(series: SplitSeries, split: str) -> Ranges:
+    """Per-position target ranges over one split's samples."""
     return target_ranges(series.positioned.where(F.col("split") == split))
 
 
 def train_feature_ranges_frame(series: SplitSeries) -> DataFrame:
+    """Feature ranges of the train samples as a (feature, lo, hi) table."""
     rows = input_rows_of_samples(series.positioned.where(F.col("split") == "train"))
     return step_ranges_frame(rows)
 
 
 def train_target_ranges_frame(series: SplitSeries) -> DataFrame:
+    """Target ranges of the train samples as a (pos, lo, hi) table."""
     return target_ranges_frame(series.positioned.where(F.col("split") == "train"))
 
 
@@ -161,6 +165,7 @@ def load_forecaster(spark: SparkSession, path: str) -> tuple[TrainedState, DataF
 
 
 def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
+    """Feature and target ranges of the train samples, as saved with a trained model."""
     return split_feature_ranges(series, "train"), split_target_ranges(series, "train")
 
 

@@ -32,6 +32,7 @@ def standing_responses(responses: DataFrame) -> DataFrame:
 
 
 def resolve_retries(responses: DataFrame) -> DataFrame:
+    """The standing attempt per asset_pos with its crypto, attempt, status and body."""
     return standing_responses(responses).select("asset_pos", "crypto", "attempt", "status", "body")
 
 

@@ -139,6 +139,7 @@ def encode_snapshots(log: DataFrame) -> DataFrame:
 
 
 def message_fits(value: Column | str = "value", max_bytes: int = MAX_MESSAGE_BYTES) -> Column:
+    """True when a message is within the size cap, in bytes."""
     v = F.col(value) if isinstance(value, str) else value
     return F.octet_length(v) <= F.lit(max_bytes)
 

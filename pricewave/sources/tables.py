@@ -8,6 +8,7 @@ from pricewave.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a named table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

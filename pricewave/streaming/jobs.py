@@ -116,6 +116,7 @@ def start_decoded_snapshots(log: DataFrame, out: str, available_now: bool = True
 
 
 def stream_decoded_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable snapshot message decoded to one row per listed asset, continuously."""
     out = run_dir(spark, "stream_decoded_snapshots")
     _finish(start_decoded_snapshots(read_stream(spark, tables_dir, "snapshot_log"), out))
     return spark.read.parquet(f"{out}/assets")
@@ -176,6 +177,7 @@ def start_symbol_totals(log: DataFrame, tables_dir: str, out: str, available_now
 
 
 def stream_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's per-symbol totals for ranks 1 to 20, replaced per new snapshot message."""
     out = run_dir(spark, "stream_symbol_totals")
     _finish(start_symbol_totals(read_stream(spark, tables_dir, "snapshot_log"), tables_dir, out))
     return spark.read.parquet(f"{out}/totals")
