@@ -108,12 +108,17 @@ def clean_history(rows: DataFrame, index: DataFrame | None = None, index_rows: i
     """Typed clean rows with their asset's crypto_index.
 
     ``index`` defaults to one fitted on ``rows`` themselves; pass a saved index
-    to code assets as they were coded at training time.
+    to code assets as they were coded at training time. With a saved index of
+    known size n, assets it has not seen share the one extra code n.
     """
     if index is None:
         index, index_rows = fitted_index(rows)
     typed = typed_rows(rows)
-    coded = lookup_join(typed, index.select("crypto", "crypto_index"), "crypto", "inner", index_rows)
+    if index_rows is None:
+        coded = lookup_join(typed, index.select("crypto", "crypto_index"), "crypto", "inner")
+    else:
+        coded = lookup_join(typed, index.select("crypto", "crypto_index"), "crypto", "left", index_rows)
+        coded = coded.withColumn("crypto_index", F.coalesce("crypto_index", F.lit(float(index_rows))))
     return coded.select("crypto", "date", "priceUsd", "crypto_index", "timestamp")
 
 

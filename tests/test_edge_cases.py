@@ -377,3 +377,10 @@ def test_newest_usable_falls_back_past_broken_candidates(spark):
     assert picked == {0: 1, 1: 1}
     assert [r["offset"] for r in snapshots.newest_usable(log, 0, candidates=3).collect()] == [1]
     assert [r["id"] for r in snapshots.latest_snapshot(log).collect()] == ["b", "c"]
+
+
+def test_assets_unseen_by_a_saved_index_share_one_extra_code(spark):
+    saved = spark.createDataFrame([("a", 5, 0.0), ("b", 3, 1.0)], "crypto string, n_rows long, crypto_index double")
+    rows = price_rows(spark, {"a": [1.0], "b": [2.0], "new1": [3.0], "new2": [4.0]})
+    got = {r["crypto"]: r["crypto_index"] for r in C.clean_history(rows, saved, 2).collect()}
+    assert got == {"a": 0.0, "b": 1.0, "new1": 2.0, "new2": 2.0}
