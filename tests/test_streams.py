@@ -67,3 +67,22 @@ def test_clean_history_stream_quarantines_rejects(spark, tmp_path):
     assert clean == [("a", 1.5), ("b", 2.25)]
     rejects = sorted(r["reason"] for r in spark.read.parquet(f"{out}/rejects").collect())
     assert rejects == ["bad_date", "bad_price"]
+
+
+def test_stream_report_after_restart_equals_batch_report(spark, data_dir, tmp_path):
+    from pricewave.plans import market_jobs
+
+    tables = str(data_dir / "sf0.001")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    log = spark.read.schema(SNAPSHOT_LOG).parquet(f"{tables}/snapshot_log.parquet")
+    log.where("offset < 1").write.parquet(f"{src}/batch1")
+    S._finish(S.start_forecast_report(_stream(spark, f"{src}/*"), tables, out))
+    log.where("offset >= 1").write.parquet(f"{src}/batch2")
+    S._finish(S.start_forecast_report(_stream(spark, f"{src}/*"), tables, out))
+    from compare import diff
+
+    streamed = spark.read.parquet(f"{out}/report").collect()
+    batch = market_jobs.forecast_report(spark, tables).collect()
+    # Predictions agree to rounding: the batched matrix product may sum in another order.
+    problem = diff(streamed, batch)
+    assert not problem, problem
