@@ -528,6 +528,16 @@ f AS (SELECT w.crypto, m.horizon, (m.bias + list_dot_product(w.fx, m.weights)) *
 SELECT crypto, list(v ORDER BY horizon) AS yhat FROM f GROUP BY crypto
 """
 
+SCALED_SERVING_WINDOWS = f"""
+WITH p AS ({_positioned('recent_prices', 'crypto')}),
+s AS (SELECT * FROM p WHERE n >= 30 AND pos >= n - 30),
+r AS (SELECT min(crypto_index) AS l0, max(crypto_index) AS h0, min(timestamp) AS l1, max(timestamp) AS h1,
+             CAST(min(priceUsd) AS DOUBLE) AS l2, CAST(max(priceUsd) AS DOUBLE) AS h2 FROM s)
+SELECT s.crypto, list([{_scale('s.crypto_index', 'r.l0', 'r.h0')}, {_scale('s.timestamp', 'r.l1', 'r.h1')},
+                       {_scale('CAST(s.priceUsd AS DOUBLE)', 'r.l2', 'r.h2')}] ORDER BY s.pos) AS x
+FROM s, r GROUP BY s.crypto
+"""
+
 DAILY_REFRESHED_REPORT_ROWS = _report_rows(f"({REFRESHED_RECENT_TABLE})")
 
 ORACLES = {
@@ -593,5 +603,6 @@ ORACLES = {
     "scaled_mse": SCALED_TRAIN_LOSS,
     "forecast_with_training_ranges": TRAINING_RANGE_FORECASTS,
     "daily_refresh_and_forecast": DAILY_REFRESHED_REPORT_ROWS,
+    "scale_latest_windows": SCALED_SERVING_WINDOWS,
     "stream_symbol_totals": SYMBOL_METRIC_TOTALS,
 }
