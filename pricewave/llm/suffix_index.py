@@ -37,7 +37,7 @@ BATCHES = 2
 # Low bits of a sampling value that hold the position.
 POSITION_BITS = 28
 
-ENTRY = "key long, reach long, doc_id long, start int, windows int"
+ENTRY = "key long, reach long, doc_id long, start int, windows int, settled boolean"
 
 
 def sampled_suffixes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -68,16 +68,26 @@ def sampled_suffixes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
 
 
 def suffix_entries(docs: DataFrame) -> DataFrame:
-    """The sampled suffixes of all documents (doc_id, text)."""
+    """The sampled suffixes of all documents (doc_id, text).
+
+    Repeats among the texts that a task holds at once are settled there. They
+    get keys of their own, so that a passage found everywhere sends one entry
+    per block of text to its key instead of all of them.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, done = batch.column(0).to_numpy(), 0
             for flat, bounds in text_blocks(batch.column(1)):
                 key, reach, owner, start, windows = sampled_suffixes(flat, bounds)
-                columns = [key, reach, ids[owner + done], start.astype(np.int32), windows.astype(np.int32)]
+                doc_id = ids[owner + done]
+                by_place = np.lexsort((start, doc_id))
+                settled = np.ones(len(key), bool)
+                settled[by_place[np.unique((key ^ reach)[by_place], return_index=True)[1]]] = False
+                own = (doc_id * 0x5851F42D4C957F2D + start) * 0x14057B7EF767814F
+                columns = [np.where(settled, own, key), reach, doc_id, start.astype(np.int32), windows.astype(np.int32), settled]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in columns], ["key", "reach", "doc_id", "start", "windows"]
+                    [pa.array(c) for c in columns], ["key", "reach", "doc_id", "start", "windows", "settled"]
                 )
                 done += len(bounds) - 1
 
@@ -102,21 +112,21 @@ class SuffixIndex:
         all their windows occur earlier and false if they share a key with
         entries of another reach and need a closer look.
         """
-        batch = suffix_entries(docs).withColumn("new", F.lit(True))
+        batch = suffix_entries(docs)
         known = batch
         for _, level in self.levels:
-            known = known.union(level.withColumn("new", F.lit(False)))
+            known = known.union(level.withColumn("settled", F.lit(False)))
         same_reach = Window.partitionBy("key").orderBy("reach", "doc_id", "start")
         same_key = Window.partitionBy("key").orderBy("reach").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         scanned = (
             known.repartition("key")
-            .withColumn("repeated", F.coalesce(F.lag("reach").over(same_reach) == F.col("reach"), F.lit(False)))
+            .withColumn("repeated", F.col("settled") | F.coalesce(F.lag("reach").over(same_reach) == F.col("reach"), F.lit(False)))
             .withColumn("contested", F.first("reach").over(same_key) != F.last("reach").over(same_key))
         )
         found = scanned.where("repeated OR contested").select("key", "doc_id", "start", "windows", "repeated")
         found = stage(found, "matches")
         if keep:
-            self._insert(batch.drop("new"))
+            self._insert(batch.where("NOT settled").drop("settled"))
         return found
 
     def _insert(self, entries: DataFrame) -> None:
