@@ -133,7 +133,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
 
     schema = T.StructType([sample.schema["doc_id"], T.StructField("label", T.DoubleType()), T.StructField("features", T.ArrayType(T.IntegerType()))])
     fitted = sample.mapInArrow(extract, schema).toPandas().sort_values("doc_id")
-    return QualityModel.fit([np.asarray(x, np.int64) for x in fitted["features"]], fitted["label"].to_numpy(np.float64), share)
+    return QualityModel.fit([np.asarray(x, np.int32) for x in fitted["features"]], fitted["label"].to_numpy(np.float64), share)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

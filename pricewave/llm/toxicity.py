@@ -35,11 +35,13 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "elderly", "young"),
 )
 # Labelled documents of each class that the model is fitted to.
-TRAINING_DOCUMENTS = 4_000
+TRAINING_DOCUMENTS = 2_500
 # Features kept for the fit: those whose frequency differs most between the classes.
-SELECTED_FEATURES = 2_000
+SELECTED_FEATURES = 1_000
 # Deviations from equal frequency below this are noise.
 LEAST_DEVIATION = 4.0
+# Rows that enter a Newton step at once.
+BLOCK_ROWS = 512
 RIDGE = 0.3
 COUNTERFACTUAL_WEIGHT = 50.0
 THRESHOLD = 0.5
@@ -68,12 +70,15 @@ def fit_logistic(
     penalty[-1, -1] = 1e-6
     if len(changes):
         penalty[:-1, :-1] += counterfactual_weight * len(labels) / len(changes) * (changes.T @ changes)
-    x = np.column_stack([x, np.ones(len(x), x.dtype)])
-    beta = np.zeros(x.shape[1])
+    beta = np.zeros(x.shape[1] + 1)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        gradient = x.T @ (row_weight * (p - labels)) + penalty @ beta
-        hessian = (x * (row_weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + penalty
+        gradient, hessian = penalty @ beta, penalty.copy()
+        for first in range(0, len(x), BLOCK_ROWS):
+            some = slice(first, first + BLOCK_ROWS)
+            rows = np.column_stack([x[some], np.ones(len(x[some]))])
+            p = 1 / (1 + np.exp(-np.clip(rows @ beta, -30, 30)))
+            gradient += rows.T @ (row_weight[some] * (p - labels[some]))
+            hessian += (rows * (row_weight[some] * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ rows
         step = np.linalg.solve(hessian, gradient)
         beta -= step * min(1.0, 4.0 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-5:
@@ -112,7 +117,7 @@ class ToxicityModel:
         column[chosen] = np.arange(len(chosen))
 
         def dense(some: list[np.ndarray]) -> np.ndarray:
-            x = np.zeros((len(some), len(chosen)), np.float32)
+            x = np.zeros((len(some), len(chosen)), np.int8)
             for i, row in enumerate(some):
                 at = column[row]
                 x[i, at[at >= 0]] = 1
@@ -166,11 +171,11 @@ def train_toxicity_model(
     schema = T.StructType([sample.schema["doc_id"], *[T.StructField(*f) for f in fields]])
     fitted = sample.mapInArrow(extract, schema).toPandas().sort_values("doc_id")
     pairs = [
-        (np.asarray(a, np.int64), np.asarray(b, np.int64))
+        (np.asarray(a, np.int32), np.asarray(b, np.int32))
         for named, swapped in zip(fitted["named"], fitted["swapped"], strict=True)
         for a, b in zip(named, swapped, strict=True)
     ]
-    rows = [np.asarray(x, np.int64) for x in fitted["features"]]
+    rows = [np.asarray(x, np.int32) for x in fitted["features"]]
     return ToxicityModel.fit(rows, fitted["label"].to_numpy(np.float64), pairs, share, counterfactual_weight)
 
 
