@@ -44,6 +44,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/pricewave/{job}/{uuid.uuid4().hex}"
 
 
+def published_dir(spark: SparkSession, name: str) -> str:
+    """The fixed place of a published table, the same for every session that shares spark.checkpoint.dir."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/pricewave/published/{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

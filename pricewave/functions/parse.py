@@ -75,3 +75,20 @@ def hash_bucket(*parts: Column | str, modulus: int = 100) -> Column:
     """
     digest = F.md5(F.concat_ws("|", *[_col(p) for p in parts]))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % F.lit(modulus)
+
+
+def json_is_object(text: Column | str) -> Column:
+    """True when the whole text is one JSON object; text after its closing brace doesn't count as JSON."""
+    v = _col(text)
+    alone = F.size(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.json_object_keys(v).isNotNull() & alone, F.lit(False))
+
+
+def json_data(text: Column | str) -> Column:
+    """The elements of a JSON object's data array, each as JSON text; null without such an array.
+
+    JSON numbers are quoted first, so they keep their literal text. Elements are
+    read as text, so one odd element doesn't spoil the others.
+    """
+    v = _col(text)
+    return F.when(json_is_object(v), F.from_json(quote_json_numbers(v), "data array<string>")["data"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import epoch_seconds, instant_is_valid, price_is_readable, price_value
@@ -13,9 +13,6 @@ from pricewave.operators.ordering import dense_index
 
 DEFAULT_AS_OF = "2026-12-01T00:00:00Z"
 
-# Asset tables up to this size are numbered in a single task (a proven small sort).
-SMALL_INDEX_ROWS = 1_000_000
-
 
 def _epoch_ms(instant: str | datetime) -> int:
     if isinstance(instant, str):
@@ -85,23 +82,15 @@ def index_assets(rows: DataFrame) -> DataFrame:
     return index_assets_from_counts(_asset_counts(rows))
 
 
-def index_assets_from_counts(counts: DataFrame, n_assets: int | None = None) -> DataFrame:
-    """Code assets from a (crypto, n_rows) table: most rows first, ties by id.
-
-    When the table is known to hold at most ``SMALL_INDEX_ROWS`` assets, one
-    task numbers it with a window; otherwise the numbering is distributed.
-    """
-    order = [F.col("n_rows").desc(), F.col("crypto").asc()]
-    if n_assets is not None and n_assets <= SMALL_INDEX_ROWS:
-        coded = F.row_number().over(Window.orderBy(*order)) - 1
-        return counts.select("crypto", "n_rows", coded.cast("double").alias("crypto_index"))
-    return dense_index(counts, order, "crypto_index")
+def index_assets_from_counts(counts: DataFrame) -> DataFrame:
+    """Code assets from a (crypto, n_rows) table: most rows first, ties by id."""
+    return dense_index(counts, [F.col("n_rows").desc(), F.col("crypto").asc()], "crypto_index")
 
 
 def fitted_index(rows: DataFrame) -> tuple[DataFrame, int]:
     """The asset index, its counts staged in the shared folder, with its row count."""
     counts, n_assets = materialize(_asset_counts(rows), "asset_counts")
-    return index_assets_from_counts(counts, n_assets), n_assets
+    return index_assets_from_counts(counts), n_assets
 
 
 def clean_history(rows: DataFrame, index: DataFrame | None = None, index_rows: int | None = None) -> DataFrame:
@@ -109,16 +98,15 @@ def clean_history(rows: DataFrame, index: DataFrame | None = None, index_rows: i
 
     ``index`` defaults to one fitted on ``rows`` themselves; pass a saved index
     to code assets as they were coded at training time. With a saved index of
-    known size n, assets it has not seen share the one extra code n.
+    n assets, those it has not seen share the one extra code n. ``index_rows``
+    is n if the caller knows it; otherwise the index is counted.
     """
     if index is None:
         index, index_rows = fitted_index(rows)
-    typed = typed_rows(rows)
-    if index_rows is None:
-        coded = lookup_join(typed, index.select("crypto", "crypto_index"), "crypto", "inner")
-    else:
-        coded = lookup_join(typed, index.select("crypto", "crypto_index"), "crypto", "left", index_rows)
-        coded = coded.withColumn("crypto_index", F.coalesce("crypto_index", F.lit(float(index_rows))))
+    elif index_rows is None:
+        index_rows = index.count()
+    coded = lookup_join(typed_rows(rows), index.select("crypto", "crypto_index"), "crypto", "left", index_rows)
+    coded = coded.withColumn("crypto_index", F.coalesce("crypto_index", F.lit(float(index_rows))))
     return coded.select("crypto", "date", "priceUsd", "crypto_index", "timestamp")
 
 

@@ -12,6 +12,8 @@ in one task:
 3. A span table, one row per (partition, group) touched, holds each span's
    first local number and row count. It has at most partitions + groups - 1
    rows. A running sum over it gives every span's offset within its group.
+   The numbered rows are written once and both sides read that copy: a second
+   range partitioning could draw other bounds.
 4. Offsets are joined back by (partition, group). The join is a broadcast
    when the span table is provably small, and a balanced shuffle join
    otherwise (no (partition, group) key holds more than one partition's rows).
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.config import partitions_for
+from pricewave.operators.joins import stage
 
 # Spans at or below this many rows are broadcast to every task.
 BROADCAST_SPAN_ROWS = 2_000_000
@@ -41,9 +44,10 @@ def _ordered_layout(
     # Remaining columns break ties, so the numbering is the same on recompute.
     extra = [F.col(c).asc() for c in df.columns if c not in group_cols]
     ranged = df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*(keys + extra))
-    return ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+    numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))
     )
+    return stage(numbered, "ordered")
 
 
 def number_rows(

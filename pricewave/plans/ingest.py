@@ -4,27 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pricewave.config import run_dir
 from pricewave.operators.clean import DEFAULT_AS_OF, lookback
+from pricewave.schemas import PRICE_ROWS
 from pricewave.sources.feed import bounded_entries, failed_responses
-from pricewave.sources.sinks import write_history
+from pricewave.sources.sinks import EmptyResult, publish, write_history
+from pricewave.sources.tables import read_history
 
 
-def refresh_history(responses: DataFrame, out_dir: str, on_error: str = "skip") -> DataFrame:
-    """Rebuild a price table from the responses and write it under ``out_dir``.
+def refresh_history(responses: DataFrame, place: str, on_error: str = "skip") -> DataFrame:
+    """Rebuild a price table from the responses and publish it at ``place``.
 
     The retry per asset is resolved, failed responses are quarantined with
     asset and reason beside the table, and only entries inside each request's
     [start_ms, end_ms) are kept. ``stop`` keeps only assets listed before the
-    first failure. An empty result is never written.
+    first failure. An empty result leaves the published table alone and is
+    returned as no rows.
     """
+    spark = responses.sparkSession
     if on_error == "skip":
         failed_responses(responses).select("asset_pos", "crypto", "attempt", "status", "reason").write.mode(
             "errorifexists"
-        ).parquet(f"{out_dir}/quarantine")
+        ).parquet(f"{run_dir(spark, 'refresh_history')}/quarantine")
     entries = bounded_entries(responses, on_error)
-    return write_history(entries, f"{out_dir}/prices")
+    try:
+        return read_history(spark, publish(spark, place, lambda path: write_history(entries, path)))
+    except EmptyResult:
+        return spark.createDataFrame([], PRICE_ROWS)
 
 
-def refresh_long_history(history: DataFrame, out_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 3650) -> DataFrame:
-    """Keep the last ``days`` of the long history and rewrite it under ``out_dir``."""
-    return write_history(lookback(history, as_of, days), f"{out_dir}/prices")
+def refresh_long_history(history: DataFrame, place: str, as_of: str = DEFAULT_AS_OF, days: int = 3650) -> DataFrame:
+    """Keep the last ``days`` of the long history and publish it at ``place``."""
+    kept, spark = lookback(history, as_of, days), history.sparkSession
+    return read_history(spark, publish(spark, place, lambda path: write_history(kept, path)))

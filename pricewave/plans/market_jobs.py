@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewave.config import run_dir
+from pricewave.config import published_dir, run_dir
 from pricewave.operators import clean as C
 from pricewave.operators import metrics as M
 from pricewave.operators import report as R
@@ -49,9 +49,9 @@ def asset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.asset_catalog(_t(spark, tables_dir, "snapshot_log"))
 
 
-def limit_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 2,000 listed assets of the history requests."""
-    return feed.limit_assets(_t(spark, tables_dir, "history_responses"))
+def limit_assets(spark: SparkSession, tables_dir: str, n: int = feed.MAX_ASSETS) -> DataFrame:
+    """The first ``n`` listed assets of the history requests."""
+    return feed.limit_assets(_t(spark, tables_dir, "history_responses"), n)
 
 
 def resolve_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,26 +83,26 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_recent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the 31-day table from the responses, skipping failed assets."""
     responses = _t(spark, tables_dir, "history_responses")
-    return ingest.refresh_history(responses, run_dir(spark, "refresh_recent_history"), "skip")
+    return ingest.refresh_history(responses, published_dir(spark, "recent_prices"), "skip")
 
 
 def refresh_recent_history_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the 31-day table, ending at the first failed asset."""
     responses = _t(spark, tables_dir, "history_responses")
-    return ingest.refresh_history(responses, run_dir(spark, "refresh_recent_history_stop"), "stop")
+    return ingest.refresh_history(responses, published_dir(spark, "recent_prices"), "stop")
 
 
 # ----------------------------------------------------------- price tables
 
 
-def lookback_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last 3,650 days of the long history."""
-    return C.lookback(_t(spark, tables_dir, "price_history"), days=3650)
+def lookback_long(spark: SparkSession, tables_dir: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """The last 3,650 days of the long history before ``as_of``."""
+    return C.lookback(_t(spark, tables_dir, "price_history"), as_of, days=3650)
 
 
-def lookback_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The last 31 days of the long history."""
-    return C.lookback(_t(spark, tables_dir, "price_history"), days=31)
+def lookback_recent(spark: SparkSession, tables_dir: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
+    """The last 31 days of the long history before ``as_of``."""
+    return C.lookback(_t(spark, tables_dir, "price_history"), as_of, days=31)
 
 
 def history_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,9 +168,9 @@ def price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.price_range(C.typed_rows(_t(spark, tables_dir, "recent_prices")))
 
 
-def require_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assets of the 31-day table with at least 30 clean rows."""
-    return C.require_history(C.typed_rows(_t(spark, tables_dir, "recent_prices")))
+def require_history(spark: SparkSession, tables_dir: str, min_rows: int = N_IN) -> DataFrame:
+    """Assets of the 31-day table with at least ``min_rows`` clean rows."""
+    return C.require_history(C.typed_rows(_t(spark, tables_dir, "recent_prices")), min_rows)
 
 
 def sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,9 +216,9 @@ def split_training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.split_samples(training.split_series(_t(spark, tables_dir, "price_history")))
 
 
-def time_split_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def time_split_samples(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
     """Train and test samples split by a date cutoff."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"), by="time")
+    series = training.split_series(_t(spark, tables_dir, "price_history"), by="time", cutoff=cutoff)
     return training.split_samples(series)
 
 
@@ -335,14 +335,14 @@ def enrich_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV and read back with declared types."""
-    path = f"{run_dir(spark, 'write_report_csv')}/report"
-    sinks.write_report_csv(_report(spark, tables_dir), path)
+    report = _report(spark, tables_dir)
+    path = sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
     return sinks.read_report_csv(spark, path)
 
 
-def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report rows ranked 20 or better."""
-    return R.top_ranked(_report(spark, tables_dir))
+def top_ranked(spark: SparkSession, tables_dir: str, max_rank: int = 20) -> DataFrame:
+    """Report rows ranked ``max_rank`` or better."""
+    return R.top_ranked(_report(spark, tables_dir), max_rank)
 
 
 def select_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,9 +350,9 @@ def select_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.select_metric(_report(spark, tables_dir))
 
 
-def metric_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total live price per symbol over the top-20 report rows."""
-    return R.metric_by_symbol(_report(spark, tables_dir), "priceUsd")
+def metric_by_symbol(spark: SparkSession, tables_dir: str, metric: str = "priceUsd") -> DataFrame:
+    """Total of one metric per symbol over the top-20 report rows."""
+    return R.metric_by_symbol(_report(spark, tables_dir), metric)
 
 
 def dashboard_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,17 +360,17 @@ def dashboard_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.symbol_totals(_report(spark, tables_dir))
 
 
-def report_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first twelve report rows in feed order."""
-    return R.report_page(_report(spark, tables_dir, keep_pos=True), 0, 12)
+def report_page(spark: SparkSession, tables_dir: str, page: int = 0) -> DataFrame:
+    """One page of twelve report rows in feed order."""
+    return R.report_page(_report(spark, tables_dir, keep_pos=True), page, 12)
 
 
 def daily_refresh_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the 31-day table from the responses, then write and return the report."""
-    out = run_dir(spark, "daily_refresh_and_forecast")
-    recent = ingest.refresh_history(_t(spark, tables_dir, "history_responses"), f"{out}/recent", "skip")
+    responses = _t(spark, tables_dir, "history_responses")
+    recent = ingest.refresh_history(responses, published_dir(spark, "recent_prices"), "skip")
     report = stage(_report(spark, tables_dir, recent=recent), "daily_report")
-    sinks.write_report_csv(report, f"{out}/report")
+    sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
     return report
 
 
@@ -394,8 +394,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_refresh_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the 3,650-day table, retrain on it and report mean RMSE per split."""
-    out = run_dir(spark, "weekly_refresh_and_retrain")
-    long = ingest.refresh_long_history(_t(spark, tables_dir, "price_history"), out)
+    long = ingest.refresh_long_history(_t(spark, tables_dir, "price_history"), published_dir(spark, "price_history"))
     series, loaded = _train_and_save(spark, long, "weekly_refresh_and_retrain")
     return training.evaluate(series, loaded)
 
@@ -497,7 +496,7 @@ def latest_snapshot_per_partition(spark: SparkSession, tables_dir: str) -> DataF
 
 def encode_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable messages re-encoded with exactly the twelve asset fields, appended to a log."""
-    encoded = snapshots.encode_snapshots(_t(spark, tables_dir, "snapshot_log"))
-    log_dir = run_dir(spark, "encode_snapshots")
-    snapshots.publish_snapshots(encoded, log_dir)
-    return spark.read.parquet(f"{log_dir}/messages")
+    encoded = stage(snapshots.encode_snapshots(_t(spark, tables_dir, "snapshot_log")), "encoded")
+    # The log takes messages under the size cap; the result holds them all.
+    snapshots.publish_snapshots(encoded, run_dir(spark, "encode_snapshots"))
+    return encoded

@@ -105,7 +105,6 @@ N_IN = 30
 N_OUT = 30
 
 SNAPSHOT_ASSET = T.StructType([T.StructField(f, T.StringType()) for f in ASSET_FIELDS])
-SNAPSHOT_DOCUMENT = T.StructType([T.StructField("data", T.ArrayType(SNAPSHOT_ASSET))])
 
 FEED_ENTRY = T.StructType(
     [
@@ -114,4 +113,3 @@ FEED_ENTRY = T.StructType(
         T.StructField("date", T.StringType()),
     ]
 )
-FEED_DOCUMENT = T.StructType([T.StructField("data", T.ArrayType(FEED_ENTRY))])

@@ -13,8 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewave.functions.parse import quote_json_numbers
-from pricewave.schemas import FEED_DOCUMENT
+from pricewave.functions.parse import json_data, json_is_object
+from pricewave.schemas import FEED_ENTRY
 
 MAX_ASSETS = 2000
 
@@ -37,7 +37,7 @@ def resolve_retries(responses: DataFrame) -> DataFrame:
 
 
 def _entries(body: Column) -> Column:
-    return F.from_json(quote_json_numbers(body), FEED_DOCUMENT)["data"]
+    return F.transform(json_data(body), lambda entry: F.from_json(entry, FEED_ENTRY))
 
 
 def failure_reason(body: Column | str = "body") -> Column:
@@ -46,12 +46,11 @@ def failure_reason(body: Column | str = "body") -> Column:
     Truncated text and HTML are not JSON objects; an empty data array is usable.
     """
     b = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(b)
     return (
         F.when(b.isNull(), "null_body")
-        .when(keys.isNull(), "not_json")
-        .when(F.array_contains(keys, "error"), "error")
-        .when(_entries(b).isNull(), "no_data")
+        .when(~json_is_object(b), "not_json")
+        .when(F.array_contains(F.json_object_keys(b), "error"), "error")
+        .when(json_data(b).isNull(), "no_data")
     )
 
 
@@ -135,18 +134,19 @@ _KIND = (
 def infer_feed_schema(responses: DataFrame) -> DataFrame:
     """Field names and JSON kinds of the entries of usable responses, with counts.
 
-    Bodies are parsed into variants, so each value keeps its JSON kind
-    (string, number, boolean, null, object or array).
+    Field values are parsed into variants, so each keeps its JSON kind
+    (string, number, boolean, null, object or array). A field that an entry
+    repeats counts once per kind.
     """
-    usable = usable_responses(responses)
-    elems = usable.select(
-        F.explode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")).alias("e")
+    elements = usable_responses(responses).select(
+        F.explode(F.from_json("body", "data array<string>")["data"]).alias("e")
     )
-    fields = elems.select(
-        F.explode(F.try_variant_get("e", "$", "map<string,variant>")).alias("field", "v")
+    kind = _KIND.replace("k", "schema_of_variant(x.value)")
+    fields = F.expr(
+        f"array_distinct(transform(map_entries(from_json(e, 'map<string,variant>')), "
+        f"x -> struct(x.key AS field, {kind} AS kind)))"
     )
-    kinds = fields.select("field", F.expr(_KIND.replace("k", "schema_of_variant(v)")).alias("kind"))
-    return kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
+    return elements.select(F.inline(fields)).groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
 # ----------------------------------------------------------------- fetching

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,25 @@ def write_history(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(PRICE_ROWS).parquet(path)
 
 
+def publish(spark: SparkSession, place: str, write: Callable[[str], object]) -> str:
+    """Replace what is published at ``place``: write a new version, then make it the current one.
+
+    Readers see the old version until the new one is complete, and a failed
+    run changes nothing. Returns the new version's folder.
+    """
+    version = uuid.uuid4().hex
+    write(f"{place}/{version}")
+    entry = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(f"{place}/versions")
+    return f"{place}/{version}"
+
+
+def published(spark: SparkSession, place: str) -> str:
+    """The folder of the version published last at ``place``."""
+    newest = spark.read.parquet(f"{place}/versions").agg(F.max_by("version", "published_at")).first()[0]
+    return f"{place}/{newest}"
+
+
 def merge_recent(history: DataFrame, recent: DataFrame, recent_rows: int | None = None) -> DataFrame:
     """Upsert recent rows into the long history by (crypto, date).
 
@@ -73,7 +95,7 @@ def write_report_csv(report: DataFrame, path: str, mode: str = "errorifexists")
         *ASSET_FIELDS,
         *[F.col(p).alias(h) for p, h in zip(PREDICTION_COLUMNS, CSV_PREDICTION_HEADERS)],
     )
-    renamed.coalesce(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    renamed.repartition(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewave.functions.parse import quote_json_numbers
-from pricewave.schemas import ASSET_FIELDS, SNAPSHOT_DOCUMENT
+from pricewave.functions.parse import json_data
+from pricewave.schemas import ASSET_FIELDS, SNAPSHOT_ASSET
 
 # Producer-side cap on one message's size, in bytes.
 MAX_MESSAGE_BYTES = 10_000_000
@@ -19,17 +19,15 @@ MAX_MESSAGE_BYTES = 10_000_000
 def parsed_data(value: Column | str = "value") -> Column:
     """The data array of a message as structs of the 12 asset fields, all text.
 
-    JSON numbers keep their literal text; extra fields are ignored.
+    JSON numbers keep their literal text; extra fields are ignored, and an
+    element that is not an object has only null fields.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(quote_json_numbers(v), SNAPSHOT_DOCUMENT)["data"]
+    return F.transform(json_data(value), lambda asset: F.from_json(asset, SNAPSHOT_ASSET))
 
 
 def is_usable(value: Column | str = "value") -> Column:
     """True when the value parses as a JSON object whose data is a non-empty array."""
-    v = F.col(value) if isinstance(value, str) else value
-    data = parsed_data(v)
-    return F.coalesce(F.json_object_keys(v).isNotNull() & (F.size(data) > 0), F.lit(False))
+    return F.coalesce(F.size(json_data(value)) > 0, F.lit(False))
 
 
 def usable_messages(log: DataFrame) -> DataFrame:
@@ -184,8 +182,10 @@ def kafka_log(
     )
 
 
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, max_bytes: int = MAX_MESSAGE_BYTES) -> None:
-    """Append unkeyed messages under the size cap to a Kafka topic (batch write)."""
+def publish_to_kafka(
+    messages: DataFrame, bootstrap_servers: str, topic: str, max_bytes: int = MAX_MESSAGE_BYTES
+) -> DataFrame:
+    """Append unkeyed messages under the size cap to a Kafka topic and return the oversize ones (batch write)."""
     (
         messages.where(message_fits("value", max_bytes))
         .select(F.col("value").cast("string").alias("value"))
@@ -195,3 +195,4 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, ma
         .option("topic", topic)
         .save()
     )
+    return messages.where(~message_fits("value", max_bytes))

@@ -24,7 +24,7 @@ JOBS = ["index_assets", "sort_history", "series_positions", "split_training_samp
 @pytest.fixture
 def large_paths(spark, monkeypatch):
     for module, name in [(ordering_ops, "BROADCAST_SPAN_ROWS"), (join_ops, "BROADCAST_ROWS"),
-                         (clean_ops, "SMALL_INDEX_ROWS"), (report_ops, "BROADCAST_ROWS"),
+                         (report_ops, "BROADCAST_ROWS"),
                          (sink_ops, "BROADCAST_ROWS")]:
         monkeypatch.setattr(module, name, 0)
     saved = {k: spark.conf.get(k) for k in ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions"]}
