@@ -31,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that also occur earlier; a character cut in half becomes U+FFFD."""
-    cut = remove_repeats(docs).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return docs.drop("text", "n_chars").join(cut, "doc_id").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    cut = remove_repeats(docs).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

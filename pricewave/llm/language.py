@@ -80,7 +80,11 @@ class ContextTrees:
         children, bits, escapes = [], [], []
         contexts = np.zeros(1, np.int64)
         for k in range(ORDER + 1):
-            strings, at = np.unique(grams & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            mask = (1 << 8 * (k + 1)) - 1
+            # Strings that only precede others, such as the pads before a text, are contexts too.
+            strings = np.union1d(grams & mask, grams >> 8 & mask if k < ORDER else [])
+            strings = strings.astype(np.int64)
+            at = np.searchsorted(strings, grams & mask)
             counts = np.zeros((len(strings), len(languages)))
             np.add.at(counts, (at, column), weight)
             # ``contexts`` are the strings of k bytes that may have children.

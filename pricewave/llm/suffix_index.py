@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricewave.llm.ngram_features import byte_hashes
 from pricewave.llm.text_arrays import flat_bytes, text_blocks
@@ -179,14 +180,15 @@ def _repeated_windows(texts: DataFrame, contested: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "doc_id long, first long, last long")
 
 
-def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Merge each document's spans and cut them out of its bytes."""
+def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Merge each document's spans and cut them out of its bytes; ``kept`` takes the place of the text."""
+    others = [c for c in docs.columns if c not in ("text", "n_bytes", "removed", "kept")]
     by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept, sizes = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2), strict=True):
+            for text, found in zip(batch.column(0), batch.column(1), strict=True):
                 data = (text.as_py() or "").encode()
                 merged: list[list[int]] = []
                 for span in sorted((s["first"], s["last"]) for s in found.as_py() or []):
@@ -199,22 +201,28 @@ def _cut(texts: DataFrame, spans: DataFrame) -> DataFrame:
                 removed.append([{"first": a, "last": b} for a, b in merged])
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             spans_type = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(removed, spans_type), pa.array(kept, pa.binary())]
+            names = [*others, "n_bytes", "removed", "kept"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *columns], names)
 
-    joined = texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, removed array<struct<first: long, last: long>>, kept binary")
+    span = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+    added = [("n_bytes", T.LongType()), ("removed", T.ArrayType(span)), ("kept", T.BinaryType())]
+    schema = T.StructType(docs.select(others).schema.fields + [T.StructField(*column) for column in added])
+    found = by_doc.select(F.col("doc_id").alias("_doc_id"), F.col("spans").alias("_spans"))
+    joined = docs.join(found, F.col("doc_id") == F.col("_doc_id"), "left")
+    return joined.select("text", "_spans", *others).mapInArrow(cut, schema)
 
 
 def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """One row per document: doc_id, n_bytes, removed (merged byte spans) and kept (the remaining bytes).
+    """Replace each text by n_bytes, removed (merged byte spans) and kept (the remaining bytes).
 
     ``docs`` has a unique long doc_id and text. A byte is removed when a
     100-byte string that covers it also starts earlier: in a document with a
     smaller doc_id, or earlier in the same one. Strings are judged on the
     input, overlaps count, and no match crosses documents. Null texts are
     empty. Cuts can split a character, so ``kept`` is binary. An empty table
-    gives an empty table; extra columns are ignored.
+    gives an empty table. Other columns stay, except those named like the new
+    ones.
     """
     texts = docs.select("doc_id", "text")
     cuts = texts.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
@@ -236,12 +244,12 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         (F.col("start") + F.col("windows") + MATCH_BYTES - 1).cast("long").alias("last"),
     )
     partly = _repeated_windows(texts, matches.where("NOT repeated"))
-    return _cut(texts, whole.union(partly))
+    return _cut(docs, whole.union(partly))
 
 
 def removal_digest(docs: DataFrame) -> DataFrame:
     """Per document: bytes, removed bytes, removed runs and the SHA-256 of what is left."""
-    return remove_repeats(docs).select(
+    return remove_repeats(docs.select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
