@@ -25,20 +25,25 @@ def attach_forecasts(assets: DataFrame, forecasts: DataFrame, forecast_rows: int
     return lookup_join(assets, per_asset, "crypto", "left", forecast_rows)
 
 
-def enrich_snapshot(snapshot: DataFrame, forecasts: DataFrame, forecast_rows: int | None = None) -> DataFrame:
-    """Left-join snapshot assets to horizon forecasts on id = crypto; every element stays."""
+def enrich_snapshot(
+    snapshot: DataFrame, forecasts: DataFrame, forecast_rows: int | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Left-join snapshot assets to horizon forecasts on id = crypto; every element stays, with its ``keep`` columns."""
     per_asset = forecasts.select(F.col("crypto").alias("_fid"), *FORECAST_COLUMNS)
     if forecast_rows is not None and forecast_rows <= BROADCAST_ROWS:
         per_asset = F.broadcast(per_asset)
     joined = snapshot.join(per_asset, F.col("id") == F.col("_fid"), "left")
-    return joined.select("asset_pos", *ASSET_FIELDS, *FORECAST_COLUMNS)
+    return joined.select(*keep, "asset_pos", *ASSET_FIELDS, *FORECAST_COLUMNS)
 
 
-def forecast_report(enriched: DataFrame, mode: str = "add", keep_pos: bool = False) -> DataFrame:
+def forecast_report(
+    enriched: DataFrame, mode: str = "add", keep_pos: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The 16-column report: twelve snapshot fields and four predictions.
 
     ``add`` states each prediction as live price plus forecast, the
-    report's classic form; ``level`` gives the forecast price itself.
+    report's classic form; ``level`` gives the forecast price itself. The
+    ``keep`` columns come first.
     """
     live = F.col("priceUsd").try_cast("double")
     preds = []
@@ -50,7 +55,7 @@ def forecast_report(enriched: DataFrame, mode: str = "add", keep_pos: bool = Fal
         else:
             raise ValueError("mode must be 'add' or 'level'")
     lead = [F.col("asset_pos").alias("pos")] if keep_pos else []
-    return enriched.select(*lead, *ASSET_FIELDS, *preds)
+    return enriched.select(*keep, *lead, *ASSET_FIELDS, *preds)
 
 
 def _rank_int():

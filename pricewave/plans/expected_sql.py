@@ -540,7 +540,83 @@ FROM s, r GROUP BY s.crypto
 
 DAILY_REFRESHED_REPORT_ROWS = _report_rows(f"({REFRESHED_RECENT_TABLE})")
 
+DAILY_CLOSES = f"""
+WITH held AS (
+  SELECT crypto, CAST(date[1:10] AS DATE) AS day, last(priceUsd ORDER BY date, priceUsd) AS close, count(*) AS n
+  FROM ({_typed('price_history')}) GROUP BY 1, 2),
+days AS (
+  SELECT crypto, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM held GROUP BY crypto)
+SELECT crypto, day, last_value(close IGNORE NULLS) OVER (PARTITION BY crypto ORDER BY day) AS close,
+       coalesce(n, 0) AS n_rows
+FROM days LEFT JOIN held USING (crypto, day)
+"""
+
+RISK_PROFILES = f"""
+WITH c AS (SELECT crypto, day, CAST(close AS DOUBLE) AS close FROM ({DAILY_CLOSES}) WHERE close > 0),
+m AS (SELECT *, close / lag(close) OVER (PARTITION BY crypto ORDER BY day) - 1 AS r,
+             max(close) OVER (PARTITION BY crypto ORDER BY day) AS peak FROM c)
+SELECT crypto, count(*) AS n_days, stddev_samp(r) AS volatility,
+       last(close ORDER BY day) / first(close ORDER BY day) - 1 AS total_return,
+       max((peak - close) / peak) AS max_drawdown
+FROM m GROUP BY crypto HAVING count(*) >= 2
+"""
+
+LONG_HISTORY_GAPS = f"""
+WITH held AS (
+  SELECT DISTINCT crypto, CAST(date[1:10] AS DATE) AS day FROM ({_typed('price_history')})
+  WHERE CAST(date[1:10] AS DATE) >= DATE '2026-12-01' - 3650 AND CAST(date[1:10] AS DATE) < DATE '2026-12-01'),
+spans AS (
+  SELECT a.crypto, coalesce(min(day), DATE '2026-12-01' - 3650) AS lo
+  FROM (SELECT DISTINCT crypto FROM price_history) a LEFT JOIN held USING (crypto) GROUP BY a.crypto),
+days AS (
+  SELECT crypto, CAST(unnest(generate_series(lo, DATE '2026-11-30', INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+missing AS (
+  SELECT crypto, day, day - CAST(row_number() OVER (PARTITION BY crypto ORDER BY day) AS INTEGER) AS run
+  FROM days ANTI JOIN held USING (crypto, day))
+SELECT crypto, epoch_ms(CAST(min(day) AS TIMESTAMP)) AS start_ms,
+       epoch_ms(CAST(max(day) + 1 AS TIMESTAMP)) AS end_ms, count(*) AS n_days
+FROM missing GROUP BY crypto, run
+"""
+
+FORECAST_TRACK_RECORD = f"""
+WITH r AS (
+  SELECT DISTINCT id, snapshot_offset AS o, snapshot_at AS t, pred_1_day, pred_3_days, pred_1_week, pred_1_month,
+         CASE WHEN {_PRICE_OK.format(p='priceUsd')} THEN TRY_CAST(trim(priceUsd) AS DOUBLE) END AS live
+  FROM published_reports),
+f AS (
+  SELECT id, o, t, live, 1 AS horizon, pred_1_day AS p FROM r
+  UNION ALL SELECT id, o, t, live, 3, pred_3_days FROM r
+  UNION ALL SELECT id, o, t, live, 7, pred_1_week FROM r
+  UNION ALL SELECT id, o, t, live, 30, pred_1_month FROM r),
+scored AS (
+  SELECT f.*, a.live AS actual
+  FROM f JOIN r a ON a.id = f.id AND a.live IS NOT NULL AND epoch_us(a.t) >= epoch_us(f.t) + f.horizon * 86400000000
+  WHERE f.live IS NOT NULL AND f.p IS NOT NULL AND NOT isnan(f.p)
+  QUALIFY row_number() OVER (PARTITION BY f.id, f.o, f.t, f.horizon ORDER BY a.t, a.o) = 1)
+SELECT id, horizon, count(*) AS n, avg(abs(p - actual)) AS mae, avg(abs(live - actual)) AS naive_mae
+FROM scored GROUP BY id, horizon
+"""
+
+ALL_REPORTS = f"""
+SELECT snapshot_offset, snapshot_at, {ASSET_FIELDS_SQL}, pred_1_day, pred_3_days, pred_1_week, pred_1_month
+FROM published_reports
+UNION ALL
+SELECT "offset", timestamp, {ASSET_FIELDS_SQL}, TRY_CAST(priceUsd AS DOUBLE) + day_1,
+       TRY_CAST(priceUsd AS DOUBLE) + days_3, TRY_CAST(priceUsd AS DOUBLE) + week_1,
+       TRY_CAST(priceUsd AS DOUBLE) + month_1
+FROM ({DECODED_MESSAGES}) a JOIN (SELECT partition, "offset", timestamp FROM snapshot_log) USING (partition, "offset")
+LEFT JOIN ({RECENT_FORECASTS}) f ON a.id = f.crypto
+WHERE partition = 0 AND ("offset", timestamp) NOT IN (SELECT (snapshot_offset, snapshot_at) FROM published_reports)
+"""
+
 ORACLES = {
+    "daily_price_series": DAILY_CLOSES,
+    "asset_risk_profile": RISK_PROFILES,
+    "history_backfill_requests": LONG_HISTORY_GAPS,
+    "forecast_track_record": FORECAST_TRACK_RECORD,
+    "report_history": ALL_REPORTS,
+    "stream_recent_prices_refresh": REFRESHED_RECENT_TABLE,
     "lookback_long": LOOKBACK_3650_DAYS,
     "lookback_recent": LOOKBACK_31_DAYS,
     "history_rejects": REJECTED_RECENT_ROWS,

@@ -26,6 +26,12 @@ def refresh_history(responses: DataFrame, place: str, on_error: str = "skip") ->
         failed_responses(responses).select("asset_pos", "crypto", "attempt", "status", "reason").write.mode(
             "errorifexists"
         ).parquet(f"{run_dir(spark, 'refresh_history')}/quarantine")
+    return publish_entries(responses, place, on_error)
+
+
+def publish_entries(responses: DataFrame, place: str, on_error: str = "skip") -> DataFrame:
+    """Publish the price rows of the usable responses at ``place``, unless there are none."""
+    spark = responses.sparkSession
     entries = bounded_entries(responses, on_error)
     try:
         return read_history(spark, publish(spark, place, lambda path: write_history(entries, path)))

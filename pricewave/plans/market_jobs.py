@@ -9,16 +9,21 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.config import published_dir, run_dir
 from pricewave.operators import clean as C
+from pricewave.operators import daily as D
 from pricewave.operators import metrics as M
 from pricewave.operators import report as R
 from pricewave.operators.forecaster import newest_forecaster
 from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.ordering import number_rows
+from pricewave.operators.track_record import due_forecasts, track_record
 from pricewave.operators.windows import (
     cut_samples,
     hash_split,
@@ -29,7 +34,7 @@ from pricewave.operators.windows import (
 from pricewave.plans import ingest, serving, training
 from pricewave.sources import feed, snapshots
 from pricewave.sources import sinks
-from pricewave.sources.tables import read_table
+from pricewave.sources.tables import read_history, read_table
 from pricewave.schemas import N_IN, N_OUT
 
 
@@ -184,6 +189,23 @@ def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hash_split(typed).select("crypto", "date", "priceUsd", "split")
 
 
+def daily_price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One close per asset and calendar day of the long history, gaps carried forward."""
+    return D.daily_closes(C.typed_rows(_t(spark, tables_dir, "price_history")))
+
+
+def asset_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility, total return and deepest fall from a peak of every asset of the long history."""
+    return D.risk_profile(daily_price_series(spark, tables_dir))
+
+
+def history_backfill_requests(
+    spark: SparkSession, tables_dir: str, as_of: str = C.DEFAULT_AS_OF, days: int = 3650
+) -> DataFrame:
+    """The feed requests that would fill the gaps of the long history."""
+    return D.missing_days(_t(spark, tables_dir, "price_history"), as_of, days)
+
+
 # ------------------------------------------------------------ windows
 
 
@@ -374,6 +396,52 @@ def daily_refresh_and_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     return report
 
 
+def forecast_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of every published forecast that came due, per asset and horizon; the scored forecasts are written."""
+    return track_record(stage(due_forecasts(_t(spark, tables_dir, "published_reports")), "scored_forecasts"))
+
+
+def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published reports plus one for every usable partition-0 message without a report yet.
+
+    The lasting table belongs to its tables folder; a rerun appends only what is missing.
+    """
+    folder = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    place = published_dir(spark, f"report_history/{folder}")
+    if sinks.is_published(spark, place):
+        reports = sinks.report_table(spark, place)
+    else:
+        reports = sinks.append_reports(place, _t(spark, tables_dir, "published_reports"))
+    log = _t(spark, tables_dir, "snapshot_log").where("partition = 0")
+    known = (F.col("offset") == F.col("snapshot_offset")) & (F.col("timestamp") == F.col("snapshot_at"))
+    missing = log.join(reports.select("snapshot_offset", "snapshot_at").distinct(), known, "left_anti")
+    if snapshots.usable_messages(missing).isEmpty():
+        return reports
+    recent = _t(spark, tables_dir, "recent_prices")
+    return sinks.append_reports(place, serving.dated_reports(recent, missing, _weights_model(spark, tables_dir)))
+
+
+def full_market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the recent prices, merge them into the long history, retrain, and publish the newest report.
+
+    Each step reads what the one before it published. A step without rows
+    leaves the version published earlier in place.
+    """
+    recent = refresh_recent_history(spark, tables_dir)
+    merged = sinks.merge_recent(_t(spark, tables_dir, "price_history"), recent, recent.count())
+    long = sinks.publish(spark, published_dir(spark, "price_history"), lambda p: sinks.write_history(merged, p))
+    series = training.split_series(read_history(spark, long))
+    state, _log, _best = training.fit_with_validation(series)
+    saved = sinks.publish(
+        spark, published_dir(spark, "forecaster"), lambda p: training.save_forecaster(spark, state, series.index, p)
+    )
+    loaded, _ = training.load_forecaster(spark, saved)
+    report = stage(_report(spark, tables_dir, recent=recent, model=loaded.model), "cycle_report")
+    if not report.isEmpty():
+        sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+    return report
+
+
 # ------------------------------------------------------------ training
 
 
@@ -425,6 +493,19 @@ def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_loss double, is_best boolean")
 
 
+def walk_forward_backtest(
+    spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = ("2023-12-01", "2024-12-01", "2025-12-01")
+) -> DataFrame:
+    """Error of forecasters retrained as of past dates on the prices that followed, beside repeating the last price."""
+    history = _t(spark, tables_dir, "price_history")
+    scored = [stage(training.backtest(history, cutoff), "backtest") for cutoff in cutoffs]
+    return reduce(DataFrame.unionByName, scored).groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("n_assets"),
+        F.avg(M.sample_rmse("y", "yhat")).alias("model_rmse"),
+        F.avg(M.sample_rmse("y", "naive")).alias("naive_rmse"),
+    )
+
+
 def _split_refit_scores(spark, tables_dir, splits):
     series = training.split_series(_t(spark, tables_dir, "price_history"))
     return training.split_refit_scores(series, _weights_model(spark, tables_dir), splits)

@@ -13,7 +13,7 @@ from pricewave.operators.report import enrich_snapshot, forecast_report, pick_ho
 from pricewave.operators.scaling import Ranges, scale_steps
 from pricewave.operators.windows import serving_windows
 from pricewave.schemas import FEATURES
-from pricewave.sources.snapshots import latest_snapshot, message_assets
+from pricewave.sources.snapshots import latest_snapshot, message_assets, usable_messages
 
 
 @dataclass
@@ -123,6 +123,15 @@ def report_for_messages(
     return forecast_report(enriched, mode)
 
 
+def dated_reports(recent: DataFrame, messages: DataFrame, model: LinearForecaster) -> DataFrame:
+    """One report per usable message, each row with its message's offset and time."""
+    keys = ("snapshot_offset", "snapshot_at")
+    named = usable_messages(messages).withColumnsRenamed({"offset": keys[0], "timestamp": keys[1]})
+    forecasts, inputs = forecast_assets(recent, model)
+    enriched = enrich_snapshot(message_assets(named, keys), forecasts, inputs.n_assets, keys)
+    return forecast_report(enriched, keep=keys)
+
+
 def feature_ranges_frame(inputs: ServingInputs) -> DataFrame:
     """The fitted serving feature ranges as a (feature, lo, hi) table."""
     spark = inputs.clean.sparkSession

@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewave.operators.clean import clean_history, fitted_index
+from pricewave.functions.parse import epoch_seconds
+from pricewave.operators.clean import clean_history, fitted_index, typed_rows
 from pricewave.operators.forecaster import (
     LinearForecaster,
     fit_in_rounds,
@@ -24,7 +25,7 @@ from pricewave.operators.forecaster import (
     persistence_prior,
 )
 from pricewave.operators.joins import lookup_join, stage
-from pricewave.operators.metrics import mean_rmse, sample_mse
+from pricewave.operators.metrics import mean_rmse, persistence_forecast, sample_mse
 from pricewave.operators.ordering import running_total
 from pricewave.operators.scaling import (
     Ranges,
@@ -36,7 +37,7 @@ from pricewave.operators.scaling import (
     target_ranges,
     target_ranges_frame,
 )
-from pricewave.operators.windows import cut_samples, hash_split, series_positions, time_split
+from pricewave.operators.windows import cut_samples, hash_split, latest_windows, series_positions, time_split
 from pricewave.schemas import FEATURES, N_IN, N_OUT
 
 SAMPLE_KEYS = ["split", "crypto"]
@@ -206,6 +207,40 @@ def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
     return mean_rmse(score(split_samples(series), state), "split")
 
 
+# ------------------------------------------------------------ backtest
+
+
+def backtest(history: DataFrame, cutoff: str) -> DataFrame:
+    """Per asset, the 30 prices after ``cutoff`` with the forecast of a model trained only on rows before it.
+
+    Returns cutoff, crypto, y, yhat and naive (the last price before the
+    cutoff, repeated). Assets with fewer than 30 clean rows on either side are
+    left out; yhat is null if no asset has enough rows for a training sample.
+    """
+    bound = F.unix_seconds(F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"))
+    # Index, scaling and fit see nothing but the rows before the cutoff.
+    series = split_series(history.where(epoch_seconds("date") < bound), by="time", cutoff=cutoff)
+    windows = latest_windows(series.positioned)
+    oldest_first = Window.partitionBy("crypto").orderBy("date", "priceUsd")
+    following = (
+        typed_rows(history)
+        .where(F.col("timestamp") >= bound)
+        .withColumn("rank", F.row_number().over(oldest_first))
+        .where(F.col("rank") <= N_OUT)
+        .groupBy("crypto")
+        .agg(F.array_sort(F.collect_list(F.struct("rank", F.col("priceUsd").cast("double").alias("price")))).alias("s"))
+        .where(F.size("s") == N_OUT)
+        .select("crypto", F.col("s.price").alias("y"))
+    )
+    pairs = windows.join(following, "crypto")
+    if series.positioned.where(F.col("n") > N_IN + N_OUT).isEmpty():
+        scored = pairs.withColumn("yhat", F.lit(None).cast("array<double>"))
+    else:
+        scored = score(pairs, fit_on_train(series))
+    naive = persistence_forecast("x", N_OUT).alias("naive")
+    return scored.select(F.lit(cutoff).cast("date").alias("cutoff"), "crypto", "y", "yhat", naive)
+
+
 # --------------------------------------------- per-split refitted scaling
 
 

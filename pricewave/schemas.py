@@ -53,14 +53,6 @@ FORECASTER_WEIGHTS = T.StructType(
     ]
 )
 
-TABLE_SCHEMAS = {
-    "price_history": PRICE_ROWS,
-    "recent_prices": PRICE_ROWS,
-    "history_responses": HISTORY_RESPONSES,
-    "snapshot_log": SNAPSHOT_LOG,
-    "forecaster_weights": FORECASTER_WEIGHTS,
-}
-
 # The twelve per-asset fields of a market snapshot, in report order.
 ASSET_FIELDS = [
     "id",
@@ -88,6 +80,22 @@ HORIZONS = [
 PREDICTION_COLUMNS = [report for _, _, report in HORIZONS]
 REPORT_COLUMNS = ASSET_FIELDS + PREDICTION_COLUMNS
 
+# Published forecast reports, one row per report and asset.
+PUBLISHED_REPORTS = T.StructType(
+    [T.StructField("snapshot_offset", T.LongType()), T.StructField("snapshot_at", T.TimestampType())]
+    + [T.StructField(f, T.StringType()) for f in ASSET_FIELDS]
+    + [T.StructField(p, T.DoubleType()) for p in PREDICTION_COLUMNS]
+)
+
+TABLE_SCHEMAS = {
+    "price_history": PRICE_ROWS,
+    "recent_prices": PRICE_ROWS,
+    "history_responses": HISTORY_RESPONSES,
+    "snapshot_log": SNAPSHOT_LOG,
+    "forecaster_weights": FORECASTER_WEIGHTS,
+    "published_reports": PUBLISHED_REPORTS,
+}
+
 # Header names the report CSV carries for the four prediction columns.
 CSV_PREDICTION_HEADERS = [
     "1_day prediction",

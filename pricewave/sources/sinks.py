@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewave.operators.joins import BROADCAST_ROWS
-from pricewave.schemas import ASSET_FIELDS, CSV_PREDICTION_HEADERS, PREDICTION_COLUMNS, PRICE_ROWS
+from pricewave.schemas import ASSET_FIELDS, CSV_PREDICTION_HEADERS, PREDICTION_COLUMNS, PRICE_ROWS, PUBLISHED_REPORTS
 
 
 class EmptyResult(RuntimeError):
@@ -51,6 +51,30 @@ def published(spark: SparkSession, place: str) -> str:
     return f"{place}/{newest}"
 
 
+def is_published(spark: SparkSession, place: str) -> bool:
+    """Whether anything has been published at ``place`` yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{place}/versions")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def append_reports(place: str, reports: DataFrame) -> DataFrame:
+    """Add reports to the lasting table at ``place`` and return the whole table.
+
+    Each call adds one complete part and never touches earlier ones; a part
+    that a failed run left unfinished is not listed, so readers never see it.
+    """
+    spark = reports.sparkSession
+    publish(spark, place, reports.write.parquet)
+    return report_table(spark, place)
+
+
+def report_table(spark: SparkSession, place: str) -> DataFrame:
+    """All reports appended at ``place``."""
+    # One small row per append.
+    parts = [r.version for r in spark.read.parquet(f"{place}/versions").select("version").collect()]
+    return spark.read.schema(PUBLISHED_REPORTS).parquet(*[f"{place}/{part}" for part in parts])
+
+
 def merge_recent(history: DataFrame, recent: DataFrame, recent_rows: int | None = None) -> DataFrame:
     """Upsert recent rows into the long history by (crypto, date).
 

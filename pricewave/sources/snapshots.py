@@ -49,9 +49,9 @@ def _explode_assets(messages: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def message_assets(messages: DataFrame) -> DataFrame:
-    """One row per listed asset of the given (partition, offset, value) messages."""
-    return _explode_assets(messages, ["partition", "offset"])
+def message_assets(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """One row per listed asset of the given messages, with the messages' ``keep`` columns."""
+    return _explode_assets(messages, list(keep))
 
 
 def decode_snapshots(log: DataFrame) -> DataFrame:

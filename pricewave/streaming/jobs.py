@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewave.config import run_dir
+from pricewave.config import published_dir, run_dir
 from pricewave.operators.clean import index_assets_from_counts, rejected_rows, typed_rows
 from pricewave.operators.forecaster import newest_forecaster
 from pricewave.operators.report import symbol_totals
+from pricewave.plans.ingest import publish_entries
 from pricewave.plans.serving import report_for_messages
 from pricewave.schemas import TABLE_SCHEMAS
 from pricewave.sources import sinks
+from pricewave.sources.feed import bounded_entries, failed_responses, standing_responses
 from pricewave.sources.snapshots import decode_snapshots, is_usable
 from pricewave.sources.tables import read_table, table_path
 
@@ -207,6 +209,35 @@ def stream_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean")
 
 
+def start_recent_prices(responses: DataFrame, out: str, place: str, available_now: bool = True) -> StreamingQuery:
+    """Bring the 31-day table at ``place`` up to date with every batch of feed responses.
+
+    The standing response of every asset is kept under ``out``. Merging a batch
+    into it a second time changes nothing, so a restart may repeat a batch.
+    Each batch's failed responses are set aside with their asset and reason.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        failed = failed_responses(batch).select("asset_pos", "crypto", "attempt", "status", "reason")
+        sinks.publish(spark, f"{out}/quarantine/{batch_id}", failed.write.parquet)
+        seen = batch
+        if sinks.is_published(spark, f"{out}/standing"):
+            seen = spark.read.parquet(sinks.published(spark, f"{out}/standing")).unionByName(batch)
+        standing = sinks.publish(spark, f"{out}/standing", standing_responses(seen).write.parquet)
+        publish_entries(spark.read.parquet(standing), place)
+
+    return _run(responses.writeStream.foreachBatch(update), f"{out}/_chk", available_now)
+
+
+def stream_recent_prices_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 31-day price table, rebuilt as feed responses land."""
+    out = run_dir(spark, "stream_recent_prices_refresh")
+    responses = read_stream(spark, tables_dir, "history_responses")
+    _finish(start_recent_prices(responses, out, published_dir(spark, "recent_prices")))
+    return bounded_entries(spark.read.parquet(sinks.published(spark, f"{out}/standing")))
+
+
 def start_asset_row_counts(rows: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Row counts per asset in checkpointed state; each batch republishes the asset index."""
     counts = rows.where(F.col("crypto").isNotNull()).groupBy("crypto").agg(F.count(F.lit(1)).alias("n_rows"))

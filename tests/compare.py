@@ -8,7 +8,9 @@ from datetime import datetime
 
 import duckdb
 
-TABLES = ["price_history", "recent_prices", "history_responses", "snapshot_log", "forecaster_weights"]
+TABLES = [
+    "price_history", "recent_prices", "history_responses", "snapshot_log", "forecaster_weights", "published_reports",
+]
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
