@@ -119,17 +119,13 @@ def newest_forecaster(weights: DataFrame) -> LinearForecaster:
 
 # ---------------------------------------------------------------- fitting
 
-STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("grp", T.StringType()),
-        T.StructField("k", T.IntegerType()),
-        T.StructField("v", T.DoubleType()),
-    ]
-)
+STATS_SCHEMA = "grp string, v array<double>"
+# Tasks that add up the statistics of all others before the driver sees them.
+SUMMING_TASKS = 16
 
 
 def _partition_stats(batches, x_lo, x_span, y_lo, y_span):
-    """Per-partition X'X, X'Y, Y'Y and n per group, flattened to (grp, k, v) rows."""
+    """Per-partition X'X, X'Y, Y'Y and n: one row of numbers per group."""
     acc: dict[str, list] = {}
     for pdf in batches:
         if len(pdf) == 0:
@@ -150,7 +146,21 @@ def _partition_stats(batches, x_lo, x_span, y_lo, y_span):
                 acc[grp] = [xtx, xty, yty, x.shape[0]]
     for grp, (xtx, xty, yty, n) in acc.items():
         vals = np.concatenate([xtx.ravel(), xty.ravel(), yty, [float(n)]])
-        yield pd.DataFrame({"grp": grp, "k": np.arange(vals.size, dtype=np.int32), "v": vals})
+        yield pd.DataFrame({"grp": [grp], "v": [vals]})
+
+
+def _group_totals(batches) -> dict[str, np.ndarray]:
+    """The statistics of each group added up over all (grp, v) rows."""
+    total: dict[str, np.ndarray] = {}
+    for pdf in batches:
+        for grp, vals in zip(pdf["grp"], pdf["v"]):
+            total[grp] = total[grp] + vals if grp in total else np.array(vals)
+    return total
+
+
+def _sum_stats(batches):
+    for grp, vals in _group_totals(batches).items():
+        yield pd.DataFrame({"grp": [grp], "v": [vals]})
 
 
 @dataclass
@@ -167,8 +177,8 @@ def normal_statistics(
     """Sufficient statistics of a least-squares fit on scaled samples, summed per group.
 
     ``samples`` has raw windows ``x`` and targets ``y``; both are min-max
-    scaled inside the Arrow batches. Only (groups x model-size) numbers
-    leave the executors.
+    scaled inside the Arrow batches. Every task sends one row per group to a few
+    summing tasks, and those send one row per group to the driver.
     """
     x_lo, x_span = _feature_scaling(feature_ranges)
     y_lo = np.asarray(target_ranges.lo, dtype=float)
@@ -180,14 +190,10 @@ def normal_statistics(
         return _partition_stats(batches, x_lo, x_span, y_lo, y_span)
 
     parts = feed.mapInPandas(stats, STATS_SCHEMA)
-    summed = parts.groupBy("grp", "k").agg(F.sum("v").alias("v")).collect()
-    by_grp: dict[str, dict[int, float]] = {}
-    for r in summed:
-        by_grp.setdefault(r["grp"], {})[r["k"]] = r["v"]
+    summed = parts.repartition(SUMMING_TASKS).mapInPandas(_sum_stats, STATS_SCHEMA).toPandas()
     out = {}
     d = N_INPUTS + 1
-    for g, kv in by_grp.items():
-        vals = np.array([kv[i] for i in range(len(kv))])
+    for g, vals in _group_totals([summed]).items():
         xtx = vals[: d * d].reshape(d, d)
         xty = vals[d * d : d * d + d * N_OUT].reshape(d, N_OUT)
         yty = vals[d * d + d * N_OUT : d * d + d * N_OUT + N_OUT]

@@ -5,6 +5,9 @@ Every function takes a SparkSession and the folder holding the tables
 forecaster_weights, each ``<name>.parquet``) and returns a DataFrame. Jobs
 that publish tables or models write them into a fresh run folder under the
 session's shared checkpoint folder and return what they wrote, read back.
+
+Jobs over the split long history take an optional ``series``. Prepare it once
+with ``training.split_series`` and pass it to several jobs, or each prepares its own.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pricewave.operators.windows import (
     series_positions as number_series,
 )
 from pricewave.plans import ingest, serving, training
+from pricewave.plans.training import SplitSeries
 from pricewave.sources import feed, snapshots
 from pricewave.sources import sinks
 from pricewave.sources.tables import read_history, read_table
@@ -233,9 +237,9 @@ def training_samples_keep_last(spark: SparkSession, tables_dir: str) -> DataFram
     return cut_samples(positioned, ["crypto"], N_IN, N_OUT, keep_last=True)
 
 
-def split_training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_training_samples(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Train and test samples cut after the hash split."""
-    return training.split_samples(training.split_series(_t(spark, tables_dir, "price_history")))
+    return training.split_samples(series or training.split_series(_t(spark, tables_dir, "price_history")))
 
 
 def time_split_samples(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
@@ -244,9 +248,9 @@ def time_split_samples(spark: SparkSession, tables_dir: str, cutoff: str | None
     return training.split_samples(series)
 
 
-def validation_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validation_tail(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Train samples flagged is_val for the last 20% in (crypto, window) order."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     before, n, threshold = training.validation_offsets(series)
     keys = series.positioned.where(
         (F.col("split") == "train") & (F.col("pos") <= F.col("n") - F.lit(N_IN + N_OUT + 1))
@@ -274,15 +278,15 @@ def scale_latest_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.scaled_latest_windows(inputs)
 
 
-def train_feature_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_feature_ranges(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Feature min and max over the inputs of all train samples of the long history."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     return training.train_feature_ranges_frame(series)
 
 
-def target_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def target_ranges(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Min and max of each target position over all train samples of the long history."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     return training.train_target_ranges_frame(series)
 
 
@@ -303,9 +307,9 @@ def attach_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.attach_forecasts(assets, forecasts, inputs.n_assets)
 
 
-def forecast_with_training_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_with_training_ranges(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Serving forecasts scaled with the ranges of the long history's train samples."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     feat, targ = training.train_ranges(series)
     forecasts, _ = serving.forecast_assets(
         _t(spark, tables_dir, "recent_prices"), _weights_model(spark, tables_dir), feat, targ
@@ -445,37 +449,37 @@ def full_market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ training
 
 
-def _train_and_save(spark: SparkSession, history: DataFrame, job: str):
-    series = training.split_series(history)
+def _train_and_save(spark: SparkSession, series: SplitSeries, job: str):
     state, _log, _best = training.fit_with_validation(series)
     path = f"{run_dir(spark, job)}/model"
     training.save_forecaster(spark, state, series.index, path)
     loaded, _ = training.load_forecaster(spark, path)
-    return series, loaded
+    return loaded
 
 
-def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_forecaster(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Train on the long history, save, reload, and report mean RMSE per split."""
-    series, loaded = _train_and_save(spark, _t(spark, tables_dir, "price_history"), "train_forecaster")
-    return training.evaluate(series, loaded)
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
+    return training.evaluate(series, _train_and_save(spark, series, "train_forecaster"))
 
 
 def weekly_refresh_and_retrain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the 3,650-day table, retrain on it and report mean RMSE per split."""
     long = ingest.refresh_long_history(_t(spark, tables_dir, "price_history"), published_dir(spark, "price_history"))
-    series, loaded = _train_and_save(spark, long, "weekly_refresh_and_retrain")
-    return training.evaluate(series, loaded)
+    series = training.split_series(long)
+    return training.evaluate(series, _train_and_save(spark, series, "weekly_refresh_and_retrain"))
 
 
-def retrain_and_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retrain_and_forecast(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Retrain on the long history, then report the newest snapshot with the new model."""
-    _, loaded = _train_and_save(spark, _t(spark, tables_dir, "price_history"), "retrain_and_forecast")
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
+    loaded = _train_and_save(spark, series, "retrain_and_forecast")
     return _report(spark, tables_dir, model=loaded.model)
 
 
-def fit_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_forecaster(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Fit one ridge model on train samples, save and reload it, and score the test samples."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     state = training.fit_on_train(series)
     path = f"{run_dir(spark, 'fit_forecaster')}/model"
     training.save_forecaster(spark, state, series.index, path)
@@ -484,9 +488,9 @@ def fit_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.score(test, loaded).select("crypto", "window_idx", "yhat")
 
 
-def fit_with_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_with_validation(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Validation loss per round of early-stopped training; the best round is saved."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     state, log, best = training.fit_with_validation(series)
     training.save_forecaster(spark, state, series.index, f"{run_dir(spark, 'fit_with_validation')}/model")
     rows = [(r.round, float(r.val_loss), r.round == best) for r in log]
@@ -506,45 +510,45 @@ def walk_forward_backtest(
     )
 
 
-def _split_refit_scores(spark, tables_dir, splits):
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+def _split_refit_scores(spark, tables_dir, splits, series=None):
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     return training.split_refit_scores(series, _weights_model(spark, tables_dir), splits)
 
 
-def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_samples(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Test samples scored by the newest saved model, in price units."""
-    return _split_refit_scores(spark, tables_dir, ["test"]).select("crypto", "window_idx", "y", "yhat")
+    return _split_refit_scores(spark, tables_dir, ["test"], series).select("crypto", "window_idx", "y", "yhat")
 
 
-def window_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_rmse(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """RMSE of each scored test sample."""
-    return M.window_rmse(_split_refit_scores(spark, tables_dir, ["test"]))
+    return M.window_rmse(_split_refit_scores(spark, tables_dir, ["test"], series))
 
 
-def residuals_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+def residuals_long(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Scored test samples flattened to one actual and predicted value per row."""
-    return M.residuals_long(_split_refit_scores(spark, tables_dir, ["test"]))
+    return M.residuals_long(_split_refit_scores(spark, tables_dir, ["test"], series))
 
 
-def forecast_accuracy_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_accuracy_by_horizon(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Per-horizon error of the newest saved model on test samples, next to the persistence bar."""
-    return M.accuracy_by_horizon(_split_refit_scores(spark, tables_dir, ["test"]))
+    return M.accuracy_by_horizon(_split_refit_scores(spark, tables_dir, ["test"], series))
 
 
-def evaluate_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_forecaster(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Mean per-sample RMSE of the newest saved model per split."""
-    return M.mean_rmse(_split_refit_scores(spark, tables_dir, ["train", "test"]), "split")
+    return M.mean_rmse(_split_refit_scores(spark, tables_dir, ["train", "test"], series), "split")
 
 
-def scaled_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scaled_mse(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Scaled training and validation loss of the newest saved model."""
-    series = training.split_series(_t(spark, tables_dir, "price_history"))
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     return training.scaled_mse_of(series, _weights_model(spark, tables_dir))
 
 
-def persistence_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def persistence_baseline_rmse(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Mean per-sample RMSE of repeating the last input price, per split."""
-    samples = training.split_samples(training.split_series(_t(spark, tables_dir, "price_history")))
+    samples = training.split_samples(series or training.split_series(_t(spark, tables_dir, "price_history")))
     return M.mean_rmse(samples.withColumn("yhat", M.persistence_forecast("x", N_OUT)), "split")
 
 

@@ -23,12 +23,10 @@ def standing_responses(responses: DataFrame) -> DataFrame:
     """Per asset_pos, the attempt that stands: the one with the highest attempt number.
 
     A retry's response stands whatever it is; a second rate limit stands too.
+    The last attempts are found from two narrow columns, so bodies are not sorted.
     """
-    cols = [c for c in responses.columns if c != "asset_pos"]
-    best = responses.groupBy("asset_pos").agg(
-        F.max_by(F.struct(*cols), "attempt").alias("r")
-    )
-    return best.select("asset_pos", *[F.col("r")[c].alias(c) for c in cols])
+    last = responses.groupBy("asset_pos").agg(F.max("attempt").alias("attempt"))
+    return responses.join(last, ["asset_pos", "attempt"], "left_semi")
 
 
 def resolve_retries(responses: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from pricewave.sources.snapshots import decode_snapshots, is_usable
 from pricewave.sources.tables import read_table, table_path
 
 DEFAULT_TRIGGER = "60 seconds"
+# Files that a report takes in at once: the newest message replaces the others, so a backlog needs one rebuild.
+BACKLOG_FILES = 10_000
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -158,7 +160,7 @@ def start_forecast_report(
 def stream_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast report, rebuilt per new snapshot message."""
     out = run_dir(spark, "stream_forecast_report")
-    _finish(start_forecast_report(read_stream(spark, tables_dir, "snapshot_log"), tables_dir, out))
+    _finish(start_forecast_report(read_stream(spark, tables_dir, "snapshot_log", BACKLOG_FILES), tables_dir, out))
     return spark.read.parquet(f"{out}/report")
 
 
@@ -181,7 +183,7 @@ def start_symbol_totals(log: DataFrame, tables_dir: str, out: str, available_now
 def stream_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's per-symbol totals for ranks 1 to 20, replaced per new snapshot message."""
     out = run_dir(spark, "stream_symbol_totals")
-    _finish(start_symbol_totals(read_stream(spark, tables_dir, "snapshot_log"), tables_dir, out))
+    _finish(start_symbol_totals(read_stream(spark, tables_dir, "snapshot_log", BACKLOG_FILES), tables_dir, out))
     return spark.read.parquet(f"{out}/totals")
 
 
@@ -224,7 +226,8 @@ def start_recent_prices(responses: DataFrame, out: str, place: str, available_no
         seen = batch
         if sinks.is_published(spark, f"{out}/standing"):
             seen = spark.read.parquet(sinks.published(spark, f"{out}/standing")).unionByName(batch)
-        standing = sinks.publish(spark, f"{out}/standing", standing_responses(seen).write.parquet)
+        once = standing_responses(seen).dropDuplicates(["asset_pos"])
+        standing = sinks.publish(spark, f"{out}/standing", once.write.parquet)
         publish_entries(spark.read.parquet(standing), place)
 
     return _run(responses.writeStream.foreachBatch(update), f"{out}/_chk", available_now)

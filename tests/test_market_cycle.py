@@ -72,3 +72,14 @@ def test_streamed_refresh_replaces_attempts_across_a_restart(spark, tmp_path):
     assert land((1, 2, failed), (2, 1, good % 9), (3, 1, good % 7)) == [("coin-2", "6"), ("coin-3", "7")]
     quarantined = spark.read.parquet(published(spark, f"{out}/quarantine/1")).collect()
     assert [(r.crypto, r.reason) for r in quarantined] == [("coin-1", "error")]
+
+
+def test_jobs_share_a_series_prepared_once(spark, data_dir, monkeypatch):
+    folder = str(data_dir / "sf0.01")
+    series = training.split_series(market_jobs._t(spark, folder, "price_history"))
+    alone = {r.split: r.n_samples for r in market_jobs.evaluate_forecaster(spark, folder).collect()}
+    # With a prepared series no job may prepare another.
+    monkeypatch.setattr(training, "split_series", None)
+    trained = {r.split: r.n_samples for r in market_jobs.train_forecaster(spark, folder, series).collect()}
+    evaluated = {r.split: r.n_samples for r in market_jobs.evaluate_forecaster(spark, folder, series).collect()}
+    assert trained == evaluated == alone
