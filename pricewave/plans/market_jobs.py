@@ -2,7 +2,7 @@
 
 Every function takes a SparkSession and the folder holding the tables
 (price_history, recent_prices, history_responses, snapshot_log,
-forecaster_weights, each ``<name>.parquet``) and returns a DataFrame. Jobs
+forecaster_weights, published_reports, each ``<name>.parquet``) and returns a DataFrame. Jobs
 that publish tables or models write them into a fresh run folder under the
 session's shared checkpoint folder and return what they wrote, read back.
 
