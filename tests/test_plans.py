@@ -30,12 +30,11 @@ def test_serving_windows_limit_before_the_shuffle(spark, folder):
     assert plan.rfind("WindowGroupLimit") > plan.find("Exchange hashpartitioning")
 
 
-def test_series_numbering_shuffles_once(spark, folder):
+def test_series_numbering_reads_its_written_layout(spark, folder):
     plan = _final_plan(J.series_positions(spark, folder))
-    shuffles = [ln for ln in plan.splitlines() if "Exchange rangepartitioning" in ln]
-    assert len([ln for ln in shuffles if "ReusedExchange" not in ln]) == 1
-    assert any("ReusedExchange" in ln for ln in shuffles)
-    assert "BroadcastHashJoin" in plan
+    # The rows were range-partitioned before they were written; only their spans are shuffled after that.
+    assert "rangepartitioning" not in plan
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_lookback_pushes_its_bounds_into_the_scan(spark, folder):
