@@ -79,7 +79,7 @@ def index_assets(rows: DataFrame) -> DataFrame:
     range-partitioned index, never a single-partition window over an
     unbounded table.
     """
-    return index_assets_from_counts(_asset_counts(rows))
+    return fitted_index(rows)[0]
 
 
 def index_assets_from_counts(counts: DataFrame) -> DataFrame:
@@ -88,7 +88,11 @@ def index_assets_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def fitted_index(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The asset index, its counts staged in the shared folder, with its row count."""
+    """The asset index with its row count.
+
+    The counts are staged in the shared folder, so the index takes its
+    partition count from their size and not from the size of the scan.
+    """
     counts, n_assets = materialize(_asset_counts(rows), "asset_counts")
     return index_assets_from_counts(counts), n_assets
 

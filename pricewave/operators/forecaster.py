@@ -122,10 +122,12 @@ def newest_forecaster(weights: DataFrame) -> LinearForecaster:
 STATS_SCHEMA = "grp string, v array<double>"
 # Tasks that add up the statistics of all others before the driver sees them.
 SUMMING_TASKS = 16
+# Added to a window's last scaled price before its inverse becomes the sample's weight.
+PRICE_FLOOR = 1e-4
 
 
 def _partition_stats(batches, x_lo, x_span, y_lo, y_span):
-    """Per-partition X'X, X'Y, Y'Y and n: one row of numbers per group."""
+    """Per-partition X'WX, X'WY, Y'WY and the sum of weights: one row of numbers per group."""
     acc: dict[str, list] = {}
     for pdf in batches:
         if len(pdf) == 0:
@@ -134,16 +136,18 @@ def _partition_stats(batches, x_lo, x_span, y_lo, y_span):
             x = _apply_scaling(np.stack(part["xs"].to_numpy()).astype(float), x_lo, x_span)
             y = _apply_scaling(np.stack(part["ys"].to_numpy()).astype(float), y_lo, y_span)
             xb = np.hstack([np.ones((x.shape[0], 1)), x])
-            xtx, xty = xb.T @ xb, xb.T @ y
-            yty = (y * y).sum(axis=0)
+            w = np.where(part["by_price"], 1 / (np.maximum(x[:, -1], 0.0) + PRICE_FLOOR), 1.0)
+            weighted = (xb * w[:, None]).T
+            xtx, xty = weighted @ xb, weighted @ y
+            yty = w @ (y * y)
             if grp in acc:
                 a = acc[grp]
                 a[0] += xtx
                 a[1] += xty
                 a[2] += yty
-                a[3] += x.shape[0]
+                a[3] += w.sum()
             else:
-                acc[grp] = [xtx, xty, yty, x.shape[0]]
+                acc[grp] = [xtx, xty, yty, w.sum()]
     for grp, (xtx, xty, yty, n) in acc.items():
         vals = np.concatenate([xtx.ravel(), xty.ravel(), yty, [float(n)]])
         yield pd.DataFrame({"grp": [grp], "v": [vals]})
@@ -172,19 +176,25 @@ class NormalStats:
 
 
 def normal_statistics(
-    samples: DataFrame, feature_ranges, target_ranges, group: Column | None = None
+    samples: DataFrame, feature_ranges, target_ranges, group: Column | None = None, by_price: Column | None = None
 ) -> dict[str, NormalStats]:
     """Sufficient statistics of a least-squares fit on scaled samples, summed per group.
 
     ``samples`` has raw windows ``x`` and targets ``y``; both are min-max
-    scaled inside the Arrow batches. Every task sends one row per group to a few
-    summing tasks, and those send one row per group to the driver.
+    scaled inside the Arrow batches. Samples for which ``by_price`` holds (all by
+    default) weigh the inverse of their last scaled price: errors grow with the
+    price, so a few expensive assets would otherwise decide the fit. The others
+    weigh 1. Every task sends one row per group to a few summing tasks, and
+    those send one row per group to the driver.
     """
     x_lo, x_span = _feature_scaling(feature_ranges)
     y_lo = np.asarray(target_ranges.lo, dtype=float)
     y_span = np.asarray(target_ranges.hi, dtype=float) - y_lo
     grp = (group if group is not None else F.lit("all")).cast("string")
-    feed = samples.select(grp.alias("grp"), F.flatten("x").alias("xs"), F.col("y").alias("ys"))
+    by_price = by_price if by_price is not None else F.lit(True)
+    feed = samples.select(
+        grp.alias("grp"), F.flatten("x").alias("xs"), F.col("y").alias("ys"), by_price.alias("by_price")
+    )
 
     def stats(batches):
         return _partition_stats(batches, x_lo, x_span, y_lo, y_span)
@@ -206,7 +216,7 @@ def _as_model(beta: np.ndarray, version: int) -> LinearForecaster:
 
 
 def scaled_loss(stats: NormalStats, beta: np.ndarray) -> float:
-    """Mean squared scaled error over samples and outputs, from the statistics alone."""
+    """Weighted mean squared scaled error over samples and outputs, from the statistics alone."""
     if stats.n == 0:
         return float("nan")
     quad = np.einsum("io,ij,jo->", beta, stats.xtx, beta)
@@ -239,16 +249,14 @@ def persistence_prior(feature_ranges, target_ranges, n_out: int = N_OUT) -> np.n
 
 
 def _ridge_toward(stats: NormalStats, prior: np.ndarray, reg: float) -> np.ndarray:
-    """argmin ||Y - X b||^2 + reg * n * ||b - prior||^2 (bias unpenalised), from X'X and X'Y."""
-    d = stats.xtx.shape[0]
-    penalty = np.eye(d) * reg * max(stats.n, 1.0)
-    penalty[0, 0] = 0.0
+    """argmin ||Y - X b||^2 + reg * ||D (b - prior)||^2 from X'X and X'Y, D being the lengths of X's columns."""
+    penalty = np.diag(np.diag(stats.xtx)) * reg
     rhs = stats.xty - stats.xtx @ prior
     return prior + np.linalg.lstsq(stats.xtx + penalty, rhs, rcond=None)[0]
 
 
 def fit_ridge(
-    stats: NormalStats, reg: float = 1e-4, version: int = 1, prior: np.ndarray | None = None
+    stats: NormalStats, reg: float = 0.1, version: int = 1, prior: np.ndarray | None = None
 ) -> LinearForecaster:
     """Closed-form multi-output ridge fit, shrunk toward ``prior`` (zero by default).
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.operators.clean import clean_history, fitted_index
 from pricewave.operators.forecaster import LinearForecaster
+from pricewave.operators.joins import stage
 from pricewave.operators.report import enrich_snapshot, forecast_report, pick_horizons
 from pricewave.operators.scaling import Ranges, scale_steps
 from pricewave.operators.windows import serving_windows
@@ -16,19 +18,6 @@ from pricewave.schemas import FEATURES
 from pricewave.sources.snapshots import latest_snapshot, message_assets, usable_messages
 
 
-@dataclass
-class ServingInputs:
-    """Cleaned, indexed recent rows, their serving windows and the ranges fitted on them."""
-
-    clean: DataFrame
-    windows: DataFrame
-    index: DataFrame
-    n_assets: int
-    feature_ranges: Ranges
-    price_lo: float
-    price_hi: float
-
-
 def _named(one_row: DataFrame) -> DataFrame:
     """A one-row aggregate turned into (name, v) rows."""
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in one_row.columns)
@@ -39,35 +28,58 @@ def _feature_of(k: int):
     return lambda step: step[k]
 
 
+@dataclass
+class ServingInputs:
+    """Cleaned, indexed recent rows, their serving windows and, once asked for, the ranges fitted on them."""
+
+    clean: DataFrame
+    windows: DataFrame
+    index: DataFrame
+    n_assets: int
+
+    @cached_property
+    def _found(self) -> dict[str, float | None]:
+        """All ranges by name, brought to the driver in one action."""
+        aggs = []
+        for f_pos, f in enumerate(FEATURES):
+            values = F.transform("x", _feature_of(f_pos))
+            aggs += [F.min(F.array_min(values)).alias(f"{f}__lo"), F.max(F.array_max(values)).alias(f"{f}__hi")]
+        price = F.col("priceUsd").cast("double")
+        prices = self.clean.agg(F.min(price).alias("p_lo"), F.max(price).alias("p_hi"))
+        return {r["name"]: r["v"] for r in _named(self.windows.agg(*aggs)).unionByName(_named(prices)).collect()}
+
+    def _value(self, name: str) -> float:
+        value = self._found.get(name)
+        return float(value) if value is not None else 0.0
+
+    @property
+    def feature_ranges(self) -> Ranges:
+        """Each feature's range over the steps of all serving windows."""
+        return Ranges(*(tuple(self._value(f"{f}__{end}") for f in FEATURES) for end in ("lo", "hi")))
+
+    @property
+    def price_lo(self) -> float:
+        """The lowest clean price, short assets included."""
+        return self._value("p_lo")
+
+    @property
+    def price_hi(self) -> float:
+        """The highest clean price, short assets included."""
+        return self._value("p_hi")
+
+
 def serving_inputs(recent: DataFrame, index: DataFrame | None = None, index_rows: int | None = None) -> ServingInputs:
-    """Clean the recent rows, cut serving windows and fit the serving ranges.
+    """Clean the recent rows and cut serving windows.
 
-    Feature ranges cover only the steps of serving windows; the price range
-    covers every clean price, short assets included. Both are global
-    aggregates whose few numbers are brought to the driver.
+    The clean rows are staged, so that the recent table is parsed once
+    however often ranges, windows and forecasts read them.
     """
     if index is None:
         index, index_rows = fitted_index(recent)
-    clean = clean_history(recent, index, index_rows)
-    windows = serving_windows(clean)
-    aggs = []
-    for f_pos, f in enumerate(FEATURES):
-        values = F.transform("x", _feature_of(f_pos))
-        aggs += [F.min(F.array_min(values)).alias(f"{f}__lo"), F.max(F.array_max(values)).alias(f"{f}__hi")]
-    price = F.col("priceUsd").cast("double")
-    # Both aggregates come back in one action: each is one row of named values.
-    found = {
-        r["name"]: r["v"]
-        for r in _named(windows.agg(*aggs)).unionByName(
-            _named(clean.agg(F.min(price).alias("p_lo"), F.max(price).alias("p_hi")))
-        ).collect()
-    }
-
-    def val(name: str) -> float:
-        return float(found[name]) if found.get(name) is not None else 0.0
-
-    ranges = Ranges(tuple(val(f"{f}__lo") for f in FEATURES), tuple(val(f"{f}__hi") for f in FEATURES))
-    return ServingInputs(clean, windows, index, index_rows or 0, ranges, val("p_lo"), val("p_hi"))
+    elif index_rows is None:
+        index_rows = index.count()
+    clean = stage(clean_history(recent, index, index_rows), "recent_clean")
+    return ServingInputs(clean, serving_windows(clean), index, index_rows)
 
 
 def scaled_latest_windows(inputs: ServingInputs, ranges: Ranges | None = None) -> DataFrame:

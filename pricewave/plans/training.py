@@ -113,7 +113,8 @@ def validation_offsets(series: SplitSeries, fraction: float = 0.2) -> tuple[Data
         .select("crypto", F.greatest(F.col("n") - F.lit(N_IN + N_OUT), F.lit(0)).alias("m"))
         .where(F.col("m") > 0)
     )
-    before = running_total(per_asset, [F.col("crypto").asc()], "m", "before")
+    # Staged first: partitions are then sized for this small table, not for the series' scan.
+    before = running_total(stage(per_asset, "train_samples"), [F.col("crypto").asc()], "m", "before")
     before = stage(before, "validation_offsets")
     stats = before.agg(F.sum("m").alias("total"), F.count(F.lit(1)).alias("assets")).first()
     total = int(stats["total"] or 0)
@@ -170,7 +171,7 @@ def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
     return split_feature_ranges(series, "train"), split_target_ranges(series, "train")
 
 
-def fit_on_train(series: SplitSeries, reg: float = 1e-2, version: int = 1) -> TrainedState:
+def fit_on_train(series: SplitSeries, reg: float = 0.1, version: int = 1) -> TrainedState:
     """Closed-form ridge fit on every train sample, scaled with train ranges and
     shrunk toward repeating the last input price."""
     feat, targ = train_ranges(series)
@@ -188,7 +189,7 @@ def fit_with_validation(
     """Rounds of refinement on non-held-out train samples, judged on the validation tail."""
     feat, targ = train_ranges(series)
     flagged = train_samples_with_tail(series)
-    stats = normal_statistics(flagged, feat, targ, group=F.col("is_val"))
+    stats = normal_statistics(flagged, feat, targ, group=F.col("is_val"), by_price=~F.col("is_val"))
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
     prior = persistence_prior(feat, targ)

@@ -9,7 +9,9 @@ import duckdb
 import pytest
 
 from pricewave.plans import market_jobs as J
+from pricewave.plans.training import split_series
 from pricewave.schemas import ASSET_FIELDS
+from pricewave.sources.tables import read_table
 
 
 def _kind(v) -> str:
@@ -100,18 +102,20 @@ def test_accuracy_by_horizon_matches_python(spark, data_dir):
         assert got[h]["baseline_rmse"] == pytest.approx(math.sqrt(sum(b * b for b in base) / len(base)))
 
 
-def test_trained_model_holds_up_against_the_naive_bar(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    trained = {r["split"]: r for r in J.train_forecaster(spark, folder).collect()}
-    naive = {r["split"]: r for r in J.persistence_baseline_rmse(spark, folder).collect()}
-    assert trained["test"]["n_samples"] == naive["test"]["n_samples"]
-    assert trained["train"]["n_samples"] == naive["train"]["n_samples"]
-    assert trained["test"]["mean_rmse"] <= 1.25 * naive["test"]["mean_rmse"]
+@pytest.mark.parametrize(("scale", "bar"), [("sf0.1", 1.0), ("sf0.01", 1.001)])
+def test_trained_model_beats_repeating_the_last_price(spark, data_dir, scale, bar):
+    """The smaller table has too few samples to learn more than the naive forecast itself."""
+    folder = str(data_dir / scale)
+    series = split_series(read_table(spark, folder, "price_history"))
+    trained = {r["split"]: r for r in J.train_forecaster(spark, folder, series=series).collect()}
+    naive = {r["split"]: r for r in J.persistence_baseline_rmse(spark, folder, series=series).collect()}
+    for split in ["train", "test"]:
+        assert trained[split]["n_samples"] == naive[split]["n_samples"]
+        assert trained[split]["mean_rmse"] <= bar * naive[split]["mean_rmse"]
 
 
 def test_merging_twice_gives_the_same_table(spark, data_dir):
     from pricewave.sources import sinks
-    from pricewave.sources.tables import read_table
 
     folder = str(data_dir / "odd")
     history = read_table(spark, folder, "price_history")

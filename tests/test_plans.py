@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from pricewave import config
 from pricewave.operators import clean as C
+from pricewave.operators import ordering
 from pricewave.operators.windows import serving_windows
 from pricewave.plans import market_jobs as J
+from pricewave.plans.serving import serving_inputs
 from pricewave.sources.tables import read_table
 
 
@@ -52,3 +55,24 @@ def test_report_joins_are_broadcast(spark, folder):
 def test_no_python_outside_scoring_and_fitting(spark, folder, job):
     plan = _final_plan(getattr(J, job)(spark, folder))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_serving_reads_the_recent_table_once(spark, folder):
+    inputs = serving_inputs(read_table(spark, folder, "recent_prices"))
+    for df in [inputs.clean, inputs.windows]:
+        assert not any("recent_prices" in path for path in df.inputFiles())
+
+
+def test_the_asset_index_is_sized_by_its_counts_not_by_the_scan(spark, folder, monkeypatch):
+    monkeypatch.setattr(config, "TARGET_PARTITION_BYTES", 10_000)
+    used = []
+
+    def counted(df):
+        used.append(config.partitions_for(df))
+        return used[-1]
+
+    monkeypatch.setattr(ordering, "partitions_for", counted)
+    history = read_table(spark, folder, "price_history")
+    C.index_assets(history).collect()
+    assert used == [config.shuffle_partitions(spark)]
+    assert config.partitions_for(history) > used[0]
