@@ -44,12 +44,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives the 64-bit hashes of the byte strings from ``starts`` to ``ends``."""
+def byte_hashes(data: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function that gives the 64-bit hashes of the byte strings from ``starts`` to ``ends`` (positions or slices)."""
     up, down = _powers(len(data) + 1)
     prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * up[:-1])])
 
-    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hashes(starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         code = (prefix[ends] - prefix[starts]) * down[starts]
         code = (code ^ (code >> np.uint64(32))) * _MIX
         return code ^ (code >> np.uint64(29))

@@ -48,10 +48,10 @@ def sampled_suffixes(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = byte_hashes(flat)
     n = len(flat) - GRAM_BYTES + 1
-    at = np.arange(n)
-    grams = hashes(at, at + GRAM_BYTES)
+    # Slices instead of positions: the hashes of all places without copies of the tables behind them.
+    grams = hashes(slice(0, n), slice(GRAM_BYTES, n + GRAM_BYTES))
     position = np.uint64((1 << POSITION_BITS) - 1)
-    lowest, width, span = (grams & ~position) | (at.astype(np.uint64) & position), 1, MATCH_BYTES - GRAM_BYTES + 1
+    lowest, width, span = (grams & ~position) | (np.arange(n, dtype=np.uint64) & position), 1, MATCH_BYTES - GRAM_BYTES + 1
     while 2 * width <= span:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
