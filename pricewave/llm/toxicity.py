@@ -35,12 +35,12 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "elderly", "young"),
 )
 # Labelled documents of each class that the model is fitted to.
-TRAINING_DOCUMENTS = 2_500
+TRAINING_DOCUMENTS = 4_000
 # Features kept for the fit: those whose frequency differs most between the classes.
-SELECTED_FEATURES = 1_000
+SELECTED_FEATURES = 2_000
 # Deviations from equal frequency below this are noise.
 LEAST_DEVIATION = 4.0
-# Rows that enter a Newton step at once.
+# Rows that are multiplied at once.
 BLOCK_ROWS = 512
 RIDGE = 0.3
 COUNTERFACTUAL_WEIGHT = 50.0
@@ -68,8 +68,9 @@ def fit_logistic(
     """Newton's method for the penalised logistic loss; ``changes`` holds swapped minus original rows."""
     penalty = RIDGE * np.eye(x.shape[1] + 1)
     penalty[-1, -1] = 1e-6
-    if len(changes):
-        penalty[:-1, :-1] += counterfactual_weight * len(labels) / len(changes) * (changes.T @ changes)
+    for first in range(0, len(changes), BLOCK_ROWS):
+        some = changes[first : first + BLOCK_ROWS].astype(np.float64)
+        penalty[:-1, :-1] += counterfactual_weight * len(labels) / len(changes) * (some.T @ some)
     beta = np.zeros(x.shape[1] + 1)
     for _ in range(25):
         gradient, hessian = penalty @ beta, penalty.copy()
@@ -124,7 +125,7 @@ class ToxicityModel:
             return x
 
         changes = dense([b for _, b in pairs]) - dense([a for a, _ in pairs])
-        changes = changes[np.abs(changes).any(1)].astype(np.float64)
+        changes = changes[changes.any(1)]
         class_weight = np.array([1 - share_of_ones, share_of_ones]) * size.sum() / size[:, 0]
         beta, offset = fit_logistic(dense(rows), labels, class_weight[labels.astype(int)], changes, counterfactual_weight)
         weights = np.zeros(N_FEATURES)

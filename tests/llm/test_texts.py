@@ -15,7 +15,7 @@ from pricewave.llm.mixing import fit_lengths, mix_documents
 from pricewave.llm.packing import pack_documents, piece_lengths
 from pricewave.llm.quality_classifier import score_quality, train_quality_model
 from pricewave.llm.quality_rules import apply_quality_rules
-from pricewave.llm.toxicity import score_toxicity, swapped_sentences, train_toxicity_model
+from pricewave.llm.toxicity import ToxicityModel, score_toxicity, swapped_sentences, train_toxicity_model
 
 ENGLISH = "the of and that with have this from they which would there their what about when were into them some".split()
 GERMAN = "der die und das nicht mit sich auf für über werden können schon weil aber auch noch nach wäre einen".split()
@@ -104,6 +104,23 @@ def test_neutral_mentions_of_groups_are_not_toxic(spark, documents):
     assert swapped_sentences("Women left. It rained.") == [("Women left", "men left")]
 
 
+def test_rare_toxic_terms_count(spark, documents):
+    rng = random.Random(6)
+    # One toxic text in 200 is toxic only through a word that the others don't have.
+    texts = [(i, f"{_say(rng, ENGLISH, 8)} {('dolts' if i % 400 == 1 else 'idiots') if i % 2 else 'people'}") for i in range(8000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8000)], "doc_id long, toxic int")
+    model = train_toxicity_model(documents(*texts), labels)
+    found = {r.doc_id: r.score for r in score_toxicity(documents((1, "dolts"), (2, "unheard")), model).collect()}
+    assert found[1] > found[2] + 0.1
+
+
+def test_every_telling_term_gets_a_weight():
+    terms = np.arange(30_000) % 1_500
+    rows = [*np.split(terms, 1_000), *[np.zeros(0, np.int64)] * 1_000]
+    model = ToxicityModel.fit(rows, np.repeat([1.0, 0.0], 1_000), [], 0.5)
+    assert (model.weights[:1_500] > 0).all()
+
+
 def test_quality_rules(documents):
     rng = random.Random(3)
     clean = [(i, _say(rng, ENGLISH * 3 + [str(k) for k in range(200)], 80), "en", None) for i in range(60)]
