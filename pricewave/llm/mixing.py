@@ -5,7 +5,7 @@ For each source the wanted number of words is met in three steps:
 1. whole passes over the source, as many as fit into its target;
 2. for what is left, the same share of the documents of every exact length,
    so that the selection keeps the source's length profile;
-3. for the last few words, a bounded-knapsack dynamic programme over the
+3. for the last few documents, a bounded-knapsack dynamic programme over the
    lengths still available, which usually meets the target exactly.
 
 Only counts by exact length take part in the fit. The documents themselves are
@@ -18,6 +18,9 @@ gives an empty table; extra columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +32,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 SEED = 20240607
 
-# Words left to the dynamic programme; its bit sets have this many bits.
-KNAPSACK_WORDS = 1 << 15
+# Documents given back at a time to leave a choice for the last words, and the least choice.
+GIVEN_BACK = 8
+LEAST_CHOICE = 32
+# Documents that the dynamic programme tries one by one before it turns to whole lengths.
+SINGLE_DOCUMENTS = 256
+# Bits that the dynamic programme may hold in all its steps over whole lengths.
+KNAPSACK_BITS = 1 << 29
 # Documents of one source and length ranked together; larger groups are split.
 RANKED_TOGETHER = 5_000
 
@@ -72,7 +80,13 @@ def share_targets(sources: DataFrame, total: float, max_repeats: int = MAX_REPEA
         level = raised
 
 
-def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _draw(counts: np.ndarray, n: int, rng: np.random.Generator) -> np.ndarray:
+    """Lengths (as positions in ``counts``) of up to n different documents, drawn with equal chances."""
+    ends = np.cumsum(counts)
+    return np.searchsorted(ends, rng.choice(ends[-1], min(n, int(ends[-1])), replace=False), "right")
+
+
+def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int | list[int] = SEED) -> np.ndarray:
     """How many documents of each length to take so that their words meet ``budget``.
 
     ``lengths`` are distinct and ascending; the budget is at most the words of
@@ -83,29 +97,49 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     take = np.zeros_like(counts)
     if budget <= 0 or words == 0:
         return take
-    take = np.minimum(counts, (counts * (budget / words)).astype(np.int64))
+    rng = np.random.default_rng(seed)
+    # Shares are rounded in running total, so rare lengths get their turn and the
+    # words are off by less than the longest document.
+    ends = np.floor(np.cumsum(counts) * (budget / words) + rng.random()).astype(np.int64)
+    take = np.minimum(counts, np.diff(ends, prepend=0))
     left = budget - int((take * lengths).sum())
-    # Long documents first, down to what the dynamic programme can hold.
-    for i in range(len(lengths) - 1, -1, -1):
-        if left <= KNAPSACK_WORDS:
+    # A few documents are given back, so that there is a choice for the last words.
+    while True:
+        given = _draw(np.where(lengths > 0, take, 0), GIVEN_BACK, rng)
+        np.subtract.at(take, given, 1)
+        left += int(lengths[given].sum())
+        if left >= 0 and (counts - take)[lengths > 0].sum() >= LEAST_CHOICE or not take[lengths > 0].any():
             break
-        more = min(int(counts[i] - take[i]), (left - KNAPSACK_WORDS // 2) // max(1, int(lengths[i])))
-        if lengths[i] > 0 and more > 0:
-            take[i] += more
-            left -= more * int(lengths[i])
+    while True:
+        spare = np.where((lengths > 0) & (lengths <= left), counts - take, 0)
+        if int(np.ceil(np.log2(spare + 1)).sum()) * left <= KNAPSACK_BITS:
+            break
+        one = _draw(spare, 1, rng)[0]
+        take[one] += 1
+        left -= int(lengths[one])
 
     # Bit s of ``reached`` says that some choice of spare documents has s words.
-    # Counts are split into powers of two, so each step is one shift.
-    capacity = min(left, KNAPSACK_WORDS)
-    mask, reached, steps = (1 << (capacity + 1)) - 1, 1, []
-    for i in range(len(lengths) - 1, -1, -1):
-        length, spare, chunk = int(lengths[i]), int(counts[i] - take[i]), 1
-        while 0 < length * chunk <= capacity and spare > 0 and not reached >> capacity & 1:
-            chunk = min(chunk, spare)
-            steps.append((i, chunk, reached))
-            reached |= reached << (length * chunk) & mask
-            spare -= chunk
-            chunk *= 2
+    # Single documents in random order usually suffice; then come all others,
+    # their counts split into powers of two, so that each step is one shift.
+    singles = _draw(spare, SINGLE_DOCUMENTS, rng)
+    np.subtract.at(spare, singles, 1)
+    mask, reached, steps = (1 << (left + 1)) - 1, 1, []
+
+    def choices() -> Iterator[tuple[int, int]]:
+        yield from ((i, 1) for i in singles)
+        for i in rng.permutation(np.flatnonzero(spare)):
+            rest, chunk = int(spare[i]), 1
+            while rest > 0 and int(lengths[i]) * chunk <= left:
+                chunk = min(chunk, rest)
+                yield i, chunk
+                rest -= chunk
+                chunk *= 2
+
+    for i, chunk in choices():
+        if reached >> left & 1:
+            break
+        steps.append((i, chunk, reached))
+        reached |= reached << (int(lengths[i]) * chunk) & mask
     at = reached.bit_length() - 1
     for i, chunk, before in reversed(steps):
         if not before >> at & 1:
@@ -114,14 +148,16 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
     return take
 
 
-def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(histogram: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Whole passes and extra documents of every length, for one source's length histogram."""
     histogram = histogram.sort_values("size")
     lengths, counts = histogram["size"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64)
     words, target = int((lengths * counts).sum()), round(histogram["target"].iloc[0])
     passes = target // words if words else 0
     histogram["passes"] = passes
-    histogram["extra"] = fit_lengths(lengths, counts, target - passes * words)
+    # Sources are rounded independently of each other.
+    own_seed = [seed % (1 << 64), crc32(str(histogram["source"].iloc[0]).encode())]
+    histogram["extra"] = fit_lengths(lengths, counts, target - passes * words, own_seed)
     return histogram[["source", "size", "n", "source_size", "target", "passes", "extra"]]
 
 
@@ -145,7 +181,7 @@ def mix_to_weights(
         .select("source", "size", "n", "source_size", "target")
         .groupBy("source")
         .applyInPandas(
-            _fit_source,
+            lambda histogram: _fit_source(histogram, seed),
             "source string, size long, n long, source_size long, target double, passes long, extra long",
         ),
         "length_plan",

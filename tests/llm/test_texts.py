@@ -156,6 +156,23 @@ def test_lengths_meet_the_budget():
         assert 0 <= budget - (take * lengths).sum() <= 2
 
 
+def test_selection_keeps_the_length_profile():
+    rng = np.random.default_rng(1)
+    lengths, counts = np.unique(np.exp(rng.normal(6, 1, 2000)).astype(np.int64) + 1, return_counts=True)
+    words = int((lengths * counts).sum())
+    rank = np.cumsum(counts) / counts.sum()
+    for part in (8, 9, 10, 11, 12):
+        take = fit_lengths(lengths, counts, words // part)
+        assert (take * lengths).sum() == words // part
+        for some in (rank <= 0.5, (rank > 0.5) & (rank <= 0.95), rank > 0.95):
+            assert take[some].sum() == pytest.approx(counts[some].sum() / part, rel=0.15, abs=6)
+
+
+def test_long_documents_are_taken_if_they_fit():
+    assert fit_lengths(np.array([40_000]), np.array([10]), 45_000).tolist() == [1]
+    assert fit_lengths(np.array([22_500, 25_000]), np.array([5, 5]), 45_000).tolist() == [2, 0]
+
+
 def test_mix_meets_targets_and_repeats_itself(documents):
     rng = random.Random(5)
     rows = [(i, _say(rng, ENGLISH, rng.randint(1, 60)), None, [None, "a", "b", "c"][min(3, i % 7)]) for i in range(600)]
