@@ -18,8 +18,14 @@ from pricewave.operators.joins import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: nulls and texts without a letter."""
-    identified = identify_language(docs, train_language_model(docs))
+    """Drop documents whose text is in no language: nulls and texts without a letter.
+
+    If no document has a lang value to learn from, the letters alone decide.
+    """
+    trees = train_language_model(docs)
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_language(docs, trees)
     return identified.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
