@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewave.config import run_dir
 from pricewave.llm.language import UNDETERMINED, identify_language, train_language_model
 from pricewave.llm.mixing import mix_documents
 from pricewave.llm.near_duplicates import join_near_duplicates
-from pricewave.llm.packing import pack_documents
+from pricewave.llm.packing import pack_documents, write_buckets
 from pricewave.llm.suffix_index import remove_repeats
 from pricewave.operators.joins import stage
 
@@ -49,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of power-of-two lengths, none of which crosses documents."""
-    return pack_documents(docs)
+    """Token sequences of power-of-two lengths, none of which crosses documents, written to one folder per length."""
+    sequences = pack_documents(docs)
+    path = f"{run_dir(spark, 'sequences')}/by_length"
+    write_buckets(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)
 
 
 STAGES = [
@@ -63,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each stage's result is written before the next one reads it."""
+    """Apply all stages to the documents table; each stage's result is written before the next one reads it.
+
+    The packed sequences come from the folders that the last stage writes.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, apply in STAGES:
+    for name, apply in STAGES[:-1]:
         docs = stage(apply(spark, docs, tables_dir), name.replace(" ", "_"))
-    return docs
+    return pack(spark, docs, tables_dir)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from pricewave.llm.packing import pack_documents
 
 
 def test_texts_stay_if_no_language_is_known(spark, documents):
@@ -10,3 +13,13 @@ def test_texts_stay_if_no_language_is_known(spark, documents):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_sequences_are_written_by_length(spark, documents):
+    docs = documents(*[(i, "word " * (37 * i)) for i in range(40)], (90, None))
+    packed = corpus_pipeline.pack(spark, docs, "")
+    assert packed.dtypes == pack_documents(docs).dtypes
+    rows = packed.withColumn("file", F.input_file_name()).collect()
+    assert len({r.length for r in rows}) == 11
+    assert all(f"/length={r.length}/" in r.file and len(r.ids) == 4 * r.length for r in rows)
+    assert sorted((r.doc_id, r.start, r.ids) for r in rows) == sorted((r.doc_id, r.start, r.ids) for r in pack_documents(docs).collect())
