@@ -1,13 +1,13 @@
-"""Near-duplicate texts: an n-gram Jaccard join with a MinHash LSH forest.
+"""Near-duplicate texts: an n-gram Jaccard join with banded MinHash signatures.
 
 1. Equal texts are joined first and go on as one.
 2. Each text's set of word 5-grams is summarised by TREES signatures of
-   MAX_DEPTH minimum hashes. Each signature is a path in a prefix trie, one
-   trie per tree; texts that share a path prefix are candidates. Starting from
-   the whole path, the prefix is shortened until pairs at the least similarity
-   meet in some tree with the target recall.
-3. Under each trie node, pairs whose signatures agree too little are dropped;
-   the others connect texts to candidate clusters.
+   MAX_DEPTH minimum hashes. Texts that share the first hashes of a signature
+   are candidates. How many must be equal is the same for all texts: the most
+   at which pairs at the least similarity are found with the target recall.
+3. Among texts that share them, pairs whose signatures agree too little are
+   dropped, which the recall allows for; the others connect texts to candidate
+   clusters.
 4. The 5-gram sets of each cluster are compared exactly. Large clusters are
    split into blocks, and blocks return link counts instead of pairs.
 """
@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,9 @@ MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.998
 TREES = 12
 MAX_DEPTH = 6
-# Share of equal minimum hashes below which a candidate pair is dropped: over
-# three standard errors under the least similarity.
-MIN_AGREEMENT = 0.65
+# Share of equal minimum hashes below which a candidate pair is dropped: four
+# standard errors under the least similarity.
+MIN_AGREEMENT = 0.61
 SIGNATURE_PART_ROWS = 1024
 TEXT_PART_ROWS = 128
 # Columns of the incidence matrix multiplied at once.
@@ -43,9 +44,13 @@ _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def prefix_depth(similarity: float, trees: int = TREES, max_depth: int = MAX_DEPTH, recall: float = TARGET_RECALL) -> int:
-    """The longest prefix at which a pair of this similarity meets in some tree with the wanted probability."""
-    depth = max_depth
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
+    """The longest prefix at which a pair of this similarity is found with the wanted probability.
+
+    It is missed if it meets in no tree or if too few of its hashes agree.
+    """
+    hashes, depth = trees * max_depth, max_depth
+    disagreeing = sum(comb(hashes, k) * similarity**k * (1 - similarity) ** (hashes - k) for k in range(ceil(MIN_AGREEMENT * hashes)))
+    while depth > 1 and 1 - (1 - similarity**depth) ** trees - disagreeing < recall:
         depth -= 1
     return depth
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewave.llm.clusters import connected_components
 from pricewave.llm.embedding_links import link_embeddings
-from pricewave.llm.near_duplicates import join_near_duplicates, prefix_depth
+from pricewave.llm.near_duplicates import MAX_DEPTH, TARGET_RECALL, TREES, _agreeing, join_near_duplicates, prefix_depth
 from pricewave.llm.suffix_index import MATCH_BYTES, SuffixIndex, remove_repeats
 
 
@@ -53,6 +55,16 @@ def test_prefixes_shorten_until_the_recall_is_met():
     assert prefix_depth(0.3) == 1
 
 
+def test_dropped_pairs_count_in_the_recall():
+    hashes = TREES * MAX_DEPTH
+    # Row k agrees with the last one in k hashes.
+    rows = [np.where(np.arange(hashes) < k, 0, k + 1).astype(np.uint32).tobytes() for k in range(hashes + 1)]
+    dropped = np.flatnonzero(~_agreeing(pa.array(rows, pa.binary()))[-1])
+    lost = sum(comb(hashes, k) * 0.8**k * 0.2 ** (hashes - k) for k in dropped.tolist())
+    unmet = (1 - 0.8 ** prefix_depth(0.8)) ** TREES
+    assert 1 - lost - unmet >= TARGET_RECALL
+
+
 def _without_repeats(rows):
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
