@@ -22,6 +22,8 @@ _BYTE_CODES = np.random.default_rng(3).integers(0, 2**64, 256, dtype=np.uint64)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 _LETTER = ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
+# Bytes of words without punctuation; bytes above ASCII belong to letters.
+WORD = _LETTER | _DIGIT
 IS_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 # Character classes: letters and digits lose their identity, marks keep theirs.
 CLASS = np.where(_LETTER, np.where((_BYTES >= 65) & (_BYTES <= 90), 65, 97), np.where(_DIGIT, 48, _BYTES)).astype(np.uint64)
@@ -81,6 +83,11 @@ class Words:
         ends = self.ends if length is None else np.minimum(self.ends, self.starts + length)
         return (self._prefix[ends] - self._prefix[self.starts]) * self._down[self.starts]
 
+    def pair_codes(self) -> np.ndarray:
+        """Hash of each word with the next one, also across texts; one fewer than there are words."""
+        hashes = self.hashes()
+        return hashes[:-1] * _MIX + hashes[1:]
+
 
 def distinct_by_text(features: list[np.ndarray], owners: list[np.ndarray], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features: bounds per text and feature numbers, ascending."""
@@ -113,7 +120,7 @@ def style_features(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 def term_features(flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indicators of lower-case words without punctuation and of their first 4, 5 and 6 bytes."""
     data, owner = padded(flat, bounds, PAD)
-    words = Words.of(LOWER[data], owner, _LETTER | _DIGIT)
+    words = Words.of(LOWER[data], owner, WORD)
     features, owners = [mixed(words.hashes(), 5)], [words.owner]
     for length in (4, 5, 6):
         long_enough = words.ends - words.starts >= length

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewave.llm.embedding_links import link_embeddings
 from pricewave.llm.language import predict_languages
+from pricewave.llm.license_scan import license_report
 from pricewave.llm.mixing import mix_documents
 from pricewave.llm.near_duplicates import join_near_duplicates
 from pricewave.llm.packing import packing_report
 from pricewave.llm.quality_classifier import predict_quality
 from pricewave.llm.quality_rules import apply_quality_rules
+from pricewave.llm.ranked_search import search_documents
 from pricewave.llm.suffix_index import removal_digest
 from pricewave.llm.toxicity import predict_toxicity
 
@@ -62,3 +64,13 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token of every document lies in training sequences."""
     return packing_report(_table(spark, tables_dir, "documents"))
+
+
+def search_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark passage best."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def scan_for_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and license wording in every document."""
+    return license_report(_table(spark, tables_dir, "documents"))
