@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +44,43 @@ def run_dir(spark: SparkSession, job: str) -> str:
     Each run writes into its own folder, so a rerun never has to delete what an
     earlier run left behind.
     """
-    return f"{shared_dir(spark)}/pricewave/{job}/{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/pricewave/{job}/{uuid.uuid4().hex}"
+    if (made := _passing.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+# The run folders made since ``passing_runs`` was entered.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_runs(spark: SparkSession) -> Iterator[None]:
+    """Delete the run folders that are made inside the block when it ends.
+
+    For work that repeats for as long as a stream runs, and whose results are
+    written elsewhere before the block ends.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for folder in made:
+            delete_own(spark, folder)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path and the path on it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this process made."""
+    fs, found = file_system(spark, path)
+    fs.delete(found, True)
 
 
 def published_dir(spark: SparkSession, name: str) -> str:

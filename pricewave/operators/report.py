@@ -74,12 +74,12 @@ def _metric_value(metric: str):
 _CHART_NAMES = dict(zip(PREDICTION_COLUMNS, CSV_PREDICTION_HEADERS))
 
 
-def select_metric(report: DataFrame, metrics: list[str] | None = None, chart_names: bool = True) -> DataFrame:
+def select_metric(report: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """One row per report row and chartable metric: id, symbol, rank, metric, value."""
     metrics = metrics or CHART_METRICS
     pairs = [
         F.struct(
-            F.lit(_CHART_NAMES.get(m, m) if chart_names else m).alias("metric"),
+            F.lit(_CHART_NAMES.get(m, m)).alias("metric"),
             _metric_value(m).cast("double").alias("value"),
         )
         for m in metrics
@@ -89,13 +89,13 @@ def select_metric(report: DataFrame, metrics: list[str] | None = None, chart_nam
 
 
 def symbol_totals(report: DataFrame, min_rank: int = 1, max_rank: int = 20) -> DataFrame:
-    """Per symbol and metric, the total over rows ranked min_rank..max_rank.
+    """Per symbol and metric (under its chart name), the total over rows ranked min_rank..max_rank.
 
     Totals skip nulls and are null when every value is null; assets sharing a
     symbol merge and a null symbol is its own group.
     """
     ranked = report.where((_rank_int() >= F.lit(min_rank)) & (_rank_int() <= F.lit(max_rank)))
-    long = select_metric(ranked, chart_names=False)
+    long = select_metric(ranked)
     return long.groupBy("symbol", "metric").agg(F.sum("value").alias("total"))
 
 

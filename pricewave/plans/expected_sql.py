@@ -253,6 +253,9 @@ SELECT crypto, date, priceUsd, time FROM recent_prices
 UNION ALL
 SELECT h.crypto, h.date, h.priceUsd, h.time FROM price_history h
 WHERE NOT EXISTS (SELECT 1 FROM recent_prices r WHERE r.crypto = h.crypto AND r.date = h.date)
+  AND NOT (h.date IS NULL AND EXISTS (
+    SELECT 1 FROM recent_prices r WHERE r.date IS NULL AND r.crypto IS NOT DISTINCT FROM h.crypto
+      AND r.priceUsd IS NOT DISTINCT FROM h.priceUsd AND r.time IS NOT DISTINCT FROM h.time))
 """
 
 USABLE_MESSAGES = f'SELECT partition, "offset", timestamp, value FROM ({_usable_messages()})'
@@ -399,15 +402,14 @@ SELECT symbol, sum(TRY_CAST(priceUsd AS DOUBLE)) AS total
 FROM ({TOP_20_REPORT_ROWS}) GROUP BY symbol
 """
 
-_METRICS = [
-    ("volumeUsd24Hr", "TRY_CAST(volumeUsd24Hr AS DOUBLE)"),
-    ("marketCapUsd", "TRY_CAST(marketCapUsd AS DOUBLE)"),
-    ("priceUsd", "TRY_CAST(priceUsd AS DOUBLE)"),
-]
+_CHART = [("volumeUsd24Hr", "TRY_CAST(volumeUsd24Hr AS DOUBLE)"), ("marketCapUsd", "TRY_CAST(marketCapUsd AS DOUBLE)"),
+          ("priceUsd", "TRY_CAST(priceUsd AS DOUBLE)"), ("1_day prediction", "pred_1_day"),
+          ("3_days prediction", "pred_3_days"), ("1_week prediction", "pred_1_week"),
+          ("1_month prediction", "pred_1_month")]
 
 SYMBOL_METRIC_TOTALS = f"""
 WITH r AS (SELECT * FROM ({FORECAST_REPORT_ROWS}) WHERE TRY_CAST(rank AS INTEGER) BETWEEN 1 AND 20)
-{' UNION ALL '.join(f"SELECT symbol, '{m}' AS metric, sum({e}) AS total FROM r GROUP BY symbol" for m, e in _METRICS + [(p, p) for p in ['pred_1_day', 'pred_3_days', 'pred_1_week', 'pred_1_month']])}
+{' UNION ALL '.join(f"SELECT symbol, '{m}' AS metric, sum({e}) AS total FROM r GROUP BY symbol" for m, e in _CHART)}
 """
 
 LONG_TIME_SPLIT_SAMPLES = _samples("price_history", "split, crypto", 1, _TIME_SPLIT)
@@ -425,11 +427,6 @@ FROM (SELECT DISTINCT crypto FROM ({_typed('recent_prices')})) c LEFT JOIN ({REC
 
 RECENT_FORECAST_ARRAYS = f"SELECT crypto, yhat FROM ({RECENT_FORECASTS})"
 
-_CHART = [("volumeUsd24Hr", "TRY_CAST(volumeUsd24Hr AS DOUBLE)"), ("marketCapUsd", "TRY_CAST(marketCapUsd AS DOUBLE)"),
-          ("priceUsd", "TRY_CAST(priceUsd AS DOUBLE)"), ("1_day prediction", "pred_1_day"),
-          ("3_days prediction", "pred_3_days"), ("1_week prediction", "pred_1_week"),
-          ("1_month prediction", "pred_1_month")]
-
 REPORT_METRICS_LONG = f"""
 WITH r AS ({FORECAST_REPORT_ROWS})
 {' UNION ALL '.join(f"SELECT id, symbol, rank, '{m}' AS metric, {e} AS value FROM r" for m, e in _CHART)}

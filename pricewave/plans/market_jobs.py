@@ -38,8 +38,9 @@ from pricewave.plans import ingest, serving, training
 from pricewave.plans.training import SplitSeries
 from pricewave.sources import feed, snapshots
 from pricewave.sources import sinks
-from pricewave.sources.tables import read_history, read_table
-from pricewave.schemas import N_IN, N_OUT
+from pricewave.sources.published import publish, read_parts
+from pricewave.sources.tables import read_table
+from pricewave.schemas import N_IN, N_OUT, PRICE_ROWS
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -125,10 +126,9 @@ def history_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_recent_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The long history with the 31-day table upserted by (crypto, date), written and read back."""
-    history = _t(spark, tables_dir, "price_history")
-    recent = _t(spark, tables_dir, "recent_prices")
-    merged = sinks.merge_recent(history, recent, recent.count())
-    return sinks.write_history(merged, f"{run_dir(spark, 'merge_recent_into_history')}/prices")
+    place = f"{run_dir(spark, 'merge_recent_into_history')}/prices"
+    sinks.write_history(_t(spark, tables_dir, "price_history"), place)
+    return sinks.merge_into_history(_t(spark, tables_dir, "recent_prices"), place)
 
 
 def index_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +362,7 @@ def enrich_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV and read back with declared types."""
     report = _report(spark, tables_dir)
-    path = sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+    path = publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
     return sinks.read_report_csv(spark, path)
 
 
@@ -396,7 +396,7 @@ def daily_refresh_and_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     responses = _t(spark, tables_dir, "history_responses")
     recent = ingest.refresh_history(responses, published_dir(spark, "recent_prices"), "skip")
     report = stage(_report(spark, tables_dir, recent=recent), "daily_report")
-    sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+    publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
     return report
 
 
@@ -408,21 +408,24 @@ def forecast_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published reports plus one for every usable partition-0 message without a report yet.
 
-    The lasting table belongs to its tables folder; a rerun appends only what is missing.
+    Reports made here are appended to a lasting table that belongs to the tables
+    folder; a rerun adds only what is missing. The published reports are read
+    where they lie, so rows added to them later are there at once, and a report
+    published under the same offset and time takes the place of one made here.
     """
     folder = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     place = published_dir(spark, f"report_history/{folder}")
-    if sinks.is_published(spark, place):
-        reports = sinks.report_table(spark, place)
-    else:
-        reports = sinks.append_reports(place, _t(spark, tables_dir, "published_reports"))
+    reports = _t(spark, tables_dir, "published_reports")
+    known = reports.select("snapshot_offset", "snapshot_at").distinct()
+    made = sinks.report_table(spark, place)
     log = _t(spark, tables_dir, "snapshot_log").where("partition = 0")
-    known = (F.col("offset") == F.col("snapshot_offset")) & (F.col("timestamp") == F.col("snapshot_at"))
-    missing = log.join(reports.select("snapshot_offset", "snapshot_at").distinct(), known, "left_anti")
-    if snapshots.usable_messages(missing).isEmpty():
-        return reports
-    recent = _t(spark, tables_dir, "recent_prices")
-    return sinks.append_reports(place, serving.dated_reports(recent, missing, _weights_model(spark, tables_dir)))
+    taken = known.union(made.select("snapshot_offset", "snapshot_at").distinct())
+    named = (F.col("offset") == F.col("snapshot_offset")) & (F.col("timestamp") == F.col("snapshot_at"))
+    missing = log.join(taken, named, "left_anti")
+    if not snapshots.usable_messages(missing).isEmpty():
+        recent = _t(spark, tables_dir, "recent_prices")
+        made = sinks.append_reports(place, serving.dated_reports(recent, missing, _weights_model(spark, tables_dir)))
+    return reports.unionByName(made.join(known, ["snapshot_offset", "snapshot_at"], "left_anti"))
 
 
 def full_market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,17 +435,17 @@ def full_market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     leaves the version published earlier in place.
     """
     recent = refresh_recent_history(spark, tables_dir)
-    merged = sinks.merge_recent(_t(spark, tables_dir, "price_history"), recent, recent.count())
-    long = sinks.publish(spark, published_dir(spark, "price_history"), lambda p: sinks.write_history(merged, p))
-    series = training.split_series(read_history(spark, long))
+    place = published_dir(spark, "price_history")
+    sinks.write_history(sinks.merge_recent(_t(spark, tables_dir, "price_history"), recent, recent.count()), place)
+    series = training.split_series(read_parts(spark, place, PRICE_ROWS))
     state, _log, _best = training.fit_with_validation(series)
-    saved = sinks.publish(
+    saved = publish(
         spark, published_dir(spark, "forecaster"), lambda p: training.save_forecaster(spark, state, series.index, p)
     )
     loaded, _ = training.load_forecaster(spark, saved)
     report = stage(_report(spark, tables_dir, recent=recent, model=loaded.model), "cycle_report")
     if not report.isEmpty():
-        sinks.publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+        publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
     return report
 
 

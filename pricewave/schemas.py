@@ -80,11 +80,24 @@ HORIZONS = [
 PREDICTION_COLUMNS = [report for _, _, report in HORIZONS]
 REPORT_COLUMNS = ASSET_FIELDS + PREDICTION_COLUMNS
 
+# A forecast report: twelve snapshot fields and four predictions.
+REPORT = T.StructType(
+    [T.StructField(f, T.StringType()) for f in ASSET_FIELDS]
+    + [T.StructField(p, T.DoubleType()) for p in PREDICTION_COLUMNS]
+)
+
 # Published forecast reports, one row per report and asset.
 PUBLISHED_REPORTS = T.StructType(
-    [T.StructField("snapshot_offset", T.LongType()), T.StructField("snapshot_at", T.TimestampType())]
-    + [T.StructField(f, T.StringType()) for f in ASSET_FIELDS]
-    + [T.StructField(p, T.DoubleType()) for p in PREDICTION_COLUMNS]
+    [T.StructField("snapshot_offset", T.LongType()), T.StructField("snapshot_at", T.TimestampType()), *REPORT.fields]
+)
+
+# The dashboard's totals per symbol and metric.
+SYMBOL_TOTALS = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("total", T.DoubleType()),
+    ]
 )
 
 TABLE_SCHEMAS = {

@@ -102,11 +102,11 @@ def flatten_history(responses: DataFrame, on_error: str = "skip") -> DataFrame:
     return flatten_entries(usable_responses(responses, on_error))
 
 
-def bounded_entries(responses: DataFrame, on_error: str = "skip") -> DataFrame:
-    """Entries whose time lies in their response's requested [start_ms, end_ms)."""
-    entries = flatten_entries(usable_responses(responses, on_error), ["start_ms", "end_ms"])
+def bounded_entries(responses: DataFrame, on_error: str = "skip", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Entries whose time lies in their response's requested [start_ms, end_ms), with its ``keep`` columns."""
+    entries = flatten_entries(usable_responses(responses, on_error), ["start_ms", "end_ms", *keep])
     inside = (F.col("time") >= F.col("start_ms")) & (F.col("time") < F.col("end_ms"))
-    return entries.where(inside).select("crypto", "date", "priceUsd", "time")
+    return entries.where(inside).select("crypto", "date", "priceUsd", "time", *keep)
 
 
 def limit_assets(responses: DataFrame, n: int = MAX_ASSETS) -> DataFrame:

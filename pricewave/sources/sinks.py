@@ -2,59 +2,47 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricewave.operators.joins import BROADCAST_ROWS
-from pricewave.schemas import ASSET_FIELDS, CSV_PREDICTION_HEADERS, PREDICTION_COLUMNS, PRICE_ROWS, PUBLISHED_REPORTS
+from pricewave.schemas import ASSET_FIELDS, CSV_PREDICTION_HEADERS, PREDICTION_COLUMNS, PRICE_ROWS, PUBLISHED_REPORTS, REPORT
+from pricewave.sources.published import PART, publish, publish_parts, read_parts, versions
 
 
-class EmptyResult(RuntimeError):
-    """Raised instead of replacing a table with nothing."""
+def month_part() -> Column:
+    """The part of a price table that a row belongs to: its month, or ``other`` without a date that starts with one."""
+    return F.when(F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}"), F.substring("date", 1, 7)).otherwise("other")
 
 
-def write_history(rows: DataFrame, path: str) -> DataFrame:
-    """Write a price table to a new folder and return it read back.
-
-    An empty result is never written: a feed outage must not wipe a table.
-    The folder must not exist yet; callers publish each run under its own
-    folder, which makes a rerun after a failure produce the same table.
-    """
-    spark = rows.sparkSession
-    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in PRICE_ROWS.fields])
-    if rows.isEmpty():
-        raise EmptyResult(f"refusing to write an empty price table to {path}")
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(PRICE_ROWS).parquet(path)
+def _price_rows() -> list[Column]:
+    return [F.col(f.name).cast(f.dataType) for f in PRICE_ROWS.fields]
 
 
-def publish(spark: SparkSession, place: str, write: Callable[[str], object]) -> str:
-    """Replace what is published at ``place``: write a new version, then make it the current one.
+def write_history(rows: DataFrame, place: str) -> DataFrame:
+    """Publish a whole price table at ``place``, cut by month, and return it read back.
 
-    Readers see the old version until the new one is complete, and a failed
-    run changes nothing. Returns the new version's folder.
+    An empty result is never written: a feed outage must not wipe a table.
     """
-    version = uuid.uuid4().hex
-    write(f"{place}/{version}")
-    entry = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"))
-    entry.write.mode("append").parquet(f"{place}/versions")
-    return f"{place}/{version}"
-
+    publish_parts(rows.select(*_price_rows(), month_part().alias(PART)), place)
+    return read_parts(rows.sparkSession, place, PRICE_ROWS)
 
-def published(spark: SparkSession, place: str) -> str:
-    """The folder of the version published last at ``place``."""
-    newest = spark.read.parquet(f"{place}/versions").agg(F.max_by("version", "published_at")).first()[0]
-    return f"{place}/{newest}"
 
+def merge_into_history(recent: DataFrame, place: str) -> DataFrame:
+    """Upsert recent rows into the price table at ``place`` and return the whole table.
 
-def is_published(spark: SparkSession, place: str) -> bool:
-    """Whether anything has been published at ``place`` yet."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{place}/versions")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    Only the months that the recent rows lie in are read and written again.
+    """
+    spark = recent.sparkSession
+    # At most one row per month.
+    months = [r[0] for r in recent.select(month_part()).distinct().collect()]
+    merged = merge_recent(read_parts(spark, place, PRICE_ROWS, months), recent)
+    if months:
+        publish_parts(merged.withColumn(PART, month_part()), place, months)
+    return read_parts(spark, place, PRICE_ROWS)
 
 
 def append_reports(place: str, reports: DataFrame) -> DataFrame:
@@ -70,32 +58,30 @@ def append_reports(place: str, reports: DataFrame) -> DataFrame:
 
 def report_table(spark: SparkSession, place: str) -> DataFrame:
     """All reports appended at ``place``."""
-    # One small row per append.
-    parts = [r.version for r in spark.read.parquet(f"{place}/versions").select("version").collect()]
-    return spark.read.schema(PUBLISHED_REPORTS).parquet(*[f"{place}/{part}" for part in parts])
+    folders = [f"{place}/{version.name}" for version in versions(spark, place)]
+    return spark.read.schema(PUBLISHED_REPORTS).parquet(*folders) if folders else spark.createDataFrame([], PUBLISHED_REPORTS)
 
 
 def merge_recent(history: DataFrame, recent: DataFrame, recent_rows: int | None = None) -> DataFrame:
     """Upsert recent rows into the long history by (crypto, date).
 
-    Every recent row is kept, and every long-history row whose (crypto, date)
-    does not occur among the recent rows. Keys match exactly; a null date
-    never matches. The recent keys are broadcast when their count is known
-    to be small, otherwise the anti join shuffles on (crypto, date), where
-    intraday rows of a hot asset spread over many keys.
+    Every recent row is kept, and every long-history row that none of them
+    replaces. Dates match exactly as text. A row without a date has no day to
+    be replaced by; only a recent row equal to it in all columns replaces it, so
+    merging the same rows again changes nothing. The recent keys are broadcast
+    when their count is known to be small, otherwise the anti join shuffles,
+    where intraday rows of a hot asset spread over many keys.
     """
-    keys = recent.where(F.col("crypto").isNotNull() & F.col("date").isNotNull()).select("crypto", "date").distinct()
+    cols = ["crypto", "date", "priceUsd", "time"]
+    undated = F.col("date").isNull()
+    key = [F.col("crypto"), F.col("date"), F.when(undated, F.col("priceUsd")), F.when(undated, F.col("time"))]
+    names = ["_crypto", "_date", "_price", "_time"]
+    keys = recent.select(*[c.alias(n) for c, n in zip(key, names)]).distinct()
     if recent_rows is not None and recent_rows <= BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    kept = history.join(keys, ["crypto", "date"], "left_anti")
-    cols = ["crypto", "date", "priceUsd", "time"]
-    return recent.select(*cols).unionByName(kept.select(*cols))
-
+    same = reduce(and_, [c.eqNullSafe(F.col(n)) for c, n in zip(key, names)])
+    return recent.select(*cols).unionByName(history.join(keys, same, "left_anti").select(*cols))
 
-REPORT_CSV_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in ASSET_FIELDS]
-    + [T.StructField(p, T.DoubleType()) for p in PREDICTION_COLUMNS]
-)
 
 # Standard CSV: quote with ", double inner quotes, keep spaces, nulls as empty fields.
 CSV_OPTIONS = {
@@ -125,7 +111,7 @@ def write_report_csv(report: DataFrame, path: str, mode: str = "errorifexists")
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report CSV back with declared types; quoted fields may span lines."""
     return (
-        spark.read.schema(REPORT_CSV_SCHEMA)
+        spark.read.schema(REPORT)
         .options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "true")

@@ -6,7 +6,10 @@ The newest usable message replaces every earlier one entirely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import json_data
@@ -59,50 +62,34 @@ def decode_snapshots(log: DataFrame) -> DataFrame:
     return _explode_assets(usable_messages(log), ["partition", "offset"])
 
 
-def _pick_newest(messages: DataFrame) -> DataFrame:
-    """Per partition, the usable message with the highest offset.
-
-    A max_by aggregation keeps a single candidate per task before any shuffle.
-    """
-    newest = usable_messages(messages).groupBy("partition").agg(
-        F.max_by(F.struct("offset", "value"), "offset").alias("m")
-    )
-    return newest.select("partition", F.col("m.offset").alias("offset"), F.col("m.value").alias("value"))
-
-
 def newest_usable(log: DataFrame, partition: int | None = 0, candidates: int = 16) -> DataFrame:
     """The newest usable message of one partition, or of every partition when None.
 
-    Messages are large and the log only grows, so the whole log is not parsed:
-    only the ``candidates`` newest offsets of each partition are looked up
-    (reading the offset column alone), their bound is pushed into the scan
-    so older row groups are skipped, and those few messages are validated.
-    A partition none of whose newest candidates is usable is searched in
-    full, so the result is the same as scanning everything.
+    Messages are large and the log only grows, so it is searched backward from
+    each partition's end: first its ``candidates`` newest offsets, then twice as
+    many before them, and so on until a usable message appears. The offset
+    bounds are pushed into the scan, which skips older row groups, so about
+    twice as many messages are parsed as lie behind the usable one.
     """
     scoped = log if partition is None else log.where(F.col("partition") == F.lit(partition))
-    newest_first = Window.partitionBy("partition").orderBy(F.col("offset").desc())
     # One row per log partition (a topic has few), so the bounds come to the driver.
-    bounds = (
-        scoped.select("partition", "offset")
-        .withColumn("_rk", F.row_number().over(newest_first))
-        .where(F.col("_rk") <= candidates)
-        .groupBy("partition")
-        .agg(F.min("offset").alias("lo"))
-        .collect()
-    )
-    if not bounds:
-        return _pick_newest(scoped)
-    recent_cond = None
-    for b in bounds:
-        c = (F.col("partition") == F.lit(b["partition"])) & (F.col("offset") >= F.lit(b["lo"]))
-        recent_cond = c if recent_cond is None else (recent_cond | c)
-    picked = _pick_newest(scoped.where(recent_cond))
-    found = {r["partition"] for r in picked.select("partition").collect()}
-    missing = [b["partition"] for b in bounds if b["partition"] not in found]
-    if missing:
-        picked = picked.unionByName(_pick_newest(scoped.where(F.col("partition").isin(missing))))
-    return picked
+    ends = scoped.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    ahead = {r["partition"]: (r["first"], r["last"]) for r in ends}
+    found: dict[int, int] = {}
+    while ahead:
+        ranges = {p: (max(first, last - candidates + 1), last) for p, (first, last) in ahead.items()}
+        newest = usable_messages(_between(scoped, ranges)).groupBy("partition").agg(F.max("offset").alias("offset"))
+        found |= {r["partition"]: r["offset"] for r in newest.collect()}
+        ahead = {p: (ahead[p][0], low - 1) for p, (low, _) in ranges.items() if p not in found and low > ahead[p][0]}
+        candidates *= 2
+    chosen = _between(scoped, {p: (offset, offset) for p, offset in found.items()})
+    return chosen.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
+
+
+def _between(log: DataFrame, ranges: dict[int, tuple[int, int]]) -> DataFrame:
+    """The messages of each partition whose offsets lie in its range, ends included."""
+    inside = [(F.col("partition") == F.lit(p)) & F.col("offset").between(low, high) for p, (low, high) in ranges.items()]
+    return log.where(reduce(or_, inside, F.lit(False)))
 
 
 def latest_snapshot(log: DataFrame, partition: int = 0) -> DataFrame:
@@ -137,9 +124,9 @@ def encode_snapshots(log: DataFrame) -> DataFrame:
 
 
 def message_fits(value: Column | str = "value", max_bytes: int = MAX_MESSAGE_BYTES) -> Column:
-    """True when a message is within the size cap, in bytes."""
+    """True when a message is under the size cap, in bytes."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.octet_length(v) <= F.lit(max_bytes)
+    return F.octet_length(v) < F.lit(max_bytes)
 
 
 def publish_snapshots(messages: DataFrame, log_dir: str, max_bytes: int = MAX_MESSAGE_BYTES) -> int:

@@ -9,19 +9,35 @@ variants hand back the running query for a continuously polled deployment.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pricewave.config import published_dir, run_dir
+from pricewave.config import passing_runs, published_dir, run_dir
 from pricewave.operators.clean import index_assets_from_counts, rejected_rows, typed_rows
 from pricewave.operators.forecaster import newest_forecaster
+from pricewave.operators.joins import stage
 from pricewave.operators.report import symbol_totals
-from pricewave.plans.ingest import publish_entries
+from pricewave.plans.ingest import asset_part, publish_entries
 from pricewave.plans.serving import report_for_messages
-from pricewave.schemas import TABLE_SCHEMAS
+from pricewave.schemas import REPORT, SYMBOL_TOTALS, TABLE_SCHEMAS
 from pricewave.sources import sinks
 from pricewave.sources.feed import bounded_entries, failed_responses, standing_responses
+from pricewave.sources.published import (
+    PART,
+    RETAIN_SECONDS,
+    current,
+    is_published,
+    publish,
+    publish_parts,
+    published,
+    read_parts,
+)
 from pricewave.sources.snapshots import decode_snapshots, is_usable
 from pricewave.sources.tables import read_table, table_path
 
@@ -82,9 +98,11 @@ def stream_snapshot_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["snapshot_log"]).parquet(f"{out}/log")
 
 
-def _overwrite_each_batch(path: str):
+def _replace_each_batch(place: str, shape: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """A batch function that publishes ``shape(batch)`` at ``place``, once per batch; readers always find a whole table."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish(batch.sparkSession, place, shape(batch).write.parquet, f"batch-{batch_id}", RETAIN_SECONDS)
 
     return write
 
@@ -101,7 +119,7 @@ def start_latest_snapshot(log: DataFrame, out: str, available_now: bool = True)
     current = newest.select(
         "partition", F.col("m.offset").alias("offset"), F.col("m.n").cast("int").alias("n_assets")
     )
-    writer = current.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/current"))
+    writer = current.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(f"{out}/current"))
     return _run(writer, f"{out}/_chk", available_now)
 
 
@@ -109,7 +127,7 @@ def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest usable message of every partition, kept current."""
     out = run_dir(spark, "stream_latest_snapshot")
     _finish(start_latest_snapshot(read_stream(spark, tables_dir, "snapshot_log"), out))
-    return spark.read.parquet(f"{out}/current")
+    return spark.read.parquet(published(spark, f"{out}/current"))
 
 
 def start_decoded_snapshots(log: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
@@ -132,59 +150,71 @@ def _newest_partition0(log: DataFrame) -> DataFrame:
     return newest.select("partition", F.col("m.offset").alias("offset"), F.col("m.value").alias("value"))
 
 
-def start_forecast_report(
-    log: DataFrame, tables_dir: str, out: str, available_now: bool = True
+def _start_report_job(
+    log: DataFrame, tables_dir: str, out: str, place: str, write: Callable[[DataFrame, str], None], available_now: bool
 ) -> StreamingQuery:
-    """Rebuild the report whenever a newer usable partition-0 message arrives.
+    """Publish ``write(report, folder)`` at ``place`` whenever a newer usable partition-0 message arrives.
 
     The 31-day table and the model are reread in every batch, so the report
-    follows their latest versions; the CSV and a Parquet copy are replaced
-    as a whole each time.
+    follows their latest versions. A batch repeated after a restart is not
+    published again. Tables staged on the way are deleted with the batch, and
+    versions an hour after they were replaced, so disk use stays bounded.
     """
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        recent = read_table(spark, tables_dir, "recent_prices")
-        model = newest_forecaster(read_table(spark, tables_dir, "forecaster_weights"))
-        report = report_for_messages(recent, batch, model).persist()
-        sinks.write_report_csv(report, f"{out}/report_csv", mode="overwrite")
-        report.write.mode("overwrite").parquet(f"{out}/report")
-        report.unpersist()
-
-    writer = _newest_partition0(log).writeStream.outputMode("update").foreachBatch(rebuild)
-    return _run(writer, f"{out}/_chk", available_now)
+        with passing_runs(spark):
+            # At most one message; each use of the batch itself would run the stream's aggregation again.
+            message = stage(batch, "message")
+            if not message.isEmpty():
+                recent = read_table(spark, tables_dir, "recent_prices")
+                model = newest_forecaster(read_table(spark, tables_dir, "forecaster_weights"))
+                report = report_for_messages(recent, message, model)
+                publish(spark, place, partial(write, report), f"batch-{batch_id}", RETAIN_SECONDS)
+
+    return _run(_newest_partition0(log).writeStream.outputMode("update").foreachBatch(rebuild), f"{out}/_chk", available_now)
+
+
+def start_forecast_report(
+    log: DataFrame, tables_dir: str, out: str, available_now: bool = True
+) -> StreamingQuery:
+    """Rebuild the report, as CSV and as Parquet, whenever a newer usable partition-0 message arrives."""
+
+    def write(report: DataFrame, folder: str) -> None:
+        report.write.parquet(f"{folder}/rows")
+        sinks.write_report_csv(report.sparkSession.read.parquet(f"{folder}/rows"), f"{folder}/csv")
+
+    return _start_report_job(log, tables_dir, out, f"{out}/report", write, available_now)
 
 
 def stream_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast report, rebuilt per new snapshot message."""
     out = run_dir(spark, "stream_forecast_report")
     _finish(start_forecast_report(read_stream(spark, tables_dir, "snapshot_log", BACKLOG_FILES), tables_dir, out))
-    return spark.read.parquet(f"{out}/report")
+    return _newest_rows(spark, f"{out}/report", REPORT)
+
+
+def _newest_rows(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
+    """The rows published last at ``place``; none if no message has been usable yet."""
+    if not is_published(spark, place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{published(spark, place)}/rows")
 
 
 def start_symbol_totals(log: DataFrame, tables_dir: str, out: str, available_now: bool = True) -> StreamingQuery:
     """Replace the dashboard's per-symbol totals whenever a newer usable message arrives."""
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        recent = read_table(spark, tables_dir, "recent_prices")
-        model = newest_forecaster(read_table(spark, tables_dir, "forecaster_weights"))
-        totals = symbol_totals(report_for_messages(recent, batch, model))
-        totals.write.mode("overwrite").parquet(f"{out}/totals")
+    def write(report: DataFrame, folder: str) -> None:
+        symbol_totals(report).write.parquet(f"{folder}/rows")
 
-    writer = _newest_partition0(log).writeStream.outputMode("update").foreachBatch(rebuild)
-    return _run(writer, f"{out}/_chk", available_now)
+    return _start_report_job(log, tables_dir, out, f"{out}/totals", write, available_now)
 
 
 def stream_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's per-symbol totals for ranks 1 to 20, replaced per new snapshot message."""
     out = run_dir(spark, "stream_symbol_totals")
     _finish(start_symbol_totals(read_stream(spark, tables_dir, "snapshot_log", BACKLOG_FILES), tables_dir, out))
-    return spark.read.parquet(f"{out}/totals")
+    return _newest_rows(spark, f"{out}/totals", SYMBOL_TOTALS)
 
 
 # ------------------------------------------------------------ price tables
@@ -214,21 +244,32 @@ def stream_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def start_recent_prices(responses: DataFrame, out: str, place: str, available_now: bool = True) -> StreamingQuery:
     """Bring the 31-day table at ``place`` up to date with every batch of feed responses.
 
-    The standing response of every asset is kept under ``out``. Merging a batch
-    into it a second time changes nothing, so a restart may repeat a batch.
-    Each batch's failed responses are set aside with their asset and reason.
+    The standing response of every asset is kept under ``out``. Responses and
+    prices lie in the same asset parts, and a batch rewrites only those that its
+    assets belong to. The whole table is written if something else was published
+    at ``place`` meanwhile. Merging a batch a second time changes nothing, so a
+    restart may repeat it. Each batch's failed responses are set aside with
+    their asset and reason.
     """
+    standing = f"{out}/standing"
+    # Marks the versions that this stream published.
+    mine = hashlib.sha256(out.encode()).hexdigest()[:16]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, once = batch.sparkSession, f"{mine}-{batch_id}"
         failed = failed_responses(batch).select("asset_pos", "crypto", "attempt", "status", "reason")
-        sinks.publish(spark, f"{out}/quarantine/{batch_id}", failed.write.parquet)
-        seen = batch
-        if sinks.is_published(spark, f"{out}/standing"):
-            seen = spark.read.parquet(sinks.published(spark, f"{out}/standing")).unionByName(batch)
-        once = standing_responses(seen).dropDuplicates(["asset_pos"])
-        standing = sinks.publish(spark, f"{out}/standing", once.write.parquet)
-        publish_entries(spark.read.parquet(standing), place)
+        publish(spark, f"{out}/quarantine/{batch_id}", failed.write.parquet, once)
+        touched = [r[0] for r in batch.select(asset_part()).distinct().collect()]
+        if not touched:
+            return
+        seen = read_parts(spark, standing, batch.schema, touched).unionByName(batch)
+        kept = standing_responses(seen).dropDuplicates(["asset_pos"])
+        publish_parts(kept.withColumn(PART, asset_part()), standing, touched, once, RETAIN_SECONDS)
+        newest = current(spark, place)
+        if newest is not None and newest.once.startswith(mine):
+            publish_entries(read_parts(spark, standing, batch.schema, touched), place, "skip", touched, once)
+        else:
+            publish_entries(read_parts(spark, standing, batch.schema), place, "skip", None, once)
 
     return _run(responses.writeStream.foreachBatch(update), f"{out}/_chk", available_now)
 
@@ -238,17 +279,15 @@ def stream_recent_prices_refresh(spark: SparkSession, tables_dir: str) -> DataFr
     out = run_dir(spark, "stream_recent_prices_refresh")
     responses = read_stream(spark, tables_dir, "history_responses")
     _finish(start_recent_prices(responses, out, published_dir(spark, "recent_prices")))
-    return bounded_entries(spark.read.parquet(sinks.published(spark, f"{out}/standing")))
+    return bounded_entries(read_parts(spark, f"{out}/standing", TABLE_SCHEMAS["history_responses"]))
 
 
 def start_asset_row_counts(rows: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Row counts per asset in checkpointed state; each batch republishes the asset index."""
     counts = rows.where(F.col("crypto").isNotNull()).groupBy("crypto").agg(F.count(F.lit(1)).alias("n_rows"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        index_assets_from_counts(batch).write.mode("overwrite").parquet(f"{out}/index")
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        _replace_each_batch(f"{out}/index", index_assets_from_counts)
+    )
     return _run(writer, f"{out}/_chk", available_now)
 
 
@@ -256,4 +295,4 @@ def stream_asset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-asset row counts of the long history and the asset index they define."""
     out = run_dir(spark, "stream_asset_row_counts")
     _finish(start_asset_row_counts(read_stream(spark, tables_dir, "price_history"), out))
-    return spark.read.parquet(f"{out}/index")
+    return spark.read.parquet(published(spark, f"{out}/index"))

@@ -379,6 +379,21 @@ def test_newest_usable_falls_back_past_broken_candidates(spark):
     assert [r["id"] for r in snapshots.latest_snapshot(log).collect()] == ["b", "c"]
 
 
+def test_search_for_the_newest_message_reaches_no_further_than_twice_the_broken_ones(spark, monkeypatch):
+    log = _log(spark, [(0, i, _msg("a") if i < 3000 else None) for i in range(4000)])
+    looked_at, between = [], snapshots._between
+
+    def watched(log, ranges):
+        looked_at.extend(ranges.values())
+        return between(log, ranges)
+
+    monkeypatch.setattr(snapshots, "_between", watched)
+    assert [r["offset"] for r in snapshots.newest_usable(log).collect()] == [2999]
+    assert min(low for low, _ in looked_at) >= 4000 - 2 * 1000 - 16
+    assert snapshots.newest_usable(log.where("offset >= 3000")).count() == 0
+    assert snapshots.newest_usable(log.where("false"), None).count() == 0
+
+
 def test_assets_unseen_by_a_saved_index_share_one_extra_code(spark):
     saved = spark.createDataFrame([("a", 5, 0.0), ("b", 3, 1.0)], "crypto string, n_rows long, crypto_index double")
     rows = price_rows(spark, {"a": [1.0], "b": [2.0], "new1": [3.0], "new2": [4.0]})

@@ -6,8 +6,7 @@ from datetime import date, timedelta
 
 from pricewave.plans import market_jobs, training
 from pricewave.schemas import PRICE_ROWS, TABLE_SCHEMAS
-from pricewave.sources.sinks import published
-from pricewave.sources.tables import read_history
+from pricewave.sources.published import parts, published, read_parts
 from pricewave.streaming.jobs import start_recent_prices
 
 
@@ -51,9 +50,23 @@ def test_cycle_report_has_the_predictions_of_the_refreshed_table(spark, data_dir
     assert sorted(map(str, cycle.collect())) == sorted(map(str, daily.collect()))
 
 
-def test_report_table_grows_only_by_missing_reports(spark, data_dir):
-    folder = str(data_dir / "odd")
-    assert market_jobs.report_history(spark, folder).count() == market_jobs.report_history(spark, folder).count()
+def test_report_table_grows_only_by_missing_reports(spark, data_dir, tmp_path):
+    folder = data_dir / "odd"
+    for name in ("snapshot_log", "recent_prices", "forecaster_weights"):
+        (tmp_path / f"{name}.parquet").symlink_to(folder / f"{name}.parquet")
+    reports = spark.read.parquet(str(folder / "published_reports.parquet"))
+    target = str(tmp_path / "published_reports.parquet")
+    reports.where("snapshot_offset % 2 = 0").write.parquet(target)
+    first = market_jobs.report_history(spark, str(tmp_path))
+    made = first.count() - reports.where("snapshot_offset % 2 = 0").count()
+    assert made > 0 and market_jobs.report_history(spark, str(tmp_path)).count() == first.count()
+    # Reports published later appear, repeats included; one that was made here already gives way to them.
+    late = reports.where("snapshot_offset % 2 = 1")
+    taken = first.join(reports.select("snapshot_offset", "snapshot_at").distinct(), ["snapshot_offset", "snapshot_at"], "left_anti").limit(1)
+    late.unionByName(taken).unionByName(taken).write.mode("append").parquet(target)
+    key = taken.first()
+    replaced = first.where((first.snapshot_offset == key.snapshot_offset) & (first.snapshot_at == key.snapshot_at)).count()
+    assert market_jobs.report_history(spark, str(tmp_path)).count() == reports.count() + made - replaced + 2
 
 
 def test_streamed_refresh_replaces_attempts_across_a_restart(spark, tmp_path):
@@ -64,7 +77,7 @@ def test_streamed_refresh_replaces_attempts_across_a_restart(spark, tmp_path):
         spark.createDataFrame(rows, TABLE_SCHEMAS["history_responses"]).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(TABLE_SCHEMAS["history_responses"]).parquet(source)
         start_recent_prices(stream, out, place).awaitTermination()
-        return sorted((r.crypto, r.priceUsd) for r in read_history(spark, published(spark, place)).collect())
+        return sorted((r.crypto, r.priceUsd) for r in read_parts(spark, place, PRICE_ROWS).collect())
 
     good, failed = '{"data":[{"priceUsd":%d,"time":7}]}', '{"error":"down"}'
     assert land((1, 1, good % 5), (2, 2, good % 6)) == [("coin-1", "5"), ("coin-2", "6")]
@@ -72,6 +85,12 @@ def test_streamed_refresh_replaces_attempts_across_a_restart(spark, tmp_path):
     assert land((1, 2, failed), (2, 1, good % 9), (3, 1, good % 7)) == [("coin-2", "6"), ("coin-3", "7")]
     quarantined = spark.read.parquet(published(spark, f"{out}/quarantine/1")).collect()
     assert [(r.crypto, r.reason) for r in quarantined] == [("coin-1", "error")]
+    # One asset's response rewrites only the part that its asset belongs to.
+    before = {table: parts(spark, table) for table in (place, f"{out}/standing")}
+    assert land((3, 2, good % 8)) == [("coin-2", "6"), ("coin-3", "8")]
+    for table, old in before.items():
+        new = parts(spark, table)
+        assert len(new) == len(old) and sum(new[part] != old[part] for part in new) == 1
 
 
 def test_jobs_share_a_series_prepared_once(spark, data_dir, monkeypatch):

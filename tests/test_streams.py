@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pricewave.schemas import PRICE_ROWS, SNAPSHOT_LOG
 from pricewave.sources import snapshots
+from pricewave.sources.published import published, versions
 from pricewave.streaming import jobs as S
 
 
@@ -33,7 +34,7 @@ def test_snapshot_streams_resume_without_loss_or_repeats(spark, tmp_path):
     S._finish(*S.start_snapshot_log(_stream(spark, f"{src}/*"), f"{out}/log"))
     S._finish(S.start_decoded_snapshots(_stream(spark, f"{src}/*"), f"{out}/decoded"))
     S._finish(S.start_latest_snapshot(_stream(spark, f"{src}/*"), f"{out}/latest"))
-    first = spark.read.parquet(f"{out}/latest/current").collect()
+    first = spark.read.parquet(published(spark, f"{out}/latest/current")).collect()
     assert [(r["partition"], r["offset"], r["n_assets"]) for r in first] == [(0, 3, 2)]
 
     # More messages land; the same checkpoints pick up only the new files.
@@ -50,7 +51,7 @@ def test_snapshot_streams_resume_without_loss_or_repeats(spark, tmp_path):
     decoded = sorted(tuple(r) for r in spark.read.parquet(f"{out}/decoded/assets").collect())
     assert decoded == sorted(tuple(r) for r in snapshots.decode_snapshots(whole).collect())
     assert decoded[0][-1] is None and any(r[11] == "1.5e-05" for r in decoded)
-    latest = spark.read.parquet(f"{out}/latest/current").collect()
+    latest = spark.read.parquet(published(spark, f"{out}/latest/current")).collect()
     assert [(r["partition"], r["offset"], r["n_assets"]) for r in latest] == [(0, 7, 2)]
 
 
@@ -69,20 +70,44 @@ def test_clean_history_stream_quarantines_rejects(spark, tmp_path):
     assert rejects == ["bad_date", "bad_price"]
 
 
-def test_stream_report_after_restart_equals_batch_report(spark, data_dir, tmp_path):
+def test_stream_reports_after_a_restart_equal_the_batch_reports(spark, data_dir, tmp_path):
+    from compare import diff
+
     from pricewave.plans import market_jobs
 
-    tables = str(data_dir / "sf0.001")
-    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    tables, src = str(data_dir / "sf0.001"), str(tmp_path / "src")
     log = spark.read.schema(SNAPSHOT_LOG).parquet(f"{tables}/snapshot_log.parquet")
-    log.where("offset < 1").write.parquet(f"{src}/batch1")
-    S._finish(S.start_forecast_report(_stream(spark, f"{src}/*"), tables, out))
-    log.where("offset >= 1").write.parquet(f"{src}/batch2")
-    S._finish(S.start_forecast_report(_stream(spark, f"{src}/*"), tables, out))
-    from compare import diff
-
-    streamed = spark.read.parquet(f"{out}/report").collect()
-    batch = market_jobs.forecast_report(spark, tables).collect()
-    # Predictions agree to rounding: the batched matrix product may sum in another order.
-    problem = diff(streamed, batch)
-    assert not problem, problem
+    jobs = {"report": S.start_forecast_report, "totals": S.start_symbol_totals}
+    for number, part in enumerate(("offset < 1", "offset >= 1")):
+        log.where(part).write.parquet(f"{src}/batch{number}")
+        for name, start in jobs.items():
+            S._finish(start(_stream(spark, f"{src}/*"), tables, str(tmp_path / name)))
+    batch = {"report": market_jobs.forecast_report, "totals": market_jobs.dashboard_symbol_totals}
+    for name, job in batch.items():
+        streamed = spark.read.parquet(f"{published(spark, f'{tmp_path}/{name}/{name}')}/rows").collect()
+        # Predictions agree to rounding: the batched matrix product may sum in another order.
+        problem = diff(streamed, job(spark, tables).collect())
+        assert not problem, problem
+
+
+def test_a_repeated_batch_changes_nothing(spark, data_dir, tmp_path):
+    tables, src, out = str(data_dir / "sf0.001"), str(tmp_path / "src"), str(tmp_path / "out")
+    spark.read.schema(SNAPSHOT_LOG).parquet(f"{tables}/snapshot_log.parquet").write.parquet(src)
+    S._finish(S.start_symbol_totals(_stream(spark, src), tables, out))
+    before = versions(spark, f"{out}/totals")
+    # As if the stream had stopped after publishing its last batch, but before noting it.
+    last = max((tmp_path / "out/_chk/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    S._finish(S.start_symbol_totals(_stream(spark, src), tables, out))
+    assert versions(spark, f"{out}/totals") == before
+
+
+def test_asset_index_stream_counts_on_after_a_restart(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for number, assets in enumerate(("aab", "bbbc")):
+        rows = [(a, "2024-01-01T00:00:00.000Z", "1", 1) for a in assets]
+        spark.createDataFrame(rows, PRICE_ROWS).write.parquet(f"{src}/batch{number}")
+        S._finish(S.start_asset_row_counts(spark.readStream.schema(PRICE_ROWS).parquet(f"{src}/*"), out))
+    found = spark.read.parquet(published(spark, f"{out}/index")).collect()
+    assert {(r.crypto, r.n_rows, r.crypto_index) for r in found} == {("b", 4, 0.0), ("a", 2, 1.0), ("c", 1, 2.0)}
