@@ -35,8 +35,8 @@ from pricewave.operators.joins import stage
 BEST = 20
 # Documents of a posting list under one summary.
 BLOCK = 64
-# A slab's documents times the terms asked for: 64 MB of impacts.
-SLAB_CELLS = 1 << 24
+# A slab's documents times the terms asked for: 32 MB of impacts.
+SLAB_CELLS = 1 << 23
 # Query text that one pass over the documents answers.
 QUERY_BYTES = 1 << 22
 # Blocks looked at first, so that the others meet a high bar.
@@ -299,7 +299,7 @@ def search_slab(slab: Slab, terms: np.ndarray, weights: np.ndarray, best: Best)
 
 
 def search_index(index: DataFrame, queries: Queries, weights: Weights, item_type: str, most: int = BEST) -> DataFrame:
-    """item (the query's number), item_id, doc_id and score: each task's best documents, the best of all among them."""
+    """The best documents of every query: item_id, rank, doc_id and score."""
     asked = []
     for terms, counts in zip(queries.terms, queries.counts, strict=True):
         ranks = weights.rank[terms]
@@ -319,9 +319,12 @@ def search_index(index: DataFrame, queries: Queries, weights: Weights, item_type
                 columns = [pa.array([number] * len(found.scores), pa.int64()), pa.array(found.doc_ids), pa.array(found.scores)]
                 yield pa.RecordBatch.from_arrays(columns, ["item", "doc_id", "score"])
 
+    # Each task's best documents hold the best of all.
     found = index.mapInArrow(run, "item long, doc_id long, score long")
+    best_first = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
+    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most)
     names = index.sparkSession.createDataFrame(list(enumerate(queries.ids)), f"item long, item_id {item_type}")
-    return found.join(F.broadcast(names), "item")
+    return ranked.join(F.broadcast(names), "item").select("item_id", "rank", "doc_id", "score")
 
 
 def search_documents(docs: DataFrame, items: DataFrame, most: int = BEST) -> DataFrame:
@@ -354,9 +357,7 @@ def search_documents(docs: DataFrame, items: DataFrame, most: int = BEST) -> Dat
         counted = stage(count_terms(docs, queries.vocabulary), "term_counts")
         weights = Weights.of(counted, len(queries.vocabulary))
         index = stage(build_index(counted, weights), "term_index")
-        results.append(search_index(index, queries, weights, item_type, most).withColumn("pass", F.lit(number)))
+        results.append(search_index(index, queries, weights, item_type, most))
     if not results:
         return spark.createDataFrame([], f"item_id {item_type}, rank int, doc_id long, score long")
-    best_first = Window.partitionBy("pass", "item").orderBy(F.desc("score"), "doc_id")
-    ranked = reduce(DataFrame.unionByName, results).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= most).select("item_id", "rank", "doc_id", "score")
+    return reduce(DataFrame.unionByName, results)
