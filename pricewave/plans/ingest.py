@@ -59,4 +59,5 @@ def publish_entries(
 
 def refresh_long_history(history: DataFrame, place: str, as_of: str = DEFAULT_AS_OF, days: int = 3650) -> DataFrame:
     """Keep the last ``days`` of the long history and publish it at ``place``."""
-    return write_history(lookback(history, as_of, days), place)
+    write_history(lookback(history, as_of, days), place)
+    return read_parts(history.sparkSession, place, PRICE_ROWS)

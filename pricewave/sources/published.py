@@ -25,6 +25,7 @@ from pricewave.config import delete_own, file_system
 # How long a version stays readable after it was replaced, where versions expire.
 RETAIN_SECONDS = 3600.0
 PART = "part"
+PARTS = f"{PART} string, folder string"
 
 
 class EmptyResult(RuntimeError):
@@ -125,10 +126,12 @@ def _retire(spark: SparkSession, place: str, new: Version, needed: set[str], ret
 
 def parts(spark: SparkSession, place: str) -> dict[str, str]:
     """The current version's parts and the folder of each."""
-    if not is_published(spark, place):
+    newest = current(spark, place)
+    if newest is None:
         return {}
     # One row per part, of which a table has at most a few thousand.
-    return {r[PART]: f"{place}/{r.folder}" for r in spark.read.parquet(f"{published(spark, place)}/parts").collect()}
+    listed = spark.read.schema(PARTS).parquet(f"{place}/{newest.name}/parts").collect()
+    return {r[PART]: f"{place}/{r.folder}" for r in listed}
 
 
 def read_parts(spark: SparkSession, place: str, schema: T.StructType, only: Iterable[str] | None = None) -> DataFrame:
@@ -166,6 +169,6 @@ def publish_parts(
         listed = kept | {m[1]: f"{folder.removeprefix(f'{place}/')}/rows/{m[0]}" for m in found if m}
         if not listed:
             raise EmptyResult(f"refusing to publish an empty table at {place}")
-        spark.createDataFrame(sorted(listed.items()), f"{PART} string, folder string").coalesce(1).write.parquet(f"{folder}/parts")
+        spark.createDataFrame(sorted(listed.items()), PARTS).coalesce(1).write.parquet(f"{folder}/parts")
 
     publish(spark, place, write, once, retain_seconds, lambda _: {folder.split("/")[0] for folder in kept.values()})

@@ -22,13 +22,12 @@ def _price_rows() -> list[Column]:
     return [F.col(f.name).cast(f.dataType) for f in PRICE_ROWS.fields]
 
 
-def write_history(rows: DataFrame, place: str) -> DataFrame:
-    """Publish a whole price table at ``place``, cut by month, and return it read back.
+def write_history(rows: DataFrame, place: str) -> None:
+    """Publish a whole price table at ``place``, cut by month.
 
     An empty result is never written: a feed outage must not wipe a table.
     """
     publish_parts(rows.select(*_price_rows(), month_part().alias(PART)), place)
-    return read_parts(rows.sparkSession, place, PRICE_ROWS)
 
 
 def merge_into_history(recent: DataFrame, place: str) -> DataFrame:
