@@ -14,7 +14,6 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # The one accepted instant form, always in UTC: yyyy-MM-ddTHH:mm:ss.SSSZ.
 INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 # A bare JSON number used as an object member value; the leading '{' or ','
 # guarantees the match is structure, since a string cannot hold an unescaped quote.
@@ -43,7 +42,7 @@ def price_value(price_text: Column | str) -> Column:
 def instant_is_valid(date_text: Column | str) -> Column:
     """True for a real calendar instant written exactly as yyyy-MM-ddTHH:mm:ss.SSSZ."""
     c = _col(date_text)
-    return c.rlike(INSTANT_TEXT) & F.try_to_timestamp(c, F.lit(INSTANT_PATTERN)).isNotNull()
+    return c.rlike(INSTANT_TEXT) & c.try_cast("timestamp").isNotNull()
 
 
 def epoch_seconds(date_text: Column | str) -> Column:
@@ -53,8 +52,7 @@ def epoch_seconds(date_text: Column | str) -> Column:
     session time zone.
     """
     c = _col(date_text)
-    ts = F.try_to_timestamp(c, F.lit(INSTANT_PATTERN))
-    return F.when(c.rlike(INSTANT_TEXT), F.unix_seconds(ts).cast("double"))
+    return F.when(c.rlike(INSTANT_TEXT), F.unix_seconds(c.try_cast("timestamp")).cast("double"))
 
 
 def quote_json_numbers(json_text: Column | str) -> Column:

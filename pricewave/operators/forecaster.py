@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewave.operators.scaling import Ranges
 from pricewave.schemas import FORECASTER_WEIGHTS, N_IN, N_OUT
 
 N_INPUTS = N_IN * 3
@@ -119,52 +120,53 @@ def newest_forecaster(weights: DataFrame) -> LinearForecaster:
 
 # ---------------------------------------------------------------- fitting
 
-STATS_SCHEMA = "grp string, v array<double>"
+STATS_SCHEMA = "grp string, v array<double>, lo array<double>, hi array<double>"
 # Tasks that add up the statistics of all others before the driver sees them.
 SUMMING_TASKS = 16
 # Added to a window's last scaled price before its inverse becomes the sample's weight.
 PRICE_FLOOR = 1e-4
 
 
-def _partition_stats(batches, x_lo, x_span, y_lo, y_span):
-    """Per-partition X'WX, X'WY, Y'WY and the sum of weights: one row of numbers per group."""
-    acc: dict[str, list] = {}
+def _partition_stats(batches, x_lo, x_span):
+    """Per-partition X'WX, X'WY, Y'WY and target ranges: one row of numbers per group.
+
+    Targets are prices, so they are scaled like the inputs' prices here.
+    """
+    acc: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     for pdf in batches:
         if len(pdf) == 0:
             continue
         for grp, part in pdf.groupby("grp"):
             x = _apply_scaling(np.stack(part["xs"].to_numpy()).astype(float), x_lo, x_span)
-            y = _apply_scaling(np.stack(part["ys"].to_numpy()).astype(float), y_lo, y_span)
+            raw = np.stack(part["ys"].to_numpy()).astype(float)
+            y = (raw - x_lo[-1]) / (x_span[-1] or 1.0)
             xb = np.hstack([np.ones((x.shape[0], 1)), x])
             w = np.where(part["by_price"], 1 / (np.maximum(x[:, -1], 0.0) + PRICE_FLOOR), 1.0)
             weighted = (xb * w[:, None]).T
-            xtx, xty = weighted @ xb, weighted @ y
-            yty = w @ (y * y)
-            if grp in acc:
-                a = acc[grp]
-                a[0] += xtx
-                a[1] += xty
-                a[2] += yty
-                a[3] += w.sum()
-            else:
-                acc[grp] = [xtx, xty, yty, w.sum()]
-    for grp, (xtx, xty, yty, n) in acc.items():
-        vals = np.concatenate([xtx.ravel(), xty.ravel(), yty, [float(n)]])
-        yield pd.DataFrame({"grp": [grp], "v": [vals]})
-
-
-def _group_totals(batches) -> dict[str, np.ndarray]:
-    """The statistics of each group added up over all (grp, v) rows."""
-    total: dict[str, np.ndarray] = {}
+            sums = np.concatenate([(weighted @ xb).ravel(), (weighted @ y).ravel(), w @ (y * y)])
+            new = (sums, raw.min(0), raw.max(0))
+            acc[grp] = _added(acc[grp], new) if grp in acc else new
+    for grp, (sums, lo, hi) in acc.items():
+        yield pd.DataFrame({"grp": [grp], "v": [sums], "lo": [lo], "hi": [hi]})
+
+
+def _added(a, b):
+    return a[0] + b[0], np.minimum(a[1], b[1]), np.maximum(a[2], b[2])
+
+
+def _group_totals(batches) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The statistics of each group put together over all rows."""
+    total: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     for pdf in batches:
-        for grp, vals in zip(pdf["grp"], pdf["v"]):
-            total[grp] = total[grp] + vals if grp in total else np.array(vals)
+        for grp, *row in zip(pdf["grp"], pdf["v"], pdf["lo"], pdf["hi"]):
+            row = tuple(np.array(part) for part in row)
+            total[grp] = _added(total[grp], row) if grp in total else row
     return total
 
 
 def _sum_stats(batches):
-    for grp, vals in _group_totals(batches).items():
-        yield pd.DataFrame({"grp": [grp], "v": [vals]})
+    for grp, (sums, lo, hi) in _group_totals(batches).items():
+        yield pd.DataFrame({"grp": [grp], "v": [sums], "lo": [lo], "hi": [hi]})
 
 
 @dataclass
@@ -174,22 +176,41 @@ class NormalStats:
     yty: np.ndarray
     n: float
 
+    @classmethod
+    def of(cls, sums: np.ndarray, price_lo: float, price_span: float, targets: Ranges) -> NormalStats:
+        """From the sums of one group, with the targets rescaled from the price range to their own ranges."""
+        d = N_INPUTS + 1
+        xtx = sums[: d * d].reshape(d, d)
+        xty = sums[d * d : d * d + d * N_OUT].reshape(d, N_OUT)
+        yty = sums[d * d + d * N_OUT :]
+        lo, span = np.array(targets.lo), np.array(targets.hi) - np.array(targets.lo)
+        safe = np.where(span == 0, 1.0, span)
+        # y becomes slope * y + shift; the first row of X'WY is the weighted sum of Y.
+        slope = np.where(span == 0, 0.0, (price_span or 1.0) / safe)
+        shift = np.where(span == 0, 0.0, (price_lo - lo) / safe)
+        n = float(xtx[0, 0])
+        return cls(
+            xtx,
+            xty * slope + xtx[:, :1] * shift,
+            yty * slope**2 + 2 * slope * shift * xty[0] + n * shift**2,
+            n,
+        )
+
 
 def normal_statistics(
-    samples: DataFrame, feature_ranges, target_ranges, group: Column | None = None, by_price: Column | None = None
-) -> dict[str, NormalStats]:
-    """Sufficient statistics of a least-squares fit on scaled samples, summed per group.
-
-    ``samples`` has raw windows ``x`` and targets ``y``; both are min-max
-    scaled inside the Arrow batches. Samples for which ``by_price`` holds (all by
-    default) weigh the inverse of their last scaled price: errors grow with the
-    price, so a few expensive assets would otherwise decide the fit. The others
-    weigh 1. Every task sends one row per group to a few summing tasks, and
-    those send one row per group to the driver.
+    samples: DataFrame, feature_ranges: Ranges, group: Column | None = None, by_price: Column | None = None
+) -> tuple[dict[str, NormalStats], Ranges]:
+    """Sufficient statistics of a least-squares fit on scaled samples per group, and all samples' target ranges.
+
+    ``samples`` has raw windows ``x`` and targets ``y``. Inputs are min-max scaled
+    inside the Arrow batches; the targets' ranges come out of the same pass, and
+    the sums are rescaled to them afterwards. Samples for which ``by_price`` holds
+    (all by default) weigh the inverse of their last scaled price: errors grow
+    with the price, so a few expensive assets would otherwise decide the fit.
+    The others weigh 1. Every task sends one row per group to a few summing
+    tasks, and those send one row per group to the driver.
     """
     x_lo, x_span = _feature_scaling(feature_ranges)
-    y_lo = np.asarray(target_ranges.lo, dtype=float)
-    y_span = np.asarray(target_ranges.hi, dtype=float) - y_lo
     grp = (group if group is not None else F.lit("all")).cast("string")
     by_price = by_price if by_price is not None else F.lit(True)
     feed = samples.select(
@@ -197,18 +218,16 @@ def normal_statistics(
     )
 
     def stats(batches):
-        return _partition_stats(batches, x_lo, x_span, y_lo, y_span)
+        return _partition_stats(batches, x_lo, x_span)
 
     parts = feed.mapInPandas(stats, STATS_SCHEMA)
-    summed = parts.repartition(SUMMING_TASKS).mapInPandas(_sum_stats, STATS_SCHEMA).toPandas()
-    out = {}
-    d = N_INPUTS + 1
-    for g, vals in _group_totals([summed]).items():
-        xtx = vals[: d * d].reshape(d, d)
-        xty = vals[d * d : d * d + d * N_OUT].reshape(d, N_OUT)
-        yty = vals[d * d + d * N_OUT : d * d + d * N_OUT + N_OUT]
-        out[g] = NormalStats(xtx, xty, yty, float(vals[-1]))
-    return out
+    totals = _group_totals([parts.repartition(SUMMING_TASKS).mapInPandas(_sum_stats, STATS_SCHEMA).toPandas()])
+    if not totals:
+        return {}, Ranges((0.0,) * N_OUT, (0.0,) * N_OUT)
+    lo = np.min([t[1] for t in totals.values()], axis=0)
+    hi = np.max([t[2] for t in totals.values()], axis=0)
+    targets = Ranges(tuple(lo.tolist()), tuple(hi.tolist()))
+    return {g: NormalStats.of(t[0], x_lo[-1], x_span[-1], targets) for g, t in totals.items()}, targets
 
 
 def _as_model(beta: np.ndarray, version: int) -> LinearForecaster:

@@ -58,13 +58,15 @@ def number_rows(
     size_col: str | None = None,
     num_partitions: int | None = None,
     n_groups: int | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Add ``pos_col``: each row's 0-based position in ``order`` within its group.
 
     With no ``group_cols`` the position is over the whole table. ``size_col``,
     when given, receives the group's row count. ``n_groups`` is an upper
     bound on the number of groups, used to decide whether the span table may
-    be broadcast; it is counted when not given.
+    be broadcast; it is counted when not given. For a result that is read many
+    times, ``reread`` works the offsets out once instead of with every reading.
     """
     group_cols = list(group_cols or [])
     order_cols = [_sort_col(c) for c in order]
@@ -99,6 +101,8 @@ def number_rows(
         "_before",
         *(["_size"] if size_col else []),
     )
+    if reread:
+        offsets = stage(offsets, "offsets")
     if span_bound <= BROADCAST_SPAN_ROWS:
         offsets = F.broadcast(offsets)
 

@@ -40,7 +40,7 @@ def step_column() -> F.Column:
 
 
 def series_positions(
-    clean: DataFrame, group_cols: list[str] | None = None, n_groups: int | None = None
+    clean: DataFrame, group_cols: list[str] | None = None, n_groups: int | None = None, reread: bool = False
 ) -> DataFrame:
     """Add pos (0-based position in its series) and n (series length)."""
     groups = list(group_cols or ["crypto"])
@@ -51,6 +51,7 @@ def series_positions(
         pos_col="pos",
         size_col="n",
         n_groups=n_groups,
+        reread=reread,
     )
 
 

@@ -1,15 +1,17 @@
 """Training and evaluation over the long history.
 
 The positioned, split series is the one large intermediate every step reuses
-(ranges, validation tail, sufficient statistics, scoring), so it is written
-once as Parquet to the shared folder; sample arrays are only ever built
-inside the stage that consumes them.
+(ranges, validation tail, sufficient statistics, scoring). Its rows lie in the
+shared folder in series order, and each step joins the few offsets that turn
+places within a file into positions; sample arrays are only ever built inside
+the stage that consumes them.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,8 +53,27 @@ class SplitSeries:
     index: DataFrame
     n_assets: int
 
-
-def split_series(history: DataFrame, by: str = "hash", checkpoint: bool = True, cutoff: str | None = None) -> SplitSeries:
+    @cached_property
+    def train_assets(self) -> DataFrame:
+        """Per asset with train samples their number ``m`` and each feature's range over their inputs, in one pass."""
+        in_input = F.col("pos") <= F.col("n") - F.lit(N_OUT + 2)
+        ranges = []
+        for f in FEATURES:
+            value = F.when(in_input, F.col(f).cast("double"))
+            ranges += [F.min(value).alias(f"{f}__lo"), F.max(value).alias(f"{f}__hi")]
+        train = self.positioned.where((F.col("split") == "train") & (F.col("n") > N_IN + N_OUT))
+        per_asset = train.groupBy("crypto").agg((F.max("n") - F.lit(N_IN + N_OUT)).alias("m"), *ranges)
+        return stage(per_asset, "train_assets")
+
+    @cached_property
+    def train_features(self) -> Ranges:
+        """Feature ranges over every input step of the train samples."""
+        ends = [(F.min(f"{f}__lo"), F.max(f"{f}__hi")) for f in FEATURES]
+        found = self.train_assets.agg(*[c for pair in ends for c in pair]).first()
+        return Ranges(tuple(float(v or 0.0) for v in found[::2]), tuple(float(v or 0.0) for v in found[1::2]))
+
+
+def split_series(history: DataFrame, by: str = "hash", cutoff: str | None = None) -> SplitSeries:
     """Clean, index and split the long history, then number each (split, asset) series."""
     index, n_assets = fitted_index(history)
     # Parsed once and read back columnar: numbering samples its input before
@@ -64,10 +85,7 @@ def split_series(history: DataFrame, by: str = "hash", checkpoint: bool = True,
         split = time_split(clean, cutoff) if cutoff else time_split(clean)
     else:
         raise ValueError("by must be 'hash' or 'time'")
-    positioned = series_positions(split, SAMPLE_KEYS, n_groups=2 * n_assets)
-    if checkpoint:
-        positioned = stage(positioned, "split_series")
-    return SplitSeries(positioned, index, n_assets)
+    return SplitSeries(series_positions(split, SAMPLE_KEYS, n_groups=2 * n_assets, reread=True), index, n_assets)
 
 
 def split_samples(series: SplitSeries, keep_last: bool = False) -> DataFrame:
@@ -106,15 +124,7 @@ def validation_offsets(series: SplitSeries, fraction: float = 0.2) -> tuple[Data
     Returns that table, its row count and the first held-out position
     floor((1 - fraction) * N) over the N train samples in (crypto, window) order.
     """
-    per_asset = (
-        series.positioned.where(F.col("split") == "train")
-        .groupBy("crypto")
-        .agg(F.max("n").alias("n"))
-        .select("crypto", F.greatest(F.col("n") - F.lit(N_IN + N_OUT), F.lit(0)).alias("m"))
-        .where(F.col("m") > 0)
-    )
-    # Staged first: partitions are then sized for this small table, not for the series' scan.
-    before = running_total(stage(per_asset, "train_samples"), [F.col("crypto").asc()], "m", "before")
+    before = running_total(series.train_assets.select("crypto", "m"), [F.col("crypto").asc()], "m", "before")
     before = stage(before, "validation_offsets")
     stats = before.agg(F.sum("m").alias("total"), F.count(F.lit(1)).alias("assets")).first()
     total = int(stats["total"] or 0)
@@ -174,9 +184,9 @@ def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
 def fit_on_train(series: SplitSeries, reg: float = 0.1, version: int = 1) -> TrainedState:
     """Closed-form ridge fit on every train sample, scaled with train ranges and
     shrunk toward repeating the last input price."""
-    feat, targ = train_ranges(series)
+    feat = series.train_features
     train = cut_samples(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS)
-    stats = normal_statistics(train, feat, targ)
+    stats, targ = normal_statistics(train, feat)
     if "all" not in stats:
         raise ValueError("no train samples to fit")
     prior = persistence_prior(feat, targ)
@@ -186,10 +196,14 @@ def fit_on_train(series: SplitSeries, reg: float = 0.1, version: int = 1) -> Tra
 def fit_with_validation(
     series: SplitSeries, max_rounds: int = 100, patience: int = 10, version: int = 1
 ) -> tuple[TrainedState, list, int]:
-    """Rounds of refinement on non-held-out train samples, judged on the validation tail."""
-    feat, targ = train_ranges(series)
+    """Rounds of refinement on non-held-out train samples, judged on the validation tail.
+
+    One pass over the samples gives their target ranges and all that the
+    rounds need to know of them.
+    """
+    feat = series.train_features
     flagged = train_samples_with_tail(series)
-    stats = normal_statistics(flagged, feat, targ, group=F.col("is_val"), by_price=~F.col("is_val"))
+    stats, targ = normal_statistics(flagged, feat, group=F.col("is_val"), by_price=~F.col("is_val"))
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
     prior = persistence_prior(feat, targ)
