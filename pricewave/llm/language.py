@@ -171,17 +171,20 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
 
 
 def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
-    """Add lang_pred and score (the language's probability if all were equally likely before).
+    """Add lang_pred, score (the language's probability if all were equally likely before) and bits_per_byte.
+
+    bits_per_byte is the text's code length in that language; a text in none of
+    the languages takes about as many bits as its plain bytes, 8, or more.
 
     Only the text is looked at. A null text or one without a letter is
-    UNDETERMINED with score 0, and so is every text if no language was
+    UNDETERMINED with score 0 and no bits_per_byte, and so is every text if no language was
     learned. Ties go to the first language in code-point order. All other
     columns and repeated rows stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        model, names, scores = shared.value, [], []
+        model, names, scores, bits = shared.value, [], [], []
         lettered = pa.compute.fill_null(pa.compute.match_substring_regex(texts, r"\p{L}"), False).to_numpy(False)
         if not model.languages:
             lettered[:] = False
@@ -189,13 +192,16 @@ def identify_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             for flat, bounds in text_blocks(texts):
                 lengths = model.code_lengths(flat, bounds)
                 names.append(lengths.argmin(1))
+                bits.append(lengths.min(1) / np.maximum(np.diff(bounds), 1))
                 scores.append(1 / np.exp2(lengths.min(1, keepdims=True) - lengths).sum(1))
         best = np.concatenate(names) if names else np.zeros(len(texts), np.int64)
         score = np.where(lettered, np.concatenate(scores) if scores else 0.0, 0.0)
+        spent = pa.array(np.concatenate(bits) if bits else np.zeros(len(texts)), pa.float64(), mask=~lettered)
         known = np.array([*model.languages, UNDETERMINED], object)
-        return [pa.array(known[np.where(lettered, best, len(known) - 1)], pa.string()), pa.array(score, pa.float64())]
+        return [pa.array(known[np.where(lettered, best, len(known) - 1)], pa.string()), pa.array(score, pa.float64()), spent]
 
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields = [T.StructField("lang_pred", T.StringType())]
+    fields += [T.StructField(name, T.DoubleType()) for name in ("score", "bits_per_byte")]
     return with_text_columns(docs, fields, compute)
 
 

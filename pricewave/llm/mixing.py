@@ -168,9 +168,8 @@ def mix_to_weights(
 
     ``sizes`` has doc_id, source and size; ``weights`` has one row per source
     with its weight and source_size. ``total`` words are shared (default: as
-    many as the sources hold). Returns doc_id, source, size, source_size,
-    target, copies (times the document is taken) and taken (its words in the
-    mix).
+    many as the sources hold). Returns doc_id, size, source_size, target, taken
+    (the document's words in the mix), source and copies (how often it is taken).
     """
     if total is None:
         total = float(weights.agg(F.sum("source_size")).first()[0] or 0)
@@ -215,7 +214,7 @@ def mix_to_weights(
         drawn.withColumn("rank", rank)
         .join(slices, same(("source", "_source"), ("size", "_size"), ("part", "_part")))
         .withColumn("copies", copies)
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
     )
 
 

@@ -17,10 +17,12 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 MAX_TOKENS = 1024
 END_OF_DOCUMENT = 0
@@ -41,9 +43,23 @@ def load_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Token ids of a text as little-endian unsigned 32-bit integers; special tokens count as such."""
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+@lru_cache(maxsize=1)
+def load_tokenizer(tokenizer_dir: str) -> Tokenizer:
+    """The same vocabulary in a slower form that takes any text."""
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+
+def encode(tokenizer_dir: str, text: str) -> bytes:
+    """Token ids of a text as little-endian unsigned 32-bit integers; special tokens count as such.
+
+    The fast encoder gives up on white space that runs on for about a million
+    characters. Such texts go through the slower one, which gives equal ids.
+    """
+    try:
+        ids = load_encoding(tokenizer_dir).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids = np.array(load_tokenizer(tokenizer_dir).encode(text, add_special_tokens=False).ids)
+    return ids.astype("<u4").tobytes()
 
 
 def piece_lengths(n_tokens: int, max_tokens: int = MAX_TOKENS) -> list[int]:
@@ -72,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = load_encoding(folder), END_OF_DOCUMENT.to_bytes(4, "little")
+        end = END_OF_DOCUMENT.to_bytes(4, "little")
         for batch in batches:
             rows: list[int] = []
             starts: list[int] = []
@@ -87,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens
                 return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
             for row, text in enumerate(batch.column(1)):
-                tokens = encode(encoding, text.as_py() or "") + end
+                tokens = encode(folder, text.as_py() or "") + end
                 total, at = len(tokens) // 4, 0
                 for length in piece_lengths(total, max_tokens):
                     rows.append(row)

@@ -63,6 +63,7 @@ transform(array(transform(words, w -> xxhash64(w))), h ->
              zip_with(slice(h, 2, size(h) - 2), slice(h, 3, size(h) - 2), (b, c) -> xxhash64(b, c)),
              (a, bc) -> xxhash64(a, bc)) END)[0]
 """
+COUNTS = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _distinct_excess(lines: Column) -> Column:
@@ -86,11 +87,10 @@ def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
         .alias("n_dup_lines"),
         F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"),
     )
-    counts = ["word_chars", "n_symbols", "n_dup_lines"]
     windowed = measured.select(
-        *keep, *counts, F.size("words").cast("long").alias("n_words"), F.expr(WINDOWS).alias("windows")
+        *keep, *COUNTS[:-1], F.size("words").cast("long").alias("n_words"), F.expr(WINDOWS).alias("windows")
     )
-    return windowed.select(*keep, "n_words", *counts, F.expr(REPEAT_WORDS).cast("long").alias("n_repeat_words"))
+    return windowed.select(*keep, "n_words", *COUNTS[:-1], F.expr(REPEAT_WORDS).cast("long").alias("n_repeat_words"))
 
 
 def _fences(stats: DataFrame, min_group: int) -> DataFrame:
@@ -153,5 +153,5 @@ def apply_quality_rules(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFram
         stats.join(fences, same_group, "left")
         .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("_lang", "_source")
+        .select("doc_id", "n_words", *COUNTS, "base_failed", "kept", "failed_rules", "lang", "source", *MEASURES)
     )

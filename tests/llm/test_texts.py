@@ -199,3 +199,12 @@ def test_sequences_hold_the_tokenizer_ids(documents):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         assert sum((part for i, n, _, part in found if (i, n) == (doc_id, len(ids))), []) == ids
     assert piece_lengths(2053) == [1024, 1024, 4, 1]
+
+
+def test_long_white_space_is_packed(documents):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 5_000_000 + "\n" * 1_000_000 + " b"
+    pieces = pack_documents(documents((1, text))).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
