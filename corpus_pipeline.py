@@ -6,7 +6,7 @@ with their columns; the last one returns the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.config import run_dir
@@ -18,16 +18,27 @@ from pricewave.llm.suffix_index import remove_repeats
 from pricewave.operators.joins import stage
 
 
+# Bits that a byte takes if nothing is known about the text.
+PLAIN_BITS = 8
+
+
+def renamed(docs: DataFrame, used: set[str]) -> tuple[DataFrame, list[Column]]:
+    """Documents whose columns other than the ``used`` ones have names that no operator gives, and the way back."""
+    names = {c: c if c in used else f"column {i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(f"`{names[c]}`").alias(c) for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: nulls and texts without a letter.
+    """Drop documents in no known language: nulls, texts without a letter, and texts that no language's model shortens.
 
     If no document has a lang value to learn from, the letters alone decide.
     """
     trees = train_language_model(docs)
     if not trees.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_language(docs, trees)
-    return identified.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    narrow, columns = renamed(docs, {"text"})
+    identified = identify_language(narrow, trees)
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") < PLAIN_BITS)).select(columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,16 +48,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that also occur earlier; a character cut in half becomes U+FFFD."""
-    cut = remove_repeats(docs).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages of 100 bytes or more that also occur earlier; a character cut in half becomes U+FFFD.
+
+    Documents keep their place in the table's columns, with n_chars counted anew where there is one.
+    """
+    narrow, columns = renamed(docs, {"doc_id", "text"})
+    cut = remove_repeats(narrow).withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).select(columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document taken several times is repeated."""
-    copies = mix_documents(docs).where("copies > 0").select("doc_id", "copies")
-    mixed = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return mixed.select(docs.columns)
+    times = mix_documents(docs).where("copies > 0").select("doc_id", F.expr("sequence(1L, copies)").alias("times"))
+    narrow, columns = renamed(docs, {"doc_id"})
+    return narrow.join(times, "doc_id").select(*columns, F.explode("times").alias("time taken")).drop("time taken")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
