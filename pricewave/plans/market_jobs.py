@@ -13,6 +13,7 @@ with ``training.split_series`` and pass it to several jobs, or each prepares its
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -513,6 +514,25 @@ def walk_forward_backtest(
     )
 
 
+def choose_forecaster(spark: SparkSession, tables_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Compare a linear and a nonlinear forecaster on the samples after ``cutoff`` and publish the better one.
+
+    Nothing is published unless it beats repeating the last price. The fixed
+    place holds a folder per candidate name, of which the last one published counts.
+    """
+    series = training.split_series(_t(spark, tables_dir, "price_history"), by="time", cutoff=cutoff)
+    rows = []
+    if not series.train_assets.isEmpty():
+        candidates = training.train_candidates(series)
+        rows = training.compare_candidates(series, candidates)
+        for candidate, row in zip(candidates, rows):
+            if row[-1]:
+                publish(spark, published_dir(spark, "chosen_forecaster"), candidate.save, f"{candidate.name}-{uuid.uuid4().hex}")
+    return spark.createDataFrame(
+        rows, "candidate string, n_samples bigint, model_rmse double, naive_rmse double, chosen boolean"
+    )
+
+
 def _split_refit_scores(spark, tables_dir, splits, series=None):
     series = series or training.split_series(_t(spark, tables_dir, "price_history"))
     return training.split_refit_scores(series, _weights_model(spark, tables_dir), splits)

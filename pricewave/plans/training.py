@@ -10,13 +10,16 @@ the stage that consumes them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import epoch_seconds
+from pricewave.operators.boosted import fit_boosted, score_boosted
 from pricewave.operators.clean import clean_history, fitted_index, typed_rows
 from pricewave.operators.forecaster import (
     LinearForecaster,
@@ -256,6 +259,61 @@ def backtest(history: DataFrame, cutoff: str) -> DataFrame:
     return scored.select(F.lit(cutoff).cast("date").alias("cutoff"), "crypto", "y", "yhat", naive)
 
 
+# ------------------------------------------------------------ candidates
+
+
+@dataclass
+class Candidate:
+    """A trained forecaster: how it scores samples and how it is saved."""
+
+    name: str
+    score: Callable[[DataFrame], DataFrame]
+    save: Callable[[str], None]
+
+
+def train_candidates(series: SplitSeries) -> list[Candidate]:
+    """A linear and a nonlinear forecaster, trained on the train samples with the validation tail held out."""
+    spark = series.positioned.sparkSession
+    state, _log, _best = fit_with_validation(series)
+    trees = fit_boosted(train_samples_with_tail(series))
+
+    def save_trees(path: str) -> None:
+        trees.write().save(f"{path}/trees")
+        # The trees need neither the index nor the ranges, but whoever reads the folder finds them either way.
+        save_forecaster(spark, state, series.index, path)
+
+    return [
+        Candidate("linear", partial(score, state=state), partial(save_forecaster, spark, state, series.index)),
+        Candidate("nonlinear", partial(score_boosted, model=trees, keys=[*SAMPLE_KEYS, "window_idx"]), save_trees),
+    ]
+
+
+def load_candidate(spark: SparkSession, name: str, path: str) -> Callable[[DataFrame], DataFrame]:
+    """The scoring function of a saved candidate."""
+    if name == "linear":
+        return partial(score, state=load_forecaster(spark, path)[0])
+    trees = GBTRegressionModel.load(f"{path}/trees")
+    return partial(score_boosted, model=trees, keys=[*SAMPLE_KEYS, "window_idx"])
+
+
+def compare_candidates(series: SplitSeries, candidates: list[Candidate]) -> list[tuple[str, int, float, float, bool]]:
+    """Each candidate's name, test samples, mean RMSE, that of repeating the last price, and whether it is the choice.
+
+    The choice has the lowest RMSE and beats repeating the last price; the
+    first candidate wins a tie, and there may be no choice.
+    """
+    test = cut_samples(series.positioned.where(F.col("split") == "test"), SAMPLE_KEYS)
+    naive = mean_rmse(test.withColumn("yhat", persistence_forecast("x", N_OUT)), "split").first()
+    if naive is None:
+        return []
+    errors = [mean_rmse(c.score(test), "split").first()["mean_rmse"] for c in candidates]
+    best = errors.index(min(errors)) if min(errors) < naive["mean_rmse"] else None
+    return [
+        (c.name, naive["n_samples"], error, naive["mean_rmse"], i == best)
+        for i, (c, error) in enumerate(zip(candidates, errors))
+    ]
+
+
 # --------------------------------------------- per-split refitted scaling
 
 
