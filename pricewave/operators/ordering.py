@@ -144,6 +144,29 @@ def running_total(
     return joined.select(*[F.col(c) for c in df.columns], (F.col("_off") + F.col("_run")).alias(out_col))
 
 
+def carry_forward(
+    df: DataFrame, order: list[Column | str], group: str, value: Column, out_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the last value that isn't null among this row and those before it in its group's ``order``.
+
+    Same layout as ``number_rows``: a hot group spans several range partitions.
+    Values are carried inside each of them first, and each span of a group then
+    starts with the last value of the spans before it.
+    """
+    laid_out = _ordered_layout(df.withColumn("_value", value), [group], [_sort_col(c) for c in order], num_partitions or partitions_for(df))
+    held = F.when(F.col("_value").isNotNull(), F.col("_local"))
+    # At most partitions + groups rows.
+    spans = laid_out.groupBy("_pid", group).agg(F.max_by("_value", held).alias("_last"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select(
+        F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+    )
+    inside = Window.partitionBy("_pid", group).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    local = laid_out.withColumn("_inside", F.last("_value", ignorenulls=True).over(inside))
+    joined = local.join(carried, (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup")))
+    return joined.select(*[F.col(c) for c in df.columns], F.coalesce("_inside", "_carried").alias(out_col))
+
+
 def dense_index(
     df: DataFrame, order: list[Column | str], index_col: str, num_partitions: int | None = None
 ) -> DataFrame:

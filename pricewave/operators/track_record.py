@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import price_is_readable
+from pricewave.operators.ordering import carry_forward
 from pricewave.schemas import HORIZONS
 
 DAY_US = 86_400_000_000
 
 
-def due_forecasts(reports: DataFrame) -> DataFrame:
+def due_forecasts(reports: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Every scored forecast with its due time, prediction, actual price and the live price it started from.
 
     The actual price is that of the same asset's first report row at or after
     the due time with a readable live price. Forecasts and prices of an asset
     are sorted into one sequence, newest first, and each forecast takes the
-    last price before it, so no forecast is paired with more than one row.
+    last price before it, so no forecast is paired with more than one row. One
+    asset's sequence may span many tasks.
     Copies of a report row count once.
     """
     live = F.when(price_is_readable("priceUsd"), F.trim("priceUsd").try_cast("double"))
@@ -33,13 +35,10 @@ def due_forecasts(reports: DataFrame) -> DataFrame:
     timeline = rows.select("id", "snapshot_offset", "live", F.inline(F.array(*entries))).where(
         F.col("live").isNotNull() & F.col("prediction").isNotNull() & ~F.isnan("prediction")
     )
-    newest_first = Window.partitionBy("id").orderBy(
-        F.col("due").desc(), (F.col("horizon") > 0).asc(), F.col("snapshot_offset").desc()
-    )
+    newest_first = [F.col("due").desc(), (F.col("horizon") > 0).asc(), F.col("snapshot_offset").desc()]
     price = F.when(F.col("horizon") == 0, F.col("live"))
-    actual = F.last(price, ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        timeline.withColumn("actual", actual)
+        carry_forward(timeline, newest_first, "id", price, "actual", num_partitions)
         .where((F.col("horizon") > 0) & F.col("actual").isNotNull())
         .select("id", "snapshot_offset", "horizon", F.timestamp_micros("due").alias("due_at"), "prediction", "actual", "live")
     )
