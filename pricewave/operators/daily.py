@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewave.functions.parse import price_is_readable
 from pricewave.operators.clean import DEFAULT_AS_OF, _epoch_ms, reject_reason
 
 DAY_MS = 86_400_000
@@ -83,3 +84,23 @@ def missing_days(rows: DataFrame, as_of: str | datetime = DEFAULT_AS_OF, days: i
         (F.col("stop").cast("long") * DAY_MS).alias("end_ms"),
         (F.col("stop") - F.col("first")).cast("long").alias("n_days"),
     )
+
+
+def days_from_reports(
+    rows: DataFrame, reports: DataFrame, as_of: str | datetime = DEFAULT_AS_OF, days: int = 3650
+) -> DataFrame:
+    """Price rows for the missing days on which a live price was published.
+
+    The day's last published price counts. An asset that the history lacks gets no rows.
+    """
+    day = F.floor(F.unix_millis("snapshot_at") / DAY_MS).cast("int")
+    seen = (
+        reports.where(price_is_readable("priceUsd"))
+        .groupBy(F.col("id"), day.alias("day"))
+        .agg(F.max_by("priceUsd", F.struct("snapshot_at", "snapshot_offset")).alias("priceUsd"))
+        .withColumn("time", F.col("day").cast("long") * DAY_MS)
+    )
+    gaps = missing_days(rows, as_of, days)
+    inside = (F.col("id") == F.col("crypto")) & (F.col("time") >= F.col("start_ms")) & (F.col("time") < F.col("end_ms"))
+    date = F.concat(F.date_from_unix_date("day").cast("string"), F.lit("T00:00:00.000Z"))
+    return seen.join(gaps, inside).select("crypto", date.alias("date"), "priceUsd", "time")

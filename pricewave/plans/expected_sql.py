@@ -576,7 +576,7 @@ SELECT crypto, epoch_ms(CAST(min(day) AS TIMESTAMP)) AS start_ms,
 FROM missing GROUP BY crypto, run
 """
 
-FORECAST_TRACK_RECORD = f"""
+_FOLLOWED_FORECASTS = f"""
 WITH r AS (
   SELECT DISTINCT id, snapshot_offset AS o, snapshot_at AS t, pred_1_day, pred_3_days, pred_1_week, pred_1_month,
          CASE WHEN {_PRICE_OK.format(p='priceUsd')} THEN TRY_CAST(trim(priceUsd) AS DOUBLE) END AS live
@@ -585,14 +585,49 @@ f AS (
   SELECT id, o, t, live, 1 AS horizon, pred_1_day AS p FROM r
   UNION ALL SELECT id, o, t, live, 3, pred_3_days FROM r
   UNION ALL SELECT id, o, t, live, 7, pred_1_week FROM r
-  UNION ALL SELECT id, o, t, live, 30, pred_1_month FROM r),
-scored AS (
-  SELECT f.*, a.live AS actual
-  FROM f JOIN r a ON a.id = f.id AND a.live IS NOT NULL AND epoch_us(a.t) >= epoch_us(f.t) + f.horizon * 86400000000
-  WHERE f.live IS NOT NULL AND f.p IS NOT NULL AND NOT isnan(f.p)
-  QUALIFY row_number() OVER (PARTITION BY f.id, f.o, f.t, f.horizon ORDER BY a.t, a.o) = 1)
+  UNION ALL SELECT id, o, t, live, 30, pred_1_month FROM r)
+SELECT f.*, a.live AS actual
+FROM f LEFT JOIN r a ON a.id = f.id AND a.live IS NOT NULL AND epoch_us(a.t) >= epoch_us(f.t) + f.horizon * 86400000000
+WHERE f.live IS NOT NULL AND f.p IS NOT NULL AND NOT isnan(f.p)
+QUALIFY row_number() OVER (PARTITION BY f.id, f.o, f.t, f.horizon ORDER BY a.t, a.o) = 1
+"""
+
+FORECAST_TRACK_RECORD = f"""
 SELECT id, horizon, count(*) AS n, avg(abs(p - actual)) AS mae, avg(abs(live - actual)) AS naive_mae
-FROM scored GROUP BY id, horizon
+FROM ({_FOLLOWED_FORECASTS}) WHERE actual IS NOT NULL GROUP BY id, horizon
+"""
+
+RETURNS_OF_PICKS = f"""
+WITH f AS (
+  SELECT *, actual / live - 1 AS gain, row_number() OVER (PARTITION BY o, t, horizon ORDER BY p / live DESC, id) AS place
+  FROM ({_FOLLOWED_FORECASTS}) WHERE live > 0)
+SELECT o AS snapshot_offset, t AS snapshot_at, horizon, avg(gain) FILTER (place <= 5) AS picks_return, avg(gain) AS market_return
+FROM f GROUP BY o, t, horizon HAVING count(gain) > 0
+"""
+
+_HORIZON_COLUMNS = {1: "1_day", 3: "3_days", 7: "1_week", 30: "1_month"}
+
+REPORT_WITH_PRICE_RANGES = f"""
+WITH miss AS (
+  SELECT id, horizon, list_sort(list((actual - p) / live)) AS m FROM ({_FOLLOWED_FORECASTS})
+  WHERE actual IS NOT NULL AND live > 0 GROUP BY id, horizon HAVING count(*) >= 10),
+wide AS (
+  SELECT id, {', '.join(f"max(m[(len(m) * {q} + 99) // 100]) FILTER (horizon = {h}) AS {end}_{h}"
+                        for h in _HORIZON_COLUMNS for end, q in (("low", 10), ("high", 90)))}
+  FROM miss GROUP BY id)
+SELECT r.*, {', '.join(f'pred_{c} + TRY_CAST(r.priceUsd AS DOUBLE) * {end}_{h} AS {end}_{c}'
+                       for h, c in _HORIZON_COLUMNS.items() for end in ("low", "high"))}
+FROM ({FORECAST_LEVEL_REPORT_ROWS}) r LEFT JOIN wide USING (id)
+"""
+
+DAYS_FILLED_FROM_REPORTS = f"""
+WITH gaps AS ({LONG_HISTORY_GAPS}),
+seen AS (
+  SELECT id, priceUsd, epoch_ms(snapshot_at) // 86400000 * 86400000 AS time FROM published_reports
+  WHERE {_PRICE_OK.format(p='priceUsd')}
+  QUALIFY row_number() OVER (PARTITION BY id, epoch_ms(snapshot_at) // 86400000 ORDER BY snapshot_at DESC, snapshot_offset DESC) = 1)
+SELECT crypto, strftime(make_timestamp(time * 1000), '%Y-%m-%dT00:00:00.000Z') AS date, priceUsd, time
+FROM seen JOIN gaps ON id = crypto AND time >= start_ms AND time < end_ms
 """
 
 ALL_REPORTS = f"""
@@ -613,6 +648,9 @@ ORACLES = {
     "history_backfill_requests": LONG_HISTORY_GAPS,
     "forecast_track_record": FORECAST_TRACK_RECORD,
     "report_history": ALL_REPORTS,
+    "forecast_picks_return": RETURNS_OF_PICKS,
+    "forecast_ranges": REPORT_WITH_PRICE_RANGES,
+    "fill_history_from_reports": DAYS_FILLED_FROM_REPORTS,
     "stream_recent_prices_refresh": REFRESHED_RECENT_TABLE,
     "lookback_long": LOOKBACK_3650_DAYS,
     "lookback_recent": LOOKBACK_31_DAYS,

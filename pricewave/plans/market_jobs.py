@@ -27,7 +27,14 @@ from pricewave.operators import report as R
 from pricewave.operators.forecaster import newest_forecaster
 from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.ordering import number_rows
-from pricewave.operators.track_record import due_forecasts, track_record
+from pricewave.operators.track_record import (
+    add_ranges,
+    due_forecasts,
+    followed_forecasts,
+    picks_return,
+    track_record,
+    usual_misses,
+)
 from pricewave.operators.windows import (
     cut_samples,
     hash_split,
@@ -211,6 +218,18 @@ def history_backfill_requests(
     return D.missing_days(_t(spark, tables_dir, "price_history"), as_of, days)
 
 
+def fill_history_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing days of the long history taken from published live prices, which saves requests to the feed.
+
+    The extended history and the requests that remain are written as well.
+    """
+    history, out = _t(spark, tables_dir, "price_history"), run_dir(spark, "fill_history_from_reports")
+    filled = stage(D.days_from_reports(history, _t(spark, tables_dir, "published_reports")), "filled_days")
+    sinks.write_history(history.unionByName(filled), f"{out}/prices")
+    D.missing_days(read_parts(spark, f"{out}/prices", PRICE_ROWS)).write.parquet(f"{out}/requests")
+    return filled
+
+
 # ------------------------------------------------------------ windows
 
 
@@ -406,6 +425,17 @@ def forecast_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return track_record(stage(due_forecasts(_t(spark, tables_dir, "published_reports")), "scored_forecasts"))
 
 
+def forecast_picks_return(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Whether following the forecasts would have paid: returns of each report's ``k`` best picks and of all its assets."""
+    return picks_return(followed_forecasts(_t(spark, tables_dir, "published_reports")), k)
+
+
+def forecast_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's price levels with the ranges in which the prices should end up, judged by past misses."""
+    misses = usual_misses(due_forecasts(_t(spark, tables_dir, "published_reports")))
+    return add_ranges(forecast_report_level(spark, tables_dir), misses)
+
+
 def report_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published reports plus one for every usable partition-0 message without a report yet.
 

@@ -5,9 +5,10 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from pricewave.operators.daily import days_from_reports
 from pricewave.operators.ordering import carry_forward
 from pricewave.operators.track_record import due_forecasts
-from pricewave.schemas import HORIZONS, PUBLISHED_REPORTS
+from pricewave.schemas import HORIZONS, PRICE_ROWS, PUBLISHED_REPORTS
 
 
 def test_an_asset_with_most_rows_spans_many_tasks(spark):
@@ -45,3 +46,19 @@ def test_values_are_carried_across_partitions(spark):
     for r in sorted(found.collect()):
         last[r.g] = r.v if r.v is not None else last.get(r.g)
         assert r["last"] == last[r.g]
+
+
+def test_filled_days_close_the_gaps(spark):
+    day = datetime(2026, 11, 20, tzinfo=timezone.utc)
+    prices = [("a", f"2026-11-{d}T00:00:00.000Z", "1", None) for d in (20, 23, 30)] + [("a", "2026-11-21T00:00:00.000Z", "n/a", None)]
+    reports = [
+        (offset, day + timedelta(hours=hours), asset, *[None] * 7, price, *[None] * 3, *[None] * 4)
+        for offset, hours, asset, price in [
+            (1, 24, "a", "5"), (2, 47, "a", " 6"), (3, 47.5, "a", "junk"), (4, 72, "a", "7"), (5, 240, "a", "8"), (6, 24, "b", "9"), (7, 100, "a", "2")
+        ]
+    ]
+    history = spark.createDataFrame(prices, PRICE_ROWS)
+    published = spark.createDataFrame([*reports, reports[1]], PUBLISHED_REPORTS)
+    filled = days_from_reports(history, published)
+    assert sorted((r.date[8:10], r.priceUsd) for r in filled.collect()) == [("21", " 6"), ("24", "2")]
+    assert days_from_reports(history.union(filled), published).count() == 0
