@@ -620,6 +620,19 @@ SELECT r.*, {', '.join(f'pred_{c} + TRY_CAST(r.priceUsd AS DOUBLE) * {end}_{h} A
 FROM ({FORECAST_LEVEL_REPORT_ROWS}) r LEFT JOIN wide USING (id)
 """
 
+DAILY_CANDLES = f"""
+WITH seen AS (
+  SELECT id, timestamp AS t, priceUsd FROM ({DECODED_MESSAGES})
+  JOIN (SELECT partition, "offset", timestamp FROM snapshot_log) USING (partition, "offset")
+  UNION ALL SELECT id, snapshot_at, priceUsd FROM published_reports),
+live AS (
+  SELECT id, epoch_us(t) AS t, TRY_CAST(trim(priceUsd) AS DOUBLE) AS p FROM seen
+  WHERE id IS NOT NULL AND {_PRICE_OK.format(p='priceUsd')})
+SELECT id, DATE '1970-01-01' + CAST(t // 86400000000 AS INTEGER) AS day,
+       first(p ORDER BY t, p) AS open, max(p) AS high, min(p) AS low, last(p ORDER BY t, p) AS close
+FROM live WHERE isfinite(p) GROUP BY ALL
+"""
+
 DAYS_FILLED_FROM_REPORTS = f"""
 WITH gaps AS ({LONG_HISTORY_GAPS}),
 seen AS (
@@ -648,6 +661,7 @@ ORACLES = {
     "history_backfill_requests": LONG_HISTORY_GAPS,
     "forecast_track_record": FORECAST_TRACK_RECORD,
     "report_history": ALL_REPORTS,
+    "stream_daily_candles": DAILY_CANDLES,
     "forecast_picks_return": RETURNS_OF_PICKS,
     "forecast_ranges": REPORT_WITH_PRICE_RANGES,
     "fill_history_from_reports": DAYS_FILLED_FROM_REPORTS,

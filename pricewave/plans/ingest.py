@@ -11,7 +11,7 @@ from pricewave.config import run_dir
 from pricewave.operators.clean import DEFAULT_AS_OF, lookback
 from pricewave.schemas import PRICE_ROWS
 from pricewave.sources.feed import bounded_entries, failed_responses
-from pricewave.sources.published import PART, EmptyResult, publish_parts, read_parts
+from pricewave.sources.published import PART, RETAIN_SECONDS, EmptyResult, publish_parts, read_parts
 from pricewave.sources.sinks import write_history
 
 # Parts that the responses and the prices made from them are dealt to.
@@ -51,7 +51,7 @@ def publish_entries(
     spark = responses.sparkSession
     entries = bounded_entries(responses, on_error, keep=("asset_pos",))
     try:
-        publish_parts(entries.withColumn(PART, asset_part()).drop("asset_pos"), place, replaced, once)
+        publish_parts(entries.withColumn(PART, asset_part()).drop("asset_pos"), place, replaced, once, RETAIN_SECONDS)
     except EmptyResult:
         return spark.createDataFrame([], PRICE_ROWS)
     return read_parts(spark, place, PRICE_ROWS)

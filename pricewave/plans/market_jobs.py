@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ from pricewave.plans import ingest, serving, training
 from pricewave.plans.training import SplitSeries
 from pricewave.sources import feed, snapshots
 from pricewave.sources import sinks
-from pricewave.sources.published import publish, read_parts
+from pricewave.sources.published import RETAIN_SECONDS, publish, read_parts
 from pricewave.sources.tables import read_table
 from pricewave.schemas import N_IN, N_OUT, PRICE_ROWS
 
@@ -382,7 +382,7 @@ def enrich_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as CSV and read back with declared types."""
     report = _report(spark, tables_dir)
-    path = publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+    path = sinks.publish_report(report, published_dir(spark, "forecast_report"))
     return sinks.read_report_csv(spark, path)
 
 
@@ -416,7 +416,7 @@ def daily_refresh_and_forecast(spark: SparkSession, tables_dir: str) -> DataFram
     responses = _t(spark, tables_dir, "history_responses")
     recent = ingest.refresh_history(responses, published_dir(spark, "recent_prices"), "skip")
     report = stage(_report(spark, tables_dir, recent=recent), "daily_report")
-    publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+    sinks.publish_report(report, published_dir(spark, "forecast_report"))
     return report
 
 
@@ -470,13 +470,12 @@ def full_market_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_history(sinks.merge_recent(_t(spark, tables_dir, "price_history"), recent, recent.count()), place)
     series = training.split_series(read_parts(spark, place, PRICE_ROWS))
     state, _log, _best = training.fit_with_validation(series)
-    saved = publish(
-        spark, published_dir(spark, "forecaster"), lambda p: training.save_forecaster(spark, state, series.index, p)
-    )
+    save = partial(training.save_forecaster, spark, state, series.index)
+    saved = publish(spark, published_dir(spark, "forecaster"), save, retain_seconds=RETAIN_SECONDS)
     loaded, _ = training.load_forecaster(spark, saved)
     report = stage(_report(spark, tables_dir, recent=recent, model=loaded.model), "cycle_report")
     if not report.isEmpty():
-        publish(spark, published_dir(spark, "forecast_report"), lambda p: sinks.write_report_csv(report, p))
+        sinks.publish_report(report, published_dir(spark, "forecast_report"))
     return report
 
 
@@ -557,7 +556,8 @@ def choose_forecaster(spark: SparkSession, tables_dir: str, cutoff: str | None =
         rows = training.compare_candidates(series, candidates)
         for candidate, row in zip(candidates, rows):
             if row[-1]:
-                publish(spark, published_dir(spark, "chosen_forecaster"), candidate.save, f"{candidate.name}-{uuid.uuid4().hex}")
+                token = f"{candidate.name}-{uuid.uuid4().hex}"
+                publish(spark, published_dir(spark, "chosen_forecaster"), candidate.save, token, RETAIN_SECONDS)
     return spark.createDataFrame(
         rows, "candidate string, n_samples bigint, model_rmse double, naive_rmse double, chosen boolean"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricewave.operators.joins import BROADCAST_ROWS
 from pricewave.schemas import ASSET_FIELDS, CSV_PREDICTION_HEADERS, PREDICTION_COLUMNS, PRICE_ROWS, PUBLISHED_REPORTS, REPORT
-from pricewave.sources.published import PART, publish, publish_parts, read_parts, versions
+from pricewave.sources.published import PART, RETAIN_SECONDS, publish, publish_parts, read_parts, versions
 
 
 def month_part() -> Column:
@@ -27,7 +27,7 @@ def write_history(rows: DataFrame, place: str) -> None:
 
     An empty result is never written: a feed outage must not wipe a table.
     """
-    publish_parts(rows.select(*_price_rows(), month_part().alias(PART)), place)
+    publish_parts(rows.select(*_price_rows(), month_part().alias(PART)), place, retain_seconds=RETAIN_SECONDS)
 
 
 def merge_into_history(recent: DataFrame, place: str) -> DataFrame:
@@ -40,7 +40,7 @@ def merge_into_history(recent: DataFrame, place: str) -> DataFrame:
     months = [r[0] for r in recent.select(month_part()).distinct().collect()]
     merged = merge_recent(read_parts(spark, place, PRICE_ROWS, months), recent)
     if months:
-        publish_parts(merged.withColumn(PART, month_part()), place, months)
+        publish_parts(merged.withColumn(PART, month_part()), place, months, retain_seconds=RETAIN_SECONDS)
     return read_parts(spark, place, PRICE_ROWS)
 
 
@@ -107,6 +107,11 @@ def write_report_csv(report: DataFrame, path: str, mode: str = "errorifexists")
     renamed.repartition(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def publish_report(report: DataFrame, place: str) -> str:
+    """Publish the report as CSV at ``place`` and return its folder; replaced ones expire."""
+    return publish(report.sparkSession, place, partial(write_report_csv, report), retain_seconds=RETAIN_SECONDS)
+
+
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report CSV back with declared types; quoted fields may span lines."""
     return (

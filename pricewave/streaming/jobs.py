@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewave.config import passing_runs, published_dir, run_dir
+from pricewave.operators.candles import CANDLES, daily_candles, live_prices, merge_candles, message_prices
 from pricewave.operators.clean import index_assets_from_counts, rejected_rows, typed_rows
 from pricewave.operators.forecaster import newest_forecaster
 from pricewave.operators.joins import stage
@@ -217,6 +218,36 @@ def stream_symbol_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _newest_rows(spark, f"{out}/totals", SYMBOL_TOTALS)
 
 
+def update_candles(prices: DataFrame, place: str, once: str = "") -> None:
+    """Bring the daily candles at ``place`` up to date with some live prices; only their months are written again."""
+    spark = prices.sparkSession
+    month = F.date_format("day", "yyyy-MM")
+    with passing_runs(spark):
+        new = stage(daily_candles(prices), "candles")
+        months = [r[0] for r in new.select(month).distinct().collect()]
+        if months:
+            seen = read_parts(spark, place, new.schema, months).unionByName(new)
+            publish_parts(merge_candles(seen).withColumn(PART, month), place, months, once, RETAIN_SECONDS)
+
+
+def start_daily_candles(log: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the candles at ``out``/candles current; a repeated batch or a late message does no harm."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        update_candles(message_prices(batch), f"{out}/candles", f"batch-{batch_id}")
+
+    return _run(log.writeStream.foreachBatch(update), f"{out}/_chk", available_now)
+
+
+def stream_daily_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each asset's daily opening, highest, lowest and closing live price, from published reports and arriving messages."""
+    out = run_dir(spark, "stream_daily_candles")
+    update_candles(live_prices(read_table(spark, tables_dir, "published_reports"), "snapshot_at"), f"{out}/candles", "reports")
+    _finish(start_daily_candles(read_stream(spark, tables_dir, "snapshot_log", BACKLOG_FILES), out))
+    candles = read_parts(spark, f"{out}/candles", T.StructType.fromDDL(CANDLES))
+    return candles.select("id", "day", F.col("open.price").alias("open"), "high", "low", F.col("close.price").alias("close"))
+
+
 # ------------------------------------------------------------ price tables
 
 

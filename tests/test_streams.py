@@ -6,11 +6,14 @@ All messages and prices here are made up for the tests.
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import types as T
+
+from pricewave.operators.candles import CANDLES
 from pricewave.schemas import PRICE_ROWS, SNAPSHOT_LOG
 from pricewave.sources import snapshots
-from pricewave.sources.published import published, versions
+from pricewave.sources.published import published, read_parts, versions
 from pricewave.streaming import jobs as S
 
 
@@ -111,3 +114,19 @@ def test_asset_index_stream_counts_on_after_a_restart(spark, tmp_path):
         S._finish(S.start_asset_row_counts(spark.readStream.schema(PRICE_ROWS).parquet(f"{src}/*"), out))
     found = spark.read.parquet(published(spark, f"{out}/index")).collect()
     assert {(r.crypto, r.n_rows, r.crypto_index) for r in found} == {("b", 4, 0.0), ("a", 2, 1.0), ("c", 1, 2.0)}
+
+
+def test_candles_do_not_depend_on_order_or_repeats(spark, tmp_path):
+    start = datetime(2026, 11, 30, 22, tzinfo=timezone.utc)
+    rows = [(i % 2, i, start + timedelta(minutes=37 * i), json.dumps({"data": [{"id": "a", "priceUsd": str((i * 7) % 11)}, {"id": None, "priceUsd": "99"}]})) for i in range(20)]
+    found = []
+    for name, order in (("forward", [rows[:9], rows[9:]]), ("backward", [rows[12:], rows[:12], rows[5:15]])):
+        src, out = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        for part in order:
+            spark.createDataFrame(part, SNAPSHOT_LOG).coalesce(1).write.mode("append").parquet(src)
+            S._finish(S.start_daily_candles(_stream(spark, src), out))
+        candles = read_parts(spark, f"{out}/candles", T.StructType.fromDDL(CANDLES)).collect()
+        found.append({(r.id, str(r.day)): (r.open.price, r.high, r.low, r.close.price) for r in candles})
+    prices = [(r[2].date().isoformat(), float((r[1] * 7) % 11)) for r in rows]
+    days = {day: [p for d, p in prices if d == day] for day, _ in prices}
+    assert found[0] == found[1] == {("a", day): (p[0], max(p), min(p), p[-1]) for day, p in days.items()}
