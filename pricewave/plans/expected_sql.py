@@ -559,6 +559,19 @@ SELECT crypto, count(*) AS n_days, stddev_samp(r) AS volatility,
 FROM m GROUP BY crypto HAVING count(*) >= 2
 """
 
+MOST_CORRELATED_ASSETS = f"""
+WITH closes AS (SELECT crypto, day, CAST(close AS DOUBLE) AS close FROM ({DAILY_CLOSES}) WHERE close > 0),
+moves AS (
+  SELECT crypto, day, close / lag(close) OVER (PARTITION BY crypto ORDER BY day) - 1 AS r FROM closes
+  QUALIFY r IS NOT NULL),
+pairs AS (
+  SELECT a.crypto, b.crypto AS peer, corr(a.r, b.r) AS correlation, count(*) AS n_days
+  FROM moves a JOIN moves b ON a.day = b.day AND a.crypto <> b.crypto GROUP BY a.crypto, b.crypto
+  HAVING count(*) >= 365 AND min(a.r) < max(a.r) AND min(b.r) < max(b.r))
+SELECT crypto, row_number() OVER (PARTITION BY crypto ORDER BY round(correlation, 9) DESC, peer) AS rank, peer, correlation, n_days
+FROM pairs QUALIFY rank <= 5
+"""
+
 LONG_HISTORY_GAPS = f"""
 WITH held AS (
   SELECT DISTINCT crypto, CAST(date[1:10] AS DATE) AS day FROM ({_typed('price_history')})
@@ -660,6 +673,7 @@ ORACLES = {
     "asset_risk_profile": RISK_PROFILES,
     "history_backfill_requests": LONG_HISTORY_GAPS,
     "forecast_track_record": FORECAST_TRACK_RECORD,
+    "correlated_assets": MOST_CORRELATED_ASSETS,
     "report_history": ALL_REPORTS,
     "stream_daily_candles": DAILY_CANDLES,
     "forecast_picks_return": RETURNS_OF_PICKS,

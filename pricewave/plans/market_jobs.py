@@ -24,6 +24,7 @@ from pricewave.operators import clean as C
 from pricewave.operators import daily as D
 from pricewave.operators import metrics as M
 from pricewave.operators import report as R
+from pricewave.operators.correlation import daily_returns, most_correlated
 from pricewave.operators.forecaster import newest_forecaster
 from pricewave.operators.joins import lookup_join, stage
 from pricewave.operators.ordering import number_rows
@@ -211,6 +212,12 @@ def asset_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.risk_profile(daily_price_series(spark, tables_dir))
 
 
+def correlated_assets(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int = 365) -> DataFrame:
+    """The ``k`` assets whose daily returns moved most like each asset's own."""
+    returns = stage(daily_returns(daily_price_series(spark, tables_dir)), "daily_returns")
+    return most_correlated(returns, k, min_days)
+
+
 def history_backfill_requests(
     spark: SparkSession, tables_dir: str, as_of: str = C.DEFAULT_AS_OF, days: int = 3650
 ) -> DataFrame:
