@@ -211,7 +211,10 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
-    """Train on documents that aren't held out and predict the language of every text."""
+    """Train on documents that aren't held out and predict the language of every text, however long.
+
+    An empty table gives an empty one.
+    """
     rows = docs.select("doc_id", "text", "lang").withColumn("held_out", held_out())
     trees = train_language_model(rows.where(~F.col("held_out")))
     return identify_language(rows.select("doc_id", "held_out", "text"), trees).drop("text")

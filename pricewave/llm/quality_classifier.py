@@ -153,7 +153,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
 
 def predict_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on labelled documents that aren't held out and score every text."""
+    """Train on labelled documents that aren't held out and score every text, however long.
+
+    Without any such label every text scores 0.5. An empty table gives an empty one.
+    """
     model = train_quality_model(docs, labels.where(~held_out()))
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     return score_quality(rows, model).drop("text")
