@@ -146,14 +146,14 @@ class Weights:
         return 1_000_000_000 * counts // (1000 * counts + 12 * length)
 
 
-# One row per slab. Documents and their terms, then posting lists, their blocks and the blocks' maxima; each ``*_at``
-# holds the bounds of one row's part in the arrays that follow it.
+# One row per slab, each column an array as plain bytes: documents and their terms, then posting lists, their blocks and
+# the blocks' maxima. Each ``*_at`` holds the bounds of one row's part in the arrays that follow it.
 SLAB = {
-    "doc_ids": pa.int64(), "terms_at": pa.int32(), "terms": pa.int32(), "impacts": pa.int32(),
-    "blocks_at": pa.int32(), "members_at": pa.int32(), "members": pa.int32(),
-    "maxima_at": pa.int32(), "max_terms": pa.int32(), "maxima": pa.int32(),
+    "doc_ids": np.int64, "terms_at": np.int32, "terms": np.int32, "impacts": np.int32,
+    "blocks_at": np.int32, "members_at": np.int32, "members": np.int32,
+    "maxima_at": np.int32, "max_terms": np.int32, "maxima": np.int32,
 }
-SLAB_SCHEMA = ", ".join(f"{name} array<{'long' if kind == pa.int64() else 'int'}>" for name, kind in SLAB.items())
+SLAB_SCHEMA = ", ".join(f"{name} binary" for name in SLAB)
 
 
 def _dense(rows: np.ndarray, terms: np.ndarray, impacts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -204,7 +204,8 @@ def build_index(counted: DataFrame, weights: Weights) -> DataFrame:
             n_terms = np.repeat(np.asarray(n_terms), np.diff(bounds))
             impacts = weights.impacts(np.asarray(counts.flatten()), n_terms)
             slab = _slab(np.asarray(doc_ids), bounds, weights.rank[np.asarray(terms.flatten())], impacts, weights.weight, signs)
-            yield pa.RecordBatch.from_arrays([_lists(slab[c], [0, len(slab[c])], kind) for c, kind in SLAB.items()], list(SLAB))
+            stored = [pa.array([slab[c].astype(kind).tobytes()], pa.binary()) for c, kind in SLAB.items()]
+            yield pa.RecordBatch.from_arrays(stored, list(SLAB))
 
     found = counted.where(F.size("terms") > 0)
     # Similar documents meet in a slab; copies beyond a partition's share go on in the next one.
@@ -310,7 +311,7 @@ def search_index(index: DataFrame, queries: Queries, weights: Weights, item_type
         best = [Best(most, none, none) for _ in asked]
         for batch in batches:
             for row in range(batch.num_rows):
-                parts = {c: np.asarray(batch.column(c).slice(row, 1).flatten()) for c in SLAB}
+                parts = {c: np.frombuffer(batch.column(c)[row].as_buffer(), kind) for c, kind in SLAB.items()}
                 slab = Slab(parts, len(weights.weight))
                 for (terms, amounts), found in zip(asked, best, strict=True):
                     search_slab(slab, terms, amounts, found)
