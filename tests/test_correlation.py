@@ -35,3 +35,11 @@ def test_matches_pairwise_correlations(spark, block):
 
 def test_no_assets(spark):
     assert most_correlated(spark.createDataFrame([], "crypto string, days array<int>, moves array<double>")).count() == 0
+
+
+def test_returns_are_not_copied_for_every_comparison(spark):
+    rows = [(f"coin-{a}", list(range(400)), [0.01 * ((a % 4 + 2) * d % 7) for d in range(400)]) for a in range(40)]
+    found = most_correlated(spark.createDataFrame(rows, "crypto string, days array<int>, moves array<double>"), 2, 200, 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the best peers are shuffled.
+    assert plan.count("Exchange hashpartitioning") == 1 and found.count() == 80
