@@ -43,7 +43,7 @@ from pricewave.sources.snapshots import decode_snapshots, is_usable
 from pricewave.sources.tables import read_table, table_path
 
 DEFAULT_TRIGGER = "60 seconds"
-# Files that a report takes in at once: the newest message replaces the others, so a backlog needs one rebuild.
+# Files that a job takes in at once if each batch rebuilds what it publishes: a backlog then needs one rebuild.
 BACKLOG_FILES = 10_000
 
 
@@ -325,5 +325,5 @@ def start_asset_row_counts(rows: DataFrame, out: str, available_now: bool = True
 def stream_asset_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-asset row counts of the long history and the asset index they define."""
     out = run_dir(spark, "stream_asset_row_counts")
-    _finish(start_asset_row_counts(read_stream(spark, tables_dir, "price_history"), out))
+    _finish(start_asset_row_counts(read_stream(spark, tables_dir, "price_history", BACKLOG_FILES), out))
     return spark.read.parquet(published(spark, f"{out}/index"))

@@ -130,3 +130,12 @@ def test_candles_do_not_depend_on_order_or_repeats(spark, tmp_path):
     prices = [(r[2].date().isoformat(), float((r[1] * 7) % 11)) for r in rows]
     days = {day: [p for d, p in prices if d == day] for day, _ in prices}
     assert found[0] == found[1] == {("a", day): (p[0], max(p), min(p), p[-1]) for day, p in days.items()}
+
+
+def test_a_backlog_of_price_files_is_indexed_in_one_batch(spark, tmp_path, monkeypatch):
+    rows = [(f"coin-{i % 3}", "2024-01-01T00:00:00.000Z", "1", i) for i in range(12)]
+    spark.createDataFrame(rows, PRICE_ROWS).repartition(6).write.parquet(f"{tmp_path}/price_history.parquet")
+    monkeypatch.setattr(S, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    found = S.stream_asset_row_counts(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [("coin-0", 4, 0.0), ("coin-1", 4, 1.0), ("coin-2", 4, 2.0)]
+    assert len(versions(spark, f"{tmp_path}/stream_asset_row_counts/index")) == 1
