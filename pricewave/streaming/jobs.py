@@ -308,7 +308,7 @@ def start_recent_prices(responses: DataFrame, out: str, place: str, available_no
 def stream_recent_prices_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 31-day price table, rebuilt as feed responses land."""
     out = run_dir(spark, "stream_recent_prices_refresh")
-    responses = read_stream(spark, tables_dir, "history_responses")
+    responses = read_stream(spark, tables_dir, "history_responses", BACKLOG_FILES)
     _finish(start_recent_prices(responses, out, published_dir(spark, "recent_prices")))
     return bounded_entries(read_parts(spark, f"{out}/standing", TABLE_SCHEMAS["history_responses"]))
 

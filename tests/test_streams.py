@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import types as T
 
 from pricewave.operators.candles import CANDLES
-from pricewave.schemas import PRICE_ROWS, SNAPSHOT_LOG
+from pricewave.schemas import PRICE_ROWS, SNAPSHOT_LOG, TABLE_SCHEMAS
 from pricewave.sources import snapshots
 from pricewave.sources.published import published, read_parts, versions
 from pricewave.streaming import jobs as S
@@ -139,3 +139,15 @@ def test_a_backlog_of_price_files_is_indexed_in_one_batch(spark, tmp_path, monke
     found = S.stream_asset_row_counts(spark, str(tmp_path)).collect()
     assert sorted(tuple(r) for r in found) == [("coin-0", 4, 0.0), ("coin-1", 4, 1.0), ("coin-2", 4, 2.0)]
     assert len(versions(spark, f"{tmp_path}/stream_asset_row_counts/index")) == 1
+
+
+def test_a_backlog_of_responses_refreshes_prices_once(spark, tmp_path, monkeypatch):
+    sent, body = datetime(2026, 12, 1, tzinfo=timezone.utc), '{"data":[{"priceUsd":"1","time":5,"date":"d"}]}'
+    # A made-up rate limit is retried with success for every asset.
+    rows = [(p, f"coin-{p}", a, 200, sent, 0, 10, body if a == 2 else None) for p in range(6) for a in (1, 2)]
+    schema = TABLE_SCHEMAS["history_responses"]
+    spark.createDataFrame([dict(zip(("asset_pos", "crypto", "attempt", "status", "requested_at", "start_ms", "end_ms", "body"), r)) for r in rows], schema).repartition(5).write.parquet(f"{tmp_path}/history_responses.parquet")
+    monkeypatch.setattr(S, "run_dir", lambda spark, job: f"{tmp_path}/{job}")
+    found = S.stream_recent_prices_refresh(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [(f"coin-{p}", "d", "1", 5) for p in range(6)]
+    assert len(versions(spark, f"{tmp_path}/stream_recent_prices_refresh/standing")) == 1
