@@ -16,16 +16,19 @@ system on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricewave.operators.scaling import Ranges
+from pricewave.operators.windows import map_samples
 from pricewave.schemas import FORECASTER_WEIGHTS, N_IN, N_OUT
 
 N_INPUTS = N_IN * 3
@@ -38,7 +41,7 @@ def _feature_scaling(ranges) -> tuple[np.ndarray, np.ndarray]:
     return lo, span
 
 
-def _apply_scaling(m: np.ndarray, lo: np.ndarray, span: np.ndarray) -> np.ndarray:
+def apply_scaling(m: np.ndarray, lo: np.ndarray, span: np.ndarray) -> np.ndarray:
     safe = np.where(span == 0, 1.0, span)
     return np.where(span == 0, 0.0, (m - lo) / safe)
 
@@ -69,22 +72,27 @@ class LinearForecaster:
         scaled outputs.
         """
         x = F.col(x) if isinstance(x, str) else x
-        lo, span = _feature_scaling(feature_ranges)
-        o_lo = np.broadcast_to(np.asarray(out_lo, dtype=float), (self.n_out,)).copy()
-        o_span = np.broadcast_to(np.asarray(out_hi, dtype=float), (self.n_out,)) - o_lo
-        w_t, b = self.weights.T.copy(), self.bias.copy()
+        predict = self.predictor(feature_ranges, out_lo, out_hi)
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def forecast(windows: pd.Series) -> pd.Series:
             if len(windows) == 0:
                 return pd.Series([], dtype=object)
-            m = np.stack(windows.to_numpy()).astype(float)
-            scaled = _apply_scaling(m, lo, span)
-            out = (scaled @ w_t + b) * o_span + o_lo
-            return pd.Series(list(out))
+            return pd.Series(list(predict(np.stack(windows.to_numpy()).astype(float))))
 
         return forecast(F.flatten(x))
 
+    def predictor(
+        self, feature_ranges, out_lo: np.ndarray | float = 0.0, out_hi: np.ndarray | float = 1.0
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """``score`` as a function of an array with one flattened window per row."""
+        lo, span = _feature_scaling(feature_ranges)
+        o_lo = np.broadcast_to(np.asarray(out_lo, dtype=float), (self.n_out,)).copy()
+        o_span = np.broadcast_to(np.asarray(out_hi, dtype=float), (self.n_out,)) - o_lo
+        w_t, b = self.weights.T.copy(), self.bias.copy()
+
+        return lambda m: (apply_scaling(m, lo, span) @ w_t + b) * o_span + o_lo
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
             (self.version, h + 1, self.trained_at, float(self.bias[h]), [float(v) for v in self.weights[h]])
@@ -127,21 +135,20 @@ SUMMING_TASKS = 16
 PRICE_FLOOR = 1e-4
 
 
-def _partition_stats(batches, x_lo, x_span):
+def _partition_stats(samples, x_lo, x_span):
     """Per-partition X'WX, X'WY, Y'WY and target ranges: one row of numbers per group.
 
+    ``samples`` gives batches of (group, whether weighed by price, inputs, targets).
     Targets are prices, so they are scaled like the inputs' prices here.
     """
     acc: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        for grp, part in pdf.groupby("grp"):
-            x = _apply_scaling(np.stack(part["xs"].to_numpy()).astype(float), x_lo, x_span)
-            raw = np.stack(part["ys"].to_numpy()).astype(float)
+    for groups, by_price, inputs, targets in samples:
+        for grp in np.unique(groups):
+            own = groups == grp
+            x, raw = apply_scaling(inputs[own], x_lo, x_span), targets[own]
             y = (raw - x_lo[-1]) / (x_span[-1] or 1.0)
             xb = np.hstack([np.ones((x.shape[0], 1)), x])
-            w = np.where(part["by_price"], 1 / (np.maximum(x[:, -1], 0.0) + PRICE_FLOOR), 1.0)
+            w = np.where(by_price[own], 1 / (np.maximum(x[:, -1], 0.0) + PRICE_FLOOR), 1.0)
             weighted = (xb * w[:, None]).T
             sums = np.concatenate([(weighted @ xb).ravel(), (weighted @ y).ravel(), w @ (y * y)])
             new = (sums, raw.min(0), raw.max(0))
@@ -217,10 +224,35 @@ def normal_statistics(
         grp.alias("grp"), F.flatten("x").alias("xs"), F.col("y").alias("ys"), by_price.alias("by_price")
     )
 
-    def stats(batches):
-        return _partition_stats(batches, x_lo, x_span)
+    def arrays(batches):
+        for pdf in batches:
+            if len(pdf):
+                x, y = (np.stack(pdf[c].to_numpy()).astype(float) for c in ("xs", "ys"))
+                yield pdf["grp"].to_numpy(), pdf["by_price"].to_numpy(), x, y
+
+    return _fitted_totals(feed.mapInPandas(lambda b: _partition_stats(arrays(b), x_lo, x_span), STATS_SCHEMA), x_lo, x_span)
+
+
+def series_statistics(
+    positioned: DataFrame, group_cols: list[str], feature_ranges: Ranges, group: Column | None = None, by_price: Column | None = None
+) -> tuple[dict[str, NormalStats], Ranges]:
+    """``normal_statistics`` of the samples of positioned series, without a row per sample."""
+    x_lo, x_span = _feature_scaling(feature_ranges)
+    columns = {
+        "grp": (group if group is not None else F.lit("all")).cast("string"),
+        "by_price": by_price if by_price is not None else F.lit(True),
+    }
+
+    def stats(samples):
+        arrays = ((t["grp"].to_pandas().to_numpy(), np.asarray(t["by_price"]), x, y) for t, x, y in samples)
+        for row in _partition_stats(arrays, x_lo, x_span):
+            yield pa.RecordBatch.from_pandas(row, preserve_index=False)
+
+    return _fitted_totals(map_samples(positioned, group_cols, stats, STATS_SCHEMA, columns), x_lo, x_span)
+
 
-    parts = feed.mapInPandas(stats, STATS_SCHEMA)
+def _fitted_totals(parts: DataFrame, x_lo: np.ndarray, x_span: np.ndarray) -> tuple[dict[str, NormalStats], Ranges]:
+    """Statistics per group and target ranges from those of all tasks."""
     totals = _group_totals([parts.repartition(SUMMING_TASKS).mapInPandas(_sum_stats, STATS_SCHEMA).toPandas()])
     if not totals:
         return {}, Ranges((0.0,) * N_OUT, (0.0,) * N_OUT)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewave.operators.windows import map_samples
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,6 +41,30 @@ def mean_rmse(scored: DataFrame, by: str = "split") -> DataFrame:
     )
 
 
+def mean_error_of_series(
+    positioned: DataFrame, group_cols: list[str], by: Column, error: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Per group ``grp`` the number ``n`` of samples of positioned series and their mean ``error``.
+
+    ``by`` gives a sample's group from its first row. ``error`` gets flattened
+    inputs and targets, a sample per row, and returns one number for each.
+    """
+
+    def errors(samples):
+        for table, x, y in samples:
+            sums = table.append_column("error", pa.array(error(x, y))).group_by("grp").aggregate([("error", "count"), ("error", "sum")])
+            yield from sums.select(["grp", "error_count", "error_sum"]).rename_columns(["grp", "n", "total"]).to_batches()
+
+    sums = map_samples(positioned, group_cols, errors, "grp string, n long, total double", {"grp": by.cast("string")})
+    return sums.groupBy("grp").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("error"))
+
+
+def mean_rmse_of_series(positioned: DataFrame, group_cols: list[str], predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``mean_rmse`` per split of the samples of positioned series, forecast by a function of their flattened inputs."""
+    found = mean_error_of_series(positioned, group_cols, F.col("split"), lambda x, y: np.sqrt(np.mean((predict(x) - y) ** 2, axis=1)))
+    return found.toDF("split", "n_samples", "mean_rmse")
+
+
 def persistence_forecast(x: Column | str = "x", n_out: int = 30) -> Column:
     """Repeat the last input price for every horizon: the bar a model must beat."""
     last_price = F.element_at(_c(x), -1)[2]

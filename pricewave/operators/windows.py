@@ -14,8 +14,11 @@ therefore sees every frame whole while no task holds more than
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,15 +79,20 @@ def time_split(clean: DataFrame, cutoff: str | datetime = "2025-12-01T00:00:00Z"
     )
 
 
-def _frames(positioned: DataFrame, group_cols: list[str], span: int, chunk_rows: int) -> DataFrame:
-    """Each row with ``frame``: the steps of rows pos .. pos+span-1 of its series."""
+def _in_chunks(positioned: DataFrame, span: int, chunk_rows: int) -> DataFrame:
+    """Each row once for every chunk (``_chunk``) whose frames reach it; ``_home`` is its own."""
     halo = span - 1
     chunk = F.floor(F.col("pos") / F.lit(chunk_rows)).cast("long")
     # Every chunk whose frames reach this row: usually just its own and, for the
     # first span - 1 rows of a chunk, the one before.
     first = F.greatest(F.floor((F.col("pos") - F.lit(halo)) / F.lit(chunk_rows)).cast("long"), F.lit(0).cast("long"))
-    placed = positioned.withColumn("_home", chunk).withColumn("_chunk", F.explode(F.sequence(first, chunk)))
-    w = Window.partitionBy(*group_cols, "_chunk").orderBy("pos").rowsBetween(0, halo)
+    return positioned.withColumn("_home", chunk).withColumn("_chunk", F.explode(F.sequence(first, chunk)))
+
+
+def _frames(positioned: DataFrame, group_cols: list[str], span: int, chunk_rows: int) -> DataFrame:
+    """Each row with ``frame``: the steps of rows pos .. pos+span-1 of its series."""
+    placed = _in_chunks(positioned, span, chunk_rows)
+    w = Window.partitionBy(*group_cols, "_chunk").orderBy("pos").rowsBetween(0, span - 1)
     framed = placed.withColumn("frame", F.collect_list(step_column()).over(w))
     return framed.where(F.col("_home") == F.col("_chunk")).drop("_home", "_chunk")
 
@@ -115,6 +123,46 @@ def cut_samples(
     )
 
 
+def map_samples(
+    positioned: DataFrame,
+    group_cols: list[str],
+    work: Callable[[Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]], Iterator[pa.RecordBatch]],
+    schema: str,
+    columns: dict[str, F.Column] | None = None,
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Run ``work`` in every task over the samples that ``cut_samples`` gives, without a row per sample.
+
+    ``work`` gets batches of samples: a table with ``columns`` of each sample's
+    first row, the flattened inputs and the targets. Steps travel once and
+    windows are cut where they are used, which takes a fraction of the time.
+    """
+    span, columns = N_IN + N_OUT, columns or {}
+    placed = _in_chunks(positioned.where(F.col("n") > span), span, chunk_rows)
+    starts = (F.col("_home") == F.col("_chunk")) & (F.col("pos") < F.col("n") - F.lit(span))
+    keys = [*group_cols, "_chunk"]
+    ordered = placed.repartition(*keys).sortWithinPartitions(*keys, "pos")
+    steps = {f"_step{i}": F.get(step_column(), F.lit(i)) for i in range(3)}
+    step_names, kept = list(steps), list(columns)
+    rows = ordered.select(starts.alias("_starts"), *[c.alias(name) for name, c in (steps | columns).items()])
+
+    def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = (pa.concat_tables([held, table]) if held is not None else table).combine_chunks()
+            # The rows of a started sample follow one another; the last ones may go on in the next batch.
+            whole = max(0, table.num_rows - span + 1)
+            first = np.flatnonzero(np.asarray(table["_starts"])[:whole])
+            if len(first):
+                values = np.column_stack([np.asarray(table[name]) for name in step_names])
+                frames = values[first[:, None] + np.arange(span)]
+                yield table.select(kept).take(pa.array(first)), frames[:, :N_IN].reshape(len(first), -1), frames[:, N_IN:, 2]
+            held = table.slice(whole)
+
+    return rows.mapInArrow(lambda batches: work(samples(batches)), schema)
+
+
 def input_windows(
     positioned: DataFrame, group_cols: list[str], n_in: int = N_IN, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:

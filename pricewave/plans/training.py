@@ -14,8 +14,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import epoch_seconds
@@ -23,21 +24,21 @@ from pricewave.operators.boosted import fit_boosted, score_boosted
 from pricewave.operators.clean import clean_history, fitted_index, typed_rows
 from pricewave.operators.forecaster import (
     LinearForecaster,
+    apply_scaling,
     fit_in_rounds,
     fit_ridge,
     newest_forecaster,
-    normal_statistics,
     persistence_prior,
+    series_statistics,
 )
 from pricewave.operators.joins import lookup_join, stage
-from pricewave.operators.metrics import mean_rmse, persistence_forecast, sample_mse
+from pricewave.operators.metrics import mean_error_of_series, mean_rmse, mean_rmse_of_series, persistence_forecast
 from pricewave.operators.ordering import running_total
 from pricewave.operators.scaling import (
     Ranges,
     collect_ranges,
     input_rows_of_samples,
     ranges_frame,
-    scale_targets,
     step_ranges_frame,
     target_ranges,
     target_ranges_frame,
@@ -145,6 +146,13 @@ def train_samples_with_tail(series: SplitSeries, fraction: float = 0.2) -> DataF
     ).drop("before")
 
 
+def train_rows_with_tail(series: SplitSeries, fraction: float = 0.2) -> tuple[DataFrame, Column]:
+    """Train rows, and whether the sample that starts at a row is among the last ``fraction``."""
+    before, n, threshold = validation_offsets(series, fraction)
+    rows = lookup_join(series.positioned.where(F.col("split") == "train"), before, "crypto", "inner", n)
+    return rows, (F.col("before") + F.col("pos")) >= F.lit(threshold)
+
+
 # ------------------------------------------------------------ model state
 
 
@@ -188,8 +196,7 @@ def fit_on_train(series: SplitSeries, reg: float = 0.1, version: int = 1) -> Tra
     """Closed-form ridge fit on every train sample, scaled with train ranges and
     shrunk toward repeating the last input price."""
     feat = series.train_features
-    train = cut_samples(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS)
-    stats, targ = normal_statistics(train, feat)
+    stats, targ = series_statistics(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS, feat)
     if "all" not in stats:
         raise ValueError("no train samples to fit")
     prior = persistence_prior(feat, targ)
@@ -205,8 +212,8 @@ def fit_with_validation(
     rounds need to know of them.
     """
     feat = series.train_features
-    flagged = train_samples_with_tail(series)
-    stats, targ = normal_statistics(flagged, feat, group=F.col("is_val"), by_price=~F.col("is_val"))
+    rows, is_val = train_rows_with_tail(series)
+    stats, targ = series_statistics(rows, SAMPLE_KEYS, feat, group=is_val, by_price=~is_val)
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
     prior = persistence_prior(feat, targ)
@@ -222,7 +229,8 @@ def score(samples: DataFrame, state: TrainedState) -> DataFrame:
 
 def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
     """n_samples and mean per-sample RMSE, in price units, per split."""
-    return mean_rmse(score(split_samples(series), state), "split")
+    predict = state.model.predictor(state.feature_ranges, state.target_ranges.lo, state.target_ranges.hi)
+    return mean_rmse_of_series(series.positioned, SAMPLE_KEYS, predict)
 
 
 # ------------------------------------------------------------ backtest
@@ -338,15 +346,24 @@ def split_refit_scores(series: SplitSeries, model: LinearForecaster, splits: lis
     return out
 
 
+def evaluate_refit(series: SplitSeries, model: LinearForecaster) -> DataFrame:
+    """n_samples and mean per-sample RMSE per split, with scaling as in ``split_refit_scores``."""
+    targets = split_target_ranges(series, "test")
+    parts = []
+    for split in ("train", "test"):
+        predict = model.predictor(split_feature_ranges(series, split), targets.lo, targets.hi)
+        parts.append(mean_rmse_of_series(series.positioned.where(F.col("split") == split), SAMPLE_KEYS, predict))
+    return parts[0].unionByName(parts[1])
+
+
 def scaled_mse_of(series: SplitSeries, model: LinearForecaster) -> DataFrame:
     """Mean squared scaled error of a model on train samples, split by the validation tail."""
     feat, targ = train_ranges(series)
-    flagged = train_samples_with_tail(series)
-    scored = flagged.select(
-        "is_val",
-        sample_mse(scale_targets("y", targ), model.score("x", feat)).alias("mse"),
-    )
-    return scored.groupBy("is_val").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("mse").alias("mse")
-    )
+    rows, is_val = train_rows_with_tail(series)
+    predict, lo, hi = model.predictor(feat), np.array(targ.lo), np.array(targ.hi)
+
+    def error(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.mean((predict(x) - apply_scaling(y, lo, hi - lo)) ** 2, axis=1)
 
+    found = mean_error_of_series(rows, SAMPLE_KEYS, is_val, error)
+    return found.select(F.col("grp").cast("boolean").alias("is_val"), "n", F.col("error").alias("mse"))

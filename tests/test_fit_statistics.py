@@ -1,10 +1,13 @@
 """The fit's one-pass statistics against plain NumPy over all samples at once. All prices are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pricewave.operators.forecaster import PRICE_FLOOR, normal_statistics
 from pricewave.operators.scaling import Ranges
+from pricewave.operators.windows import cut_samples, map_samples
 
 
 @pytest.mark.parametrize("constant", [False, True])
@@ -35,3 +38,20 @@ def test_statistics_match_scaling_first(spark, constant):
 def test_no_samples(spark):
     empty = spark.createDataFrame([], "x array<array<double>>, y array<double>")
     assert normal_statistics(empty, Ranges((0.0,) * 3, (1.0,) * 3))[0] == {}
+
+
+def test_samples_cut_in_tasks_equal_samples_as_rows(spark):
+    rng = np.random.default_rng(3)
+    # Made-up prices; chunks of 50 rows are shorter than a sample.
+    rows = [("train", f"coin-{a}", float(a), float(p), float(rng.random()), p, n) for a, n in enumerate((60, 61, 170, 333)) for p in range(n)]
+    series = spark.createDataFrame(rows, "split string, crypto string, crypto_index double, timestamp double, priceUsd double, pos long, n long")
+
+    def sums(samples):
+        for table, x, y in samples:
+            yield pa.RecordBatch.from_pydict({"i": table["i"].combine_chunks(), "x": list(x), "y": list(y)})
+
+    keys = ["split", "crypto"]
+    found = map_samples(series, keys, sums, "i string, x array<double>, y array<double>", {"i": F.concat("crypto", F.lit(" "), "pos")}, 50)
+    expected = cut_samples(series, keys).select(F.concat("crypto", F.lit(" "), "window_idx"), F.flatten("x"), "y")
+    assert found.count() == 1 + 110 + 273
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
