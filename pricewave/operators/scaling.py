@@ -62,16 +62,22 @@ def target_ranges_frame(positioned: DataFrame, n_in: int = N_IN, n_out: int = N_
     Row p of a series of n rows is target h of sample p - n_in - h + 1, which
     exists for h in [max(1, p - n + n_out + 2), min(n_out, p - n_in + 1)]. Each
     row is expanded to those h only and aggregated map-side, instead of
-    materialising every sample's target array.
+    materialising every sample's target array. Rows in the middle of a series
+    are targets at every h: they count once, as 0, and are expanded afterwards.
     """
     p, n = F.col("pos"), F.col("n")
     h_lo = F.greatest(F.lit(1), p - n + F.lit(n_out + 2))
     h_hi = F.least(F.lit(n_out), p - F.lit(n_in - 1))
     rows = positioned.where((n >= n_in + n_out + 1) & (h_lo <= h_hi))
+    every = (h_lo == 1) & (h_hi == n_out)
     exploded = rows.select(
-        F.explode(F.sequence(h_lo, h_hi)).alias("pos"), F.col("priceUsd").cast("double").alias("v")
+        F.explode(F.when(every, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(h_lo, h_hi))).alias("pos"),
+        F.col("priceUsd").cast("double").alias("v"),
     )
-    return exploded.groupBy("pos").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).select(
+    ends = exploded.groupBy("pos").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    all_pos = F.sequence(F.lit(1).cast("long"), F.lit(n_out).cast("long"))
+    ends = ends.select(F.explode(F.when(F.col("pos") == 0, all_pos).otherwise(F.array("pos"))).alias("pos"), "lo", "hi")
+    return ends.groupBy("pos").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
         F.col("pos").cast("int").alias("pos"), "lo", "hi"
     )
 
