@@ -597,7 +597,8 @@ def forecast_accuracy_by_horizon(spark: SparkSession, tables_dir: str, series: S
 
 def evaluate_forecaster(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
     """Mean per-sample RMSE of the newest saved model per split."""
-    return M.mean_rmse(_split_refit_scores(spark, tables_dir, ["train", "test"], series), "split")
+    series = series or training.split_series(_t(spark, tables_dir, "price_history"))
+    return training.evaluate_refit(series, _weights_model(spark, tables_dir))
 
 
 def scaled_mse(spark: SparkSession, tables_dir: str, series: SplitSeries | None = None) -> DataFrame:
