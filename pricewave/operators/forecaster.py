@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewave.operators.blocks import map_block_samples
 from pricewave.operators.scaling import Ranges
-from pricewave.operators.windows import map_samples
 from pricewave.schemas import FORECASTER_WEIGHTS, N_IN, N_OUT
 
 N_INPUTS = N_IN * 3
@@ -234,21 +234,26 @@ def normal_statistics(
 
 
 def series_statistics(
-    positioned: DataFrame, group_cols: list[str], feature_ranges: Ranges, group: Column | None = None, by_price: Column | None = None
+    blocks: DataFrame, held_from: Column | None = None, *, feature_ranges: Ranges
 ) -> tuple[dict[str, NormalStats], Ranges]:
-    """``normal_statistics`` of the samples of positioned series, without a row per sample."""
+    """``normal_statistics`` of the samples of series blocks, without a row per sample.
+
+    From a block's sample number ``held_from`` on (none by default) samples are
+    held out: they weigh 1 and form the group ``true``, the others ``false``.
+    """
     x_lo, x_span = _feature_scaling(feature_ranges)
-    columns = {
-        "grp": (group if group is not None else F.lit("all")).cast("string"),
-        "by_price": by_price if by_price is not None else F.lit(True),
-    }
+    held_from = (held_from if held_from is not None else F.lit(None)).cast("long").alias("held_from")
 
     def stats(samples):
-        arrays = ((t["grp"].to_pandas().to_numpy(), np.asarray(t["by_price"]), x, y) for t, x, y in samples)
-        for row in _partition_stats(arrays, x_lo, x_span):
+        def arrays():
+            for row, x, y in samples:
+                held = np.arange(len(x)) >= (len(x) if row["held_from"] is None else row["held_from"])
+                yield np.where(held, "true", "false"), ~held, x, y
+
+        for row in _partition_stats(arrays(), x_lo, x_span):
             yield pa.RecordBatch.from_pandas(row, preserve_index=False)
 
-    return _fitted_totals(map_samples(positioned, group_cols, stats, STATS_SCHEMA, columns), x_lo, x_span)
+    return _fitted_totals(map_block_samples(blocks, stats, STATS_SCHEMA, [held_from]), x_lo, x_span)
 
 
 def _fitted_totals(parts: DataFrame, x_lo: np.ndarray, x_span: np.ndarray) -> tuple[dict[str, NormalStats], Ranges]:

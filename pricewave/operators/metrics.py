@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewave.operators.blocks import map_block_samples
 from pricewave.operators.windows import map_samples
 
 
@@ -65,6 +66,18 @@ def mean_rmse_of_series(positioned: DataFrame, group_cols: list[str], predict: C
     return found.toDF("split", "n_samples", "mean_rmse")
 
 
+def mean_rmse_of_blocks(blocks: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``mean_rmse`` per split of the samples of series blocks, forecast by a function of their flattened inputs."""
+
+    def errors(samples):
+        for row, x, y in samples:
+            total = float(np.sqrt(np.mean((predict(x) - y) ** 2, axis=1)).sum())
+            yield pa.RecordBatch.from_pydict({"split": [row["split"]], "n": [len(x)], "total": [total]})
+
+    sums = map_block_samples(blocks, errors, "split string, n long, total double", ["split"])
+    return sums.groupBy("split").agg(F.sum("n").alias("n_samples"), (F.sum("total") / F.sum("n")).alias("mean_rmse"))
+
+
 def persistence_forecast(x: Column | str = "x", n_out: int = 30) -> Column:
     """Repeat the last input price for every horizon: the bar a model must beat."""
     last_price = F.element_at(_c(x), -1)[2]

@@ -1,10 +1,9 @@
 """Training and evaluation over the long history.
 
-The positioned, split series is the one large intermediate every step reuses
-(ranges, validation tail, sufficient statistics, scoring). Its rows lie in the
-shared folder in series order, and each step joins the few offsets that turn
-places within a file into positions; sample arrays are only ever built inside
-the stage that consumes them.
+The clean, split rows are the one large intermediate, and every step reads them
+in one of two forms. Fitting and scoring read them as blocks of consecutive
+steps and cut samples inside the tasks that use them. What returns or checks
+single rows and samples reads each row with its position in its series.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import epoch_seconds
+from pricewave.operators.blocks import input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
 from pricewave.operators.boosted import fit_boosted, score_boosted
 from pricewave.operators.clean import clean_history, fitted_index, typed_rows
 from pricewave.operators.forecaster import (
@@ -32,7 +32,7 @@ from pricewave.operators.forecaster import (
     series_statistics,
 )
 from pricewave.operators.joins import lookup_join, stage
-from pricewave.operators.metrics import mean_error_of_series, mean_rmse, mean_rmse_of_series, persistence_forecast
+from pricewave.operators.metrics import mean_error_of_series, mean_rmse, mean_rmse_of_blocks, mean_rmse_of_series, persistence_forecast
 from pricewave.operators.ordering import running_total
 from pricewave.operators.scaling import (
     Ranges,
@@ -51,45 +51,50 @@ SAMPLE_KEYS = ["split", "crypto"]
 
 @dataclass
 class SplitSeries:
-    """Clean long-history rows with their split, series position and series length."""
+    """Clean long-history rows with their split."""
 
-    positioned: DataFrame
+    rows: DataFrame
     index: DataFrame
     n_assets: int
 
+    @cached_property
+    def positioned(self) -> DataFrame:
+        """The rows with their series position and series length."""
+        return series_positions(self.rows, SAMPLE_KEYS, n_groups=2 * self.n_assets, reread=True)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The series as blocks of consecutive steps, with their asset's crypto_index."""
+        # By asset first: its id tells most rows apart when they are sorted.
+        keys = ["crypto", "split"]
+        blocks = link_blocks(lay_out_blocks(self.rows.withColumn("ms", instant_ms()), keys), keys)
+        return lookup_join(blocks, self.index.select("crypto", "crypto_index"), "crypto", "inner", self.n_assets)
+
     @cached_property
     def train_assets(self) -> DataFrame:
         """Per asset with train samples their number ``m`` and each feature's range over their inputs, in one pass."""
-        in_input = F.col("pos") <= F.col("n") - F.lit(N_OUT + 2)
-        ranges = []
-        for f in FEATURES:
-            value = F.when(in_input, F.col(f).cast("double"))
-            ranges += [F.min(value).alias(f"{f}__lo"), F.max(value).alias(f"{f}__hi")]
-        train = self.positioned.where((F.col("split") == "train") & (F.col("n") > N_IN + N_OUT))
-        per_asset = train.groupBy("crypto").agg((F.max("n") - F.lit(N_IN + N_OUT)).alias("m"), *ranges)
-        return stage(per_asset, "train_assets")
+        return stage(sample_ranges(self.blocks.where(F.col("split") == "train")), "train_assets")
 
     @cached_property
     def train_features(self) -> Ranges:
         """Feature ranges over every input step of the train samples."""
-        ends = [(F.min(f"{f}__lo"), F.max(f"{f}__hi")) for f in FEATURES]
-        found = self.train_assets.agg(*[c for pair in ends for c in pair]).first()
-        return Ranges(tuple(float(v or 0.0) for v in found[::2]), tuple(float(v or 0.0) for v in found[1::2]))
+        return input_ranges(self.train_assets)
 
 
 def split_series(history: DataFrame, by: str = "hash", cutoff: str | None = None) -> SplitSeries:
-    """Clean, index and split the long history, then number each (split, asset) series."""
+    """Clean, index and split the long history."""
     index, n_assets = fitted_index(history)
-    # Parsed once and read back columnar: numbering samples its input before
-    # shuffling it, which would otherwise parse every row twice more.
-    clean = stage(clean_history(history, index, n_assets), "clean_rows")
+    index = stage(index, "asset_index")
+    clean = clean_history(history, index, n_assets)
     if by == "hash":
         split = hash_split(clean)
     elif by == "time":
         split = time_split(clean, cutoff) if cutoff else time_split(clean)
     else:
         raise ValueError("by must be 'hash' or 'time'")
-    return SplitSeries(series_positions(split, SAMPLE_KEYS, n_groups=2 * n_assets, reread=True), index, n_assets)
+    # Parsed and split once and read back columnar: whatever orders the rows samples
+    # them before shuffling, which would otherwise do all that twice more.
+    return SplitSeries(stage(split, "clean_rows"), index, n_assets)
 
 
 def split_samples(series: SplitSeries, keep_last: bool = False) -> DataFrame:
@@ -195,12 +200,22 @@ def train_ranges(series: SplitSeries) -> tuple[Ranges, Ranges]:
 def fit_on_train(series: SplitSeries, reg: float = 0.1, version: int = 1) -> TrainedState:
     """Closed-form ridge fit on every train sample, scaled with train ranges and
     shrunk toward repeating the last input price."""
-    feat = series.train_features
-    stats, targ = series_statistics(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS, feat)
-    if "all" not in stats:
+    return fit_on_blocks(series.blocks.where(F.col("split") == "train"), series.train_features, reg, version)
+
+
+def fit_on_blocks(blocks: DataFrame, feat: Ranges, reg: float = 0.1, version: int = 1) -> TrainedState:
+    """``fit_on_train`` on every sample of the given blocks."""
+    stats, targ = series_statistics(blocks, feature_ranges=feat)
+    if "false" not in stats:
         raise ValueError("no train samples to fit")
-    prior = persistence_prior(feat, targ)
-    return TrainedState(fit_ridge(stats["all"], reg, version, prior), feat, targ)
+    return TrainedState(fit_ridge(stats["false"], reg, version, persistence_prior(feat, targ)), feat, targ)
+
+
+def train_blocks_with_tail(series: SplitSeries, fraction: float = 0.2) -> tuple[DataFrame, Column]:
+    """Train blocks, and from which of a block's samples on they are among the last ``fraction``."""
+    before, n, threshold = validation_offsets(series, fraction)
+    blocks = lookup_join(series.blocks.where(F.col("split") == "train"), before, "crypto", "inner", n)
+    return blocks, F.lit(threshold) - F.col("before") - F.col("start")
 
 
 def fit_with_validation(
@@ -212,8 +227,7 @@ def fit_with_validation(
     rounds need to know of them.
     """
     feat = series.train_features
-    rows, is_val = train_rows_with_tail(series)
-    stats, targ = series_statistics(rows, SAMPLE_KEYS, feat, group=is_val, by_price=~is_val)
+    stats, targ = series_statistics(*train_blocks_with_tail(series), feature_ranges=feat)
     if "false" not in stats or "true" not in stats:
         raise ValueError("both fitted and validation samples are needed")
     prior = persistence_prior(feat, targ)
@@ -230,7 +244,7 @@ def score(samples: DataFrame, state: TrainedState) -> DataFrame:
 def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
     """n_samples and mean per-sample RMSE, in price units, per split."""
     predict = state.model.predictor(state.feature_ranges, state.target_ranges.lo, state.target_ranges.hi)
-    return mean_rmse_of_series(series.positioned, SAMPLE_KEYS, predict)
+    return mean_rmse_of_blocks(series.blocks, predict)
 
 
 # ------------------------------------------------------------ backtest
