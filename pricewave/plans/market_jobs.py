@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -541,9 +541,7 @@ def walk_forward_backtest(
     spark: SparkSession, tables_dir: str, cutoffs: tuple[str, ...] = ("2023-12-01", "2024-12-01", "2025-12-01")
 ) -> DataFrame:
     """Error of forecasters retrained as of past dates on the prices that followed, beside repeating the last price."""
-    history = _t(spark, tables_dir, "price_history")
-    scored = [stage(training.backtest(history, cutoff), "backtest") for cutoff in cutoffs]
-    return reduce(DataFrame.unionByName, scored).groupBy("cutoff").agg(
+    return training.backtest(_t(spark, tables_dir, "price_history"), *cutoffs).groupBy("cutoff").agg(
         F.count(F.lit(1)).alias("n_assets"),
         F.avg(M.sample_rmse("y", "yhat")).alias("model_rmse"),
         F.avg(M.sample_rmse("y", "naive")).alias("naive_rmse"),

@@ -11,17 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewave.functions.parse import epoch_seconds
-from pricewave.operators.blocks import input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
+from pricewave.functions.parse import instant_is_valid
+from pricewave.operators.blocks import edge_steps, input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
 from pricewave.operators.boosted import fit_boosted, score_boosted
-from pricewave.operators.clean import clean_history, fitted_index, typed_rows
+from pricewave.operators.clean import clean_history, fitted_index, index_assets_from_counts, typed_rows
 from pricewave.operators.forecaster import (
     LinearForecaster,
     apply_scaling,
@@ -43,7 +44,7 @@ from pricewave.operators.scaling import (
     target_ranges,
     target_ranges_frame,
 )
-from pricewave.operators.windows import cut_samples, hash_split, latest_windows, series_positions, time_split
+from pricewave.operators.windows import cut_samples, hash_split, series_positions, time_split
 from pricewave.schemas import FEATURES, N_IN, N_OUT
 
 SAMPLE_KEYS = ["split", "crypto"]
@@ -250,35 +251,42 @@ def evaluate(series: SplitSeries, state: TrainedState) -> DataFrame:
 # ------------------------------------------------------------ backtest
 
 
-def backtest(history: DataFrame, cutoff: str) -> DataFrame:
-    """Per asset, the 30 prices after ``cutoff`` with the forecast of a model trained only on rows before it.
+def backtest(history: DataFrame, *cutoffs: str) -> DataFrame:
+    """Per cutoff and asset, the 30 prices after it with the forecast of a model trained only on rows before it.
 
     Returns cutoff, crypto, y, yhat and naive (the last price before the
     cutoff, repeated). Assets with fewer than 30 clean rows on either side are
     left out; yhat is null if no asset has enough rows for a training sample.
+    The rows are parsed once, and those between two cutoffs are sorted once.
     """
-    bound = F.unix_seconds(F.lit(f"{cutoff}T00:00:00Z").cast("timestamp"))
-    # Index, scaling and fit see nothing but the rows before the cutoff.
-    series = split_series(history.where(epoch_seconds("date") < bound), by="time", cutoff=cutoff)
-    windows = latest_windows(series.positioned)
-    oldest_first = Window.partitionBy("crypto").orderBy("date", "priceUsd")
-    following = (
-        typed_rows(history)
-        .where(F.col("timestamp") >= bound)
-        .withColumn("rank", F.row_number().over(oldest_first))
-        .where(F.col("rank") <= N_OUT)
-        .groupBy("crypto")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", F.col("priceUsd").cast("double").alias("price")))).alias("s"))
-        .where(F.size("s") == N_OUT)
-        .select("crypto", F.col("s.price").alias("y"))
-    )
-    pairs = windows.join(following, "crypto")
-    if series.positioned.where(F.col("n") > N_IN + N_OUT).isEmpty():
-        scored = pairs.withColumn("yhat", F.lit(None).cast("array<double>"))
-    else:
-        scored = score(pairs, fit_on_train(series))
-    naive = persistence_forecast("x", N_OUT).alias("naive")
-    return scored.select(F.lit(cutoff).cast("date").alias("cutoff"), "crypto", "y", "yhat", naive)
+    cutoffs = sorted(set(cutoffs))
+    bounds = [F.unix_seconds(F.lit(f"{cutoff}T00:00:00Z").cast("timestamp")) for cutoff in cutoffs]
+    # Valid dates are in order as text.
+    dated = history.where(F.col("crypto").isNotNull() & instant_is_valid("date"))
+    before = [F.count_if(F.col("date") < f"{cutoff}T00:00:00.000Z").alias(f"before_{i}") for i, cutoff in enumerate(cutoffs)]
+    counts = stage(dated.groupBy("crypto").agg(*before), "asset_counts")
+    passed = reduce(add, [(F.col("timestamp") >= bound).cast("int") for bound in bounds])
+    typed = stage(typed_rows(history).select("crypto", "priceUsd", "timestamp", instant_ms().alias("ms"), passed.alias("era")), "clean_rows")
+    eras = [lay_out_blocks(typed.where(F.col("era") == era), ["crypto"], era) for era in range(len(cutoffs) + 1)]
+    scored = []
+    for i, cutoff in enumerate(cutoffs):
+        # Index, scaling and fit see nothing but the rows before the cutoff.
+        known = counts.where(F.col(f"before_{i}") > 0).select("crypto", F.col(f"before_{i}").alias("n_rows"))
+        index = stage(index_assets_from_counts(known), "asset_index").select("crypto", "crypto_index")
+        past = reduce(DataFrame.unionByName, eras[: i + 1])
+        blocks = lookup_join(link_blocks(past, ["crypto"]), index, "crypto", "inner", index.count())
+        step = F.zip_with("timestamps", "prices", lambda t, p: F.array("crypto_index", t, p.cast("double")))
+        windows = edge_steps(past, N_IN, newest=True).join(index, "crypto").select("crypto", step.alias("x"))
+        following = edge_steps(reduce(DataFrame.unionByName, eras[i + 1 :]), N_OUT, newest=False)
+        pairs = windows.join(following.select("crypto", F.col("prices").cast("array<double>").alias("y")), "crypto")
+        assets = stage(sample_ranges(blocks), "train_assets")
+        if assets.isEmpty():
+            forecast = pairs.withColumn("yhat", F.lit(None).cast("array<double>"))
+        else:
+            forecast = score(pairs, fit_on_blocks(blocks, input_ranges(assets)))
+        naive = persistence_forecast("x", N_OUT).alias("naive")
+        scored.append(stage(forecast.select(F.lit(cutoff).cast("date").alias("cutoff"), "crypto", "y", "yhat", naive), "backtest"))
+    return reduce(DataFrame.unionByName, scored)
 
 
 # ------------------------------------------------------------ candidates
