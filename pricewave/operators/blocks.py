@@ -118,6 +118,23 @@ def map_block_samples(
     return rows.mapInArrow(lambda batches: work(samples(batches)), schema)
 
 
+def block_samples(blocks: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The samples of blocks as rows, as ``cut_samples`` gives them."""
+
+    def rows(samples):
+        for row, x, y in samples:
+            n = len(x)
+            steps = pa.ListArray.from_arrays(pa.array(np.arange(n * N_IN + 1) * 3, pa.int32()), pa.array(x.ravel()))
+            inputs = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * N_IN, pa.int32()), steps)
+            targets = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * N_OUT, pa.int32()), pa.array(y.ravel()))
+            first = pa.array(row["start"] + np.arange(n), pa.int32())
+            yield pa.RecordBatch.from_arrays([*[pa.repeat(row[c], n) for c in group_cols], first, inputs, targets], names)
+
+    names = [*group_cols, "window_idx", "x", "y"]
+    kept = ", ".join(f"{c} string" for c in group_cols)
+    return map_block_samples(blocks, rows, f"{kept}, window_idx int, x array<array<double>>, y array<double>", [*group_cols, "start"])
+
+
 def sample_ranges(blocks: DataFrame) -> DataFrame:
     """Per asset with samples their number ``m`` and each feature's range over their inputs (``<feature>__lo`` and ``__hi``)."""
     inputs = sample_count() + (N_IN - 1)

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import instant_is_valid
-from pricewave.operators.blocks import edge_steps, input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
-from pricewave.operators.boosted import fit_boosted, score_boosted
+from pricewave.operators.blocks import block_samples, edge_steps, input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
+from pricewave.operators.boosted import fit_boosted_on_blocks, score_boosted
 from pricewave.operators.clean import clean_history, fitted_index, index_assets_from_counts, typed_rows
 from pricewave.operators.forecaster import (
     LinearForecaster,
@@ -142,16 +142,6 @@ def validation_offsets(series: SplitSeries, fraction: float = 0.2) -> tuple[Data
     return before.select("crypto", "before"), int(stats["assets"]), threshold
 
 
-def train_samples_with_tail(series: SplitSeries, fraction: float = 0.2) -> DataFrame:
-    """Train samples with is_val: the last ``fraction`` in (crypto, window) order."""
-    before, n, threshold = validation_offsets(series, fraction)
-    train = cut_samples(series.positioned.where(F.col("split") == "train"), SAMPLE_KEYS)
-    flagged = lookup_join(train, before, "crypto", "inner", n)
-    return flagged.withColumn(
-        "is_val", (F.col("before") + F.col("window_idx")) >= F.lit(threshold)
-    ).drop("before")
-
-
 def train_rows_with_tail(series: SplitSeries, fraction: float = 0.2) -> tuple[DataFrame, Column]:
     """Train rows, and whether the sample that starts at a row is among the last ``fraction``."""
     before, n, threshold = validation_offsets(series, fraction)
@@ -305,7 +295,7 @@ def train_candidates(series: SplitSeries) -> list[Candidate]:
     """A linear and a nonlinear forecaster, trained on the train samples with the validation tail held out."""
     spark = series.positioned.sparkSession
     state, _log, _best = fit_with_validation(series)
-    trees = fit_boosted(train_samples_with_tail(series))
+    trees = fit_boosted_on_blocks(*train_blocks_with_tail(series))
 
     def save_trees(path: str) -> None:
         trees.write().save(f"{path}/trees")
@@ -332,7 +322,7 @@ def compare_candidates(series: SplitSeries, candidates: list[Candidate]) -> list
     The choice has the lowest RMSE and beats repeating the last price; the
     first candidate wins a tie, and there may be no choice.
     """
-    test = cut_samples(series.positioned.where(F.col("split") == "test"), SAMPLE_KEYS)
+    test = block_samples(series.blocks.where(F.col("split") == "test"), SAMPLE_KEYS)
     naive = mean_rmse(test.withColumn("yhat", persistence_forecast("x", N_OUT)), "split").first()
     if naive is None:
         return []

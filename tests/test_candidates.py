@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricewave.config import published_dir
+from pricewave.operators import boosted
 from pricewave.operators.boosted import fit_boosted, score_boosted
 from pricewave.operators.windows import cut_samples
 from pricewave.plans import market_jobs, training
@@ -67,3 +69,13 @@ def test_trees_see_no_price_levels(spark):
 def test_no_rows_without_samples(spark, tmp_path):
     spark.createDataFrame([("a", "2026-01-01T00:00:00.000Z", "1", None)], PRICE_ROWS).write.parquet(f"{tmp_path}/price_history.parquet")
     assert market_jobs.choose_forecaster(spark, str(tmp_path)).count() == 0
+
+
+def test_samples_of_one_shape_are_one_weighted_row():
+    # Made-up prices at two levels; a third window has another shape.
+    rise = np.linspace(1.0, 2.0, 30)
+    prices = np.stack([rise, 64 * rise, rise[::-1]])
+    targets = np.stack([np.full(30, 3.0), np.full(30, 64 * 4.0), np.full(30, 1.0)])
+    [found] = boosted._sums([(np.zeros(3, bool), prices, targets)])
+    sums = {r["n"]: r["change_30"] for r in found.to_pylist()}
+    assert sums == pytest.approx({2: 0.5 + 1.0, 1: 0.0})
