@@ -164,10 +164,12 @@ def _added(a, b):
 def _group_totals(batches) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The statistics of each group put together over all rows."""
     total: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    for pdf in batches:
-        for grp, *row in zip(pdf["grp"], pdf["v"], pdf["lo"], pdf["hi"]):
-            row = tuple(np.array(part) for part in row)
-            total[grp] = _added(total[grp], row) if grp in total else row
+    rows = [
+        (grp, *(np.array(part) for part in row)) for pdf in batches for grp, *row in zip(pdf["grp"], pdf["v"], pdf["lo"], pdf["hi"])
+    ]
+    # Rows arrive in any order; a fixed one gives the same sums to the last digit.
+    for grp, *row in sorted(rows, key=lambda r: (r[0], r[1].tobytes())):
+        total[grp] = _added(total[grp], row) if grp in total else tuple(row)
     return total
 
 
