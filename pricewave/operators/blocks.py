@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.config import partitions_for
+from pricewave.operators.clean import typed_rows
 from pricewave.operators.joins import lookup_join, materialize, stage
 from pricewave.operators.scaling import Ranges
 from pricewave.schemas import FEATURES, N_IN, N_OUT
@@ -29,14 +30,31 @@ def instant_ms() -> F.Column:
     return (F.col("timestamp") * 1000 + F.substring("date", 21, 3).cast("int")).cast("long")
 
 
+def typed_in_order(history: DataFrame) -> DataFrame:
+    """Clean rows of a price table, typed after they were dealt into ranges of asset and date.
+
+    Ranges are drawn from a sample, for which all columns are worked out once
+    more, so only the texts as read go through the shuffle. Every row also has
+    the number of its range: Spark would otherwise move the parsing before the
+    shuffle again, and parse each text twice to drop rows first.
+    """
+    dealt = history.select("crypto", "date", "priceUsd").repartitionByRange(partitions_for(history), "crypto", "date")
+    return typed_rows(dealt, F.spark_partition_id().alias("range"))
+
+
 def lay_out_blocks(clean: DataFrame, group_cols: list[str], era: int = 0) -> DataFrame:
     """Series of clean rows (``group_cols``, ms, timestamp, priceUsd) in the order of ms, then price, cut into blocks.
 
     Returns ``group_cols``, timestamps and prices, and era and block, which order
     the blocks of a series. Later rows can be laid out by themselves as a later era.
+    Rows of ``typed_in_order`` stay in their ranges.
     """
     order = [*group_cols, "ms", "priceUsd"]
-    ordered = clean.select(*order, "timestamp").repartitionByRange(partitions_for(clean), *order).sortWithinPartitions(*order)
+    if "range" in clean.columns:
+        dealt = clean.select(*order, "timestamp", "range")
+    else:
+        dealt = clean.select(*order, "timestamp").repartitionByRange(partitions_for(clean), *order)
+    ordered = dealt.sortWithinPartitions(*order)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -44,20 +44,22 @@ def reject_reason(
     )
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
+def typed_rows(rows: DataFrame, *extra: Column) -> DataFrame:
     """Clean rows typed for modelling: crypto, date, priceUsd (float), timestamp (double).
 
     The price is the trimmed decimal text rounded to a 32-bit float and the
     timestamp the whole epoch seconds of the UTC date. The time column plays
-    no part; repeated rows stay.
+    no part; repeated rows stay. ``extra`` columns come last.
     """
-    kept = rows.where(reject_reason().isNull())
-    return kept.select(
+    # Both are null for texts that cleaning drops.
+    typed = rows.select(
         "crypto",
         "date",
         price_value("priceUsd").alias("priceUsd"),
         epoch_seconds("date").alias("timestamp"),
+        *extra,
     )
+    return typed.where(F.col("crypto").isNotNull() & F.col("priceUsd").isNotNull() & F.col("timestamp").isNotNull())
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:

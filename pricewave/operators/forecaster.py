@@ -42,8 +42,10 @@ def _feature_scaling(ranges) -> tuple[np.ndarray, np.ndarray]:
 
 
 def apply_scaling(m: np.ndarray, lo: np.ndarray, span: np.ndarray) -> np.ndarray:
-    safe = np.where(span == 0, 1.0, span)
-    return np.where(span == 0, 0.0, (m - lo) / safe)
+    flat = span == 0
+    if not flat.any():
+        return (m - lo) / span
+    return np.where(flat, 0.0, (m - lo) / np.where(flat, 1.0, span))
 
 
 @dataclass
@@ -133,22 +135,24 @@ STATS_SCHEMA = "grp string, v array<double>, lo array<double>, hi array<double>"
 SUMMING_TASKS = 16
 # Added to a window's last scaled price before its inverse becomes the sample's weight.
 PRICE_FLOOR = 1e-4
+# Samples whose statistics are worked out at once.
+SLICE_SAMPLES = 256
 
 
 def _partition_stats(samples, x_lo, x_span):
     """Per-partition X'WX, X'WY, Y'WY and target ranges: one row of numbers per group.
 
-    ``samples`` gives batches of (group, whether weighed by price, inputs, targets).
+    ``samples`` gives batches of (group, whether weighed by price, inputs, targets), each of one group.
     Targets are prices, so they are scaled like the inputs' prices here.
     """
     acc: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    for groups, by_price, inputs, targets in samples:
-        for grp in np.unique(groups):
-            own = groups == grp
-            x, raw = apply_scaling(inputs[own], x_lo, x_span), targets[own]
+    for grp, by_price, inputs, targets in samples:
+        # Small slices stay in the processor's cache.
+        for i in range(0, len(inputs), SLICE_SAMPLES):
+            x, raw = inputs[i : i + SLICE_SAMPLES], targets[i : i + SLICE_SAMPLES]
+            xb = np.hstack([np.ones((len(x), 1)), apply_scaling(x, x_lo, x_span)])
             y = (raw - x_lo[-1]) / (x_span[-1] or 1.0)
-            xb = np.hstack([np.ones((x.shape[0], 1)), x])
-            w = np.where(by_price[own], 1 / (np.maximum(x[:, -1], 0.0) + PRICE_FLOOR), 1.0)
+            w = np.where(by_price[i : i + SLICE_SAMPLES], 1 / (np.maximum(xb[:, -1], 0.0) + PRICE_FLOOR), 1.0)
             weighted = (xb * w[:, None]).T
             sums = np.concatenate([(weighted @ xb).ravel(), (weighted @ y).ravel(), w @ (y * y)])
             new = (sums, raw.min(0), raw.max(0))
@@ -230,7 +234,10 @@ def normal_statistics(
         for pdf in batches:
             if len(pdf):
                 x, y = (np.stack(pdf[c].to_numpy()).astype(float) for c in ("xs", "ys"))
-                yield pdf["grp"].to_numpy(), pdf["by_price"].to_numpy(), x, y
+                groups, weighed = pdf["grp"].to_numpy(), pdf["by_price"].to_numpy()
+                for grp in np.unique(groups):
+                    own = groups == grp
+                    yield grp, weighed[own], x[own], y[own]
 
     return _fitted_totals(feed.mapInPandas(lambda b: _partition_stats(arrays(b), x_lo, x_span), STATS_SCHEMA), x_lo, x_span)
 
@@ -249,8 +256,9 @@ def series_statistics(
     def stats(samples):
         def arrays():
             for row, x, y in samples:
-                held = np.arange(len(x)) >= (len(x) if row["held_from"] is None else row["held_from"])
-                yield np.where(held, "true", "false"), ~held, x, y
+                fitted = len(x) if row["held_from"] is None else min(max(row["held_from"], 0), len(x))
+                yield "false", np.full(fitted, True), x[:fitted], y[:fitted]
+                yield "true", np.full(len(x) - fitted, False), x[fitted:], y[fitted:]
 
         for row in _partition_stats(arrays(), x_lo, x_span):
             yield pa.RecordBatch.from_pandas(row, preserve_index=False)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.functions.parse import instant_is_valid
-from pricewave.operators.blocks import block_samples, edge_steps, input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges
+from pricewave.operators.blocks import block_samples, edge_steps, input_ranges, instant_ms, lay_out_blocks, link_blocks, sample_ranges, typed_in_order
 from pricewave.operators.boosted import fit_boosted_on_blocks, score_boosted
 from pricewave.operators.clean import clean_history, fitted_index, index_assets_from_counts, typed_rows
 from pricewave.operators.forecaster import (
@@ -52,12 +52,20 @@ SAMPLE_KEYS = ["split", "crypto"]
 
 @dataclass
 class SplitSeries:
-    """Clean long-history rows with their split."""
+    """The long history, cleaned and split once rows or blocks of it are asked for."""
 
-    rows: DataFrame
+    history: DataFrame
+    split: Callable[[DataFrame], DataFrame]
     index: DataFrame
     n_assets: int
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Clean rows with their asset's crypto_index and their split."""
+        # Parsed and split once and read back columnar: whatever orders the rows samples
+        # them before shuffling, which would otherwise do all that twice more.
+        return stage(self.split(clean_history(self.history, self.index, self.n_assets)), "clean_rows")
+
     @cached_property
     def positioned(self) -> DataFrame:
         """The rows with their series position and series length."""
@@ -68,7 +76,9 @@ class SplitSeries:
         """The series as blocks of consecutive steps, with their asset's crypto_index."""
         # By asset first: its id tells most rows apart when they are sorted.
         keys = ["crypto", "split"]
-        blocks = link_blocks(lay_out_blocks(self.rows.withColumn("ms", instant_ms()), keys), keys)
+        # Clean rows are read again if they were written anyway.
+        clean = self.rows if "rows" in vars(self) else self.split(typed_in_order(self.history))
+        blocks = link_blocks(lay_out_blocks(clean.withColumn("ms", instant_ms()), keys), keys)
         return lookup_join(blocks, self.index.select("crypto", "crypto_index"), "crypto", "inner", self.n_assets)
 
     @cached_property
@@ -83,19 +93,15 @@ class SplitSeries:
 
 
 def split_series(history: DataFrame, by: str = "hash", cutoff: str | None = None) -> SplitSeries:
-    """Clean, index and split the long history."""
-    index, n_assets = fitted_index(history)
-    index = stage(index, "asset_index")
-    clean = clean_history(history, index, n_assets)
+    """Index the long history, to be cleaned and split."""
     if by == "hash":
-        split = hash_split(clean)
+        split = hash_split
     elif by == "time":
-        split = time_split(clean, cutoff) if cutoff else time_split(clean)
+        split = partial(time_split, cutoff=cutoff) if cutoff else time_split
     else:
         raise ValueError("by must be 'hash' or 'time'")
-    # Parsed and split once and read back columnar: whatever orders the rows samples
-    # them before shuffling, which would otherwise do all that twice more.
-    return SplitSeries(stage(split, "clean_rows"), index, n_assets)
+    index, n_assets = fitted_index(history)
+    return SplitSeries(history, split, stage(index, "asset_index"), n_assets)
 
 
 def split_samples(series: SplitSeries, keep_last: bool = False) -> DataFrame:
@@ -144,8 +150,9 @@ def validation_offsets(series: SplitSeries, fraction: float = 0.2) -> tuple[Data
 
 def train_rows_with_tail(series: SplitSeries, fraction: float = 0.2) -> tuple[DataFrame, Column]:
     """Train rows, and whether the sample that starts at a row is among the last ``fraction``."""
+    train = series.positioned.where(F.col("split") == "train")
     before, n, threshold = validation_offsets(series, fraction)
-    rows = lookup_join(series.positioned.where(F.col("split") == "train"), before, "crypto", "inner", n)
+    rows = lookup_join(train, before, "crypto", "inner", n)
     return rows, (F.col("before") + F.col("pos")) >= F.lit(threshold)
 
 
@@ -293,7 +300,7 @@ class Candidate:
 
 def train_candidates(series: SplitSeries) -> list[Candidate]:
     """A linear and a nonlinear forecaster, trained on the train samples with the validation tail held out."""
-    spark = series.positioned.sparkSession
+    spark = series.index.sparkSession
     state, _log, _best = fit_with_validation(series)
     trees = fit_boosted_on_blocks(*train_blocks_with_tail(series))
 

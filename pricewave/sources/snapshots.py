@@ -62,7 +62,7 @@ def decode_snapshots(log: DataFrame) -> DataFrame:
     return _explode_assets(usable_messages(log), ["partition", "offset"])
 
 
-def newest_usable(log: DataFrame, partition: int | None = 0, candidates: int = 16) -> DataFrame:
+def newest_usable(log: DataFrame, partition: int | None = 0, candidates: int = 2) -> DataFrame:
     """The newest usable message of one partition, or of every partition when None.
 
     Messages are large and the log only grows, so it is searched backward from

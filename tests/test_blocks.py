@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewave.operators import blocks as B
+from pricewave.operators.clean import typed_rows
 from pricewave.operators.windows import cut_samples, series_positions
 
 KEYS = ["crypto", "split"]
@@ -47,3 +48,22 @@ def test_samples_across_blocks_equal_samples_of_rows(spark, batch_rows):
         assert found.m == len(steps) / 30
         assert [found.timestamp__lo, found.priceUsd__lo] == steps.min(0)[1:].tolist()
         assert [found.timestamp__hi, found.priceUsd__hi] == steps.max(0)[1:].tolist()
+
+
+def test_price_tables_are_parsed_after_their_rows_are_dealt(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"coin-{a}", f"2025-{1 + i // 28:02d}-{1 + i % 28:02d}T00:00:00.{i % 7:03d}Z", str(rng.random())) for a in range(9) for i in range(150)]
+    # Made-up dirt: unreadable texts, nulls, a repeated row and a second price for the same instant.
+    rows += [("coin-1", "2025-02-30T00:00:00.000Z", "1"), ("coin-1", None, "1"), ("coin-2", "2025-01-05T00:00:00.000Z", "n/a"), ("coin-2", "2025-01-05T00:00:00.000Z", None)]
+    rows += [rows[200], (*rows[200][:2], " 7.5")]
+    history = spark.createDataFrame(rows, "crypto string, date string, priceUsd string").repartition(5)
+    typed = B.typed_in_order(history)
+    before_shuffle = typed._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning")[1]
+    assert "RLIKE" not in before_shuffle and "try_cast" not in before_shuffle
+    columns = ["crypto", "date", "priceUsd", "timestamp"]
+    expected = typed_rows(history).select(*columns).collect()
+    assert len(expected) == 9 * 150 + 2 and sorted(map(tuple, typed.select(*columns).collect())) == sorted(map(tuple, expected))
+
+    blocks = B.lay_out_blocks(typed.withColumn("ms", B.instant_ms()), ["crypto"]).orderBy("block").collect()
+    found = [(b.crypto, t, p) for b in blocks for t, p in zip(b.timestamps, b.prices)]
+    assert found == [(r.crypto, r.timestamp, r.priceUsd) for r in sorted(expected)]
