@@ -50,13 +50,14 @@ def test_samples_across_blocks_equal_samples_of_rows(spark, batch_rows):
         assert [found.timestamp__hi, found.priceUsd__hi] == steps.max(0)[1:].tolist()
 
 
-def test_price_tables_are_parsed_after_their_rows_are_dealt(spark):
+def test_price_tables_are_parsed_after_their_rows_are_dealt(spark, tmp_path):
     rng = np.random.default_rng(6)
     rows = [(f"coin-{a}", f"2025-{1 + i // 28:02d}-{1 + i % 28:02d}T00:00:00.{i % 7:03d}Z", str(rng.random())) for a in range(9) for i in range(150)]
     # Made-up dirt: unreadable texts, nulls, a repeated row and a second price for the same instant.
     rows += [("coin-1", "2025-02-30T00:00:00.000Z", "1"), ("coin-1", None, "1"), ("coin-2", "2025-01-05T00:00:00.000Z", "n/a"), ("coin-2", "2025-01-05T00:00:00.000Z", None)]
     rows += [rows[200], (*rows[200][:2], " 7.5")]
-    history = spark.createDataFrame(rows, "crypto string, date string, priceUsd string").repartition(5)
+    spark.createDataFrame(rows, "crypto string, date string, priceUsd string").write.parquet(f"{tmp_path}/prices")
+    history = spark.read.parquet(f"{tmp_path}/prices")
     typed = B.typed_in_order(history)
     before_shuffle = typed._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning")[1]
     assert "RLIKE" not in before_shuffle and "try_cast" not in before_shuffle
